@@ -22,6 +22,7 @@ from ..operators import quality as qa
 from ..settings import CATALOG_TENANTS, GATED_OPERATIONS
 from ..sources import feeds
 from ..sources.sinks import new_job_dir, write_parquet
+from ..sources.tables import read_table
 
 SPECS: dict[str, mg.TableSpec] = {
     "products": mg.TableSpec(
@@ -106,47 +107,64 @@ def committed_runs(spark: SparkSession, job_dir: str) -> set[int]:
 
 def run_catalog_sync(
     spark: SparkSession,
-    base_dir: str,
+    base_dir: str | None,
     tables: Sequence[str] = TABLES,
     tenants: Sequence[str] = CATALOG_TENANTS,
     job_dir: str | None = None,
     with_images: bool = True,
     with_gate: bool = True,
     last_run: int | None = None,
+    pages: DataFrame | None = None,
+    runs: Sequence[int] | None = None,
 ) -> CatalogRun:
-    """Apply every landed run in order; return where states, staging and report were written.
-
-    ``job_dir`` names the state folder; pass the folder of an earlier
-    execution to resume it (runs its ledger holds are skipped). ``last_run``
-    stops after that run.
+    """Apply landed runs in order; return where states, staging and report were written.
+
+    Pages come from the ``feed_payloads`` table of ``base_dir`` unless
+    ``pages`` is given (for instance one completed run of a landing folder).
+    ``runs`` limits the runs applied (default: every run of the pages) and
+    ``last_run`` stops after that run. ``job_dir`` names the state folder;
+    pass the folder of an earlier execution to continue it: runs its ledger
+    holds are skipped, so applying a run twice changes nothing.
     """
     job_dir = job_dir or new_job_dir(spark, "catalog_sync")
-    pages = catalog_pages(spark, base_dir)
+    if pages is None:
+        pages = catalog_pages(spark, base_dir)
+        all_runs = read_table(spark, base_dir, "feed_payloads", ["run_id"]).distinct()
+    else:
+        pages = pages.where(F.col("operation").isin(*GATED_OPERATIONS, "ReadImageByAK")).distinct()
+        all_runs = pages.select("run_id").distinct()
+    wanted = sorted(r.run_id for r in all_runs.collect()) if runs is None else sorted(runs)
+    if last_run is not None:
+        wanted = [r for r in wanted if r <= last_run]
+    done = committed_runs(spark, job_dir)
+    todo = [r for r in wanted if r not in done]
+    result = CatalogRun(spark, job_dir, sorted(set(wanted) | done), tuple(tables))
+    if not todo:
+        return result
+    pages = pages.where(F.col("run_id").isin(*todo))
     unusable = feeds.unusable_pages(pages)
-    applied = write_parquet(qa.applied_tenants(pages, unusable, tenants), f"{job_dir}/applied", mode="overwrite")
-
+    applied = write_parquet(
+        qa.applied_tenants(pages, unusable, tenants), f"{job_dir}/applied", partition_by=["run_id"], mode="overwrite"
+    )
     staged: dict[str, DataFrame] = {}
     for table in tables:
         staged[table] = write_parquet(
             staging_of(table, pages), f"{job_dir}/staging/{table}", partition_by=["run_id"], mode="overwrite"
         )
     if with_gate:
-        write_parquet(ex.product_rejects(pages), f"{job_dir}/quarantine/products", mode="overwrite")
-        write_parquet(ex.event_rejects(pages), f"{job_dir}/quarantine/events", mode="overwrite")
-        write_parquet(ex.day_event_rejects(pages), f"{job_dir}/quarantine/events_by_day", mode="overwrite")
+        for name, rejects in (
+            ("products", ex.product_rejects(pages)),
+            ("events", ex.event_rejects(pages)),
+            ("events_by_day", ex.day_event_rejects(pages)),
+        ):
+            write_parquet(rejects, f"{job_dir}/quarantine/{name}", partition_by=["run_id"], mode="overwrite")
         counts = _gate_counts(spark, job_dir, pages, staged)
-        write_parquet(qa.snapshot_gate(pages, unusable, counts, tenants), f"{job_dir}/gate", mode="overwrite")
+        write_parquet(
+            qa.snapshot_gate(pages, unusable, counts, tenants), f"{job_dir}/gate", partition_by=["run_id"], mode="overwrite"
+        )
 
-    runs = sorted(r.run_id for r in applied.select("run_id").distinct().collect())
-    if last_run is not None:
-        runs = [r for r in runs if r <= last_run]
-    done = committed_runs(spark, job_dir)
-    result = CatalogRun(spark, job_dir, runs, tuple(tables))
-    previous: int | None = max(done) if done else None
-    for run_id in runs:
-        if run_id in done:
-            previous = run_id
-            continue
+    previous: int | None = max((r for r in done if r < todo[0]), default=None)
+    for run_id in todo:
         scope = applied.where(F.col("run_id") == run_id)
         reports = []
         for table in tables:
@@ -169,17 +187,19 @@ def run_catalog_sync(
         write_parquet(
             report.select(F.lit(run_id).cast("bigint").alias("run_id"), "*"),
             f"{job_dir}/report",
-            mode="append",
+            partition_by=["run_id"],
+            mode="overwrite",
         )
         # The ledger row is written last: it commits the run's five tables.
-        write_parquet(
-            spark.createDataFrame([(run_id,)], "run_id bigint"), f"{job_dir}/ledger", mode="append"
-        )
+        write_parquet(spark.createDataFrame([(run_id,)], "run_id bigint"), f"{job_dir}/ledger", mode="append")
         previous = run_id
     if with_images:
         events = ex.extract_events(pages)
         write_parquet(
-            ex.decode_event_images(events, pages, tenants), f"{job_dir}/images", partition_by=["lang"], mode="overwrite"
+            ex.decode_event_images(events, pages, tenants),
+            f"{job_dir}/images",
+            partition_by=["run_id", "lang"],
+            mode="overwrite",
         )
     return result
 
@@ -258,7 +278,7 @@ def sync_change_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def deactivate_missing_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """For the last run: products each soft-delete rule would deactivate."""
     pages = catalog_pages(spark, base_dir)
-    last = pages.agg(F.max("run_id")).first()[0]
+    last = read_table(spark, base_dir, "feed_payloads", ["run_id"]).agg(F.max("run_id")).first()[0]
     run = run_catalog_sync(
         spark, base_dir, tables=["products"], with_images=False, with_gate=False, last_run=last - 1
     )

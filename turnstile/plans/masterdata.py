@@ -23,7 +23,7 @@ from ..operators import hierarchy as hy
 from ..settings import CATALOG_TENANTS
 from ..sources import feeds
 from ..sources.sinks import new_job_dir, write_parquet
-from ..sources.tables import Tables
+from ..sources.tables import Tables, read_table
 
 EVENT_STATE_SCHEMA = (
     "workstation_ak string, event_ak string, code string, status int, location_ak string, "
@@ -38,7 +38,7 @@ MASK_SCHEMA = "category_ak string, mask_pos int, mask string, run_id bigint"
 
 def _runs(spark: SparkSession, base_dir: str) -> list[int]:
     """Run ids of the landed feed, in order (a handful of values)."""
-    runs = feeds.landed_pages(spark, base_dir).select("run_id").distinct()
+    runs = read_table(spark, base_dir, "feed_payloads", ["run_id"]).distinct()
     return sorted(r.run_id for r in runs.collect())
 
 

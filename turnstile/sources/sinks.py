@@ -37,10 +37,15 @@ def write_parquet(
     partition_by: Sequence[str] | None = None,
     mode: str = "errorifexists",
 ) -> DataFrame:
-    """Write ``df`` to ``path`` and return the written table."""
+    """Write ``df`` to ``path`` and return the written table.
+
+    With ``partition_by`` and mode ``overwrite`` only the partitions present
+    in ``df`` are replaced, so one run's partition can be rewritten without
+    touching the others.
+    """
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
