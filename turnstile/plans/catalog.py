@@ -21,8 +21,8 @@ from ..operators import merge as mg
 from ..operators import quality as qa
 from ..settings import CATALOG_TENANTS, GATED_OPERATIONS
 from ..sources import feeds
-from ..sources.sinks import new_job_dir, write_parquet
-from ..sources.tables import read_table
+from ..sources.sinks import new_job_dir, read_written, write_parquet
+from ..sources.tables import TABLE_SCHEMAS, read_table
 
 SPECS: dict[str, mg.TableSpec] = {
     "products": mg.TableSpec(
@@ -63,9 +63,14 @@ def staging_of(table: str, pages: DataFrame) -> DataFrame:
     return ex.dedupe_ordered(rows, ["run_id", *spec.key], ["page_no", "pos"], list(spec.attributes))
 
 
+def _no_pages(spark: SparkSession) -> DataFrame:
+    """An empty page table: plans over it give output schemas without reading data."""
+    return spark.createDataFrame([], TABLE_SCHEMAS["feed_payloads"])
+
+
 @dataclass
 class CatalogRun:
-    """Locations written by one execution of the catalog job."""
+    """Locations written by one execution of the catalog job, read with their known schemas."""
 
     spark: SparkSession
     job_dir: str
@@ -81,19 +86,33 @@ class CatalogRun:
         return self.spark.read.parquet(f"{self.job_dir}/serving/{table}/run={run_id}")
 
     def report(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.job_dir}/report").select(*REPORT_COLUMNS)
+        schema = ", ".join(f"{c} bigint" if c != "table_name" else f"{c} string" for c in REPORT_COLUMNS)
+        df = self.spark.createDataFrame([], schema)
+        return read_written(self.spark, f"{self.job_dir}/report", df.schema, ["run_id"]).select(*REPORT_COLUMNS)
 
     def staging(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.job_dir}/staging/{table}")
+        schema = staging_of(table, _no_pages(self.spark)).schema
+        return read_written(self.spark, f"{self.job_dir}/staging/{table}", schema, ["run_id"])
+
+    def applied(self) -> DataFrame:
+        schema = self.spark.createDataFrame([], "workstation_ak string, run_id bigint").schema
+        return read_written(self.spark, f"{self.job_dir}/applied", schema, ["run_id"])
 
     def quarantine(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.job_dir}/quarantine/{table}")
+        rejects = {"products": ex.product_rejects, "events": ex.event_rejects, "events_by_day": ex.day_event_rejects}
+        schema = rejects[table](_no_pages(self.spark)).schema
+        return read_written(self.spark, f"{self.job_dir}/quarantine/{table}", schema, ["run_id"])
 
     def images(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.job_dir}/images")
+        pages = _no_pages(self.spark)
+        schema = ex.decode_event_images(ex.extract_events(pages), pages).schema
+        return read_written(self.spark, f"{self.job_dir}/images", schema, ["run_id", "lang"])
 
     def gate(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.job_dir}/gate")
+        pages = _no_pages(self.spark)
+        counts = _gate_counts(self.spark, self.job_dir, pages, {})
+        schema = qa.snapshot_gate(pages, feeds.unusable_pages(pages), counts).schema
+        return read_written(self.spark, f"{self.job_dir}/gate", schema, ["run_id"])
 
 
 def committed_runs(spark: SparkSession, job_dir: str) -> set[int]:
@@ -277,14 +296,13 @@ def sync_change_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def deactivate_missing_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """For the last run: products each soft-delete rule would deactivate."""
-    pages = catalog_pages(spark, base_dir)
     last = read_table(spark, base_dir, "feed_payloads", ["run_id"]).agg(F.max("run_id")).first()[0]
     run = run_catalog_sync(
         spark, base_dir, tables=["products"], with_images=False, with_gate=False, last_run=last - 1
     )
-    unusable = feeds.unusable_pages(pages)
-    applied = qa.applied_tenants(pages, unusable).where(F.col("run_id") == last)
-    staging = run.staging("products").where(F.col("run_id") == last).drop("run_id")
+    pages = catalog_pages(spark, base_dir).where(F.col("run_id") == last)
+    applied = qa.applied_tenants(pages, feeds.unusable_pages(pages))
+    staging = staging_of("products", pages).drop("run_id")
     before = run.state("products") if run.runs else mg.empty_state(spark, SPECS["products"], staging.schema)
     return mg.deactivation_candidates(before, staging, SPECS["products"], applied)
 

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -47,7 +48,18 @@ def write_parquet(
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Read back with the known schema: no inference job, and an empty
+    # partitioned write (no data files) still reads as an empty table.
+    return read_written(df.sparkSession, path, df.schema, partition_by)
+
+
+def read_written(
+    spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] | None = None
+) -> DataFrame:
+    """Read a table written by :func:`write_parquet` with its known schema."""
+    parts = list(partition_by or [])
+    fields = [f for f in schema.fields if f.name not in parts] + [schema[c] for c in parts]
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
