@@ -194,3 +194,68 @@ def unusable(pages):
         if key not in out or rank[kind] < rank[out[key]]:
             out[key] = kind
     return [(*k, v) for k, v in out.items()]
+
+
+def _ts(s):
+    if s is None or s in ("", "0"):
+        return None
+    try:
+        return dt.datetime.fromisoformat(s)
+    except ValueError:
+        return None
+
+
+def _day(s):
+    if s is None or not re.match(r"^\d{4}-\d{2}-\d{2}", s):
+        return None
+    try:
+        return dt.date.fromisoformat(s[:10])
+    except ValueError:
+        return None
+
+
+def _int(s):
+    return int(s) if s is not None and re.fullmatch(r"[+-]?[0-9]+", s) else None
+
+
+def event_details(pages):
+    """Winning detail record per (run, tenant, event): the largest page_no."""
+    best = {}
+    for p, pos, rec in records(pages, "ReadEventDetail", "event"):
+        ak = text(rec, "ak")
+        if not ak:
+            continue
+        key = (p["run_id"], p["workstation_ak"], ak)
+        order = (p["page_no"], p["fetched_at"], pos)
+        if key not in best or order > best[key][0]:
+            best[key] = (order, rec)
+    return {k: v[1] for k, v in best.items()}
+
+
+def flat_details(pages):
+    out = []
+    for (run, ws, ak), rec in event_details(pages).items():
+        names = {}
+        for b in rec.findall("i18nlist/i18n"):
+            names.setdefault(text(b, "code"), text(b, "name"))
+        out.append((run, ws, ak, text(rec, "code"), _int(text(rec, "status")), text(rec, "location/ak"),
+                    text(rec, "location/code"), names.get("en-US"), names.get("fr-FR"),
+                    _ts(text(rec, "startdate")), _ts(text(rec, "enddate")),
+                    _ts(text(rec, "firstsellableperformancedate"))))
+    return out
+
+
+def detail_children(pages):
+    out = []
+    for (run, ws, ak), rec in event_details(pages).items():
+        for i, c in enumerate(rec.findall("categorylist/category")):
+            out.append((run, ws, ak, "category", i, clean(c.text or ""), None, None, None, None))
+        for i, c in enumerate(rec.findall("availabilitylist/availability")):
+            cap = _int(text(c, "capacity"))
+            out.append((run, ws, ak, "availability", i, None, _day(text(c, "date")), cap, None, None))
+        for i, c in enumerate(rec.findall("performancelist/performance")):
+            out.append((run, ws, ak, "performance", i, text(c, "ak"), _day(text(c, "date")), None, None, None))
+        for i, c in enumerate(rec.findall("productlist/product")):
+            out.append((run, ws, ak, "product", i, text(c, "ak"), None, None, text(c, "warning/kind"),
+                        text(c, "warning/category")))
+    return out
