@@ -156,3 +156,31 @@ def test_category_sync_matches_dict_replay(spark, sf001):
     assert len(ids) == len(set(ids))
     gap = md.pull_categories_job(spark, sf001).first()
     assert gap.action_required == (gap.categories != gap.mapped)
+
+
+def test_per_run_operators_agree_with_replay(refreshed, spark):
+    base, run, _ = refreshed
+    from turnstile.plans.masterdata import CHILD_STATE_SCHEMA, EVENT_STATE_SCHEMA, Tables
+    from turnstile.operators import extract as ex
+    from turnstile.sources import feeds
+
+    pages = feeds.landed_pages(spark, base, ["ReadEventDetail"])
+    details = ex.event_detail_records(pages)
+    flat, kids = ex.flatten_event_details(details), ex.event_detail_children(details)
+    skipped = feeds.unusable_pages(pages).select("run_id", "workstation_ak").distinct()
+    scope = hy.resolve_scope(Tables(spark, base).channels)
+    state = spark.createDataFrame([], EVENT_STATE_SCHEMA)
+    children = spark.createDataFrame([], CHILD_STATE_SCHEMA)
+    runs = sorted(r.run_id for r in spark.read.parquet(f"{base}/feed_payloads.parquet").select("run_id").distinct().collect())
+    for r in runs:
+        applied = scope.tenants.select(hy.F.col("key").alias("workstation_ak")).join(
+            skipped.where(hy.F.col("run_id") == r), "workstation_ak", "left_anti")
+        source = flat.where(hy.F.col("run_id") == r).drop("run_id")
+        state = spark.createDataFrame(hy.refresh_scope(state, source, applied, scope).collect(), state.schema)
+        present = hy.scope_filter(source.join(applied, "workstation_ak", "left_semi"), scope)
+        children = spark.createDataFrame(
+            hy.replace_children(children, kids.where(hy.F.col("run_id") == r).drop("run_id"), present, r).collect(),
+            children.schema,
+        )
+    assert spark_rows(state.select(*hy.EVENT_STATE_COLUMNS)) == spark_rows(run.events().select(*hy.EVENT_STATE_COLUMNS))
+    assert spark_rows(children) == spark_rows(run.children().select(*hy.CHILD_STATE_COLUMNS))

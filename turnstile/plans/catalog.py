@@ -1,9 +1,10 @@
 """The catalog job: landed pages to staging, gate, merges of five serving tables, images, report.
 
-Runs are applied in order. Each run's five next states are written to a new
-folder and a ledger row is appended only after all five are written, so a
-failure part-way through raises and leaves the last committed state intact;
-re-running the job skips runs the ledger already holds. Staging is written
+Runs are applied in order. The pending runs of each serving table are
+replayed in one pass from the last committed state and written partitioned
+by run; ledger rows are appended only after all five tables and the report
+are written, so a failure part-way through raises and leaves the committed
+state intact, and re-running the job skips runs the ledger already holds. Staging is written
 once, partitioned by run, so the gate, the merges and the report read it
 with partition pruning instead of re-parsing XML.
 """
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ..operators import extract as ex
 from ..operators import merge as mg
@@ -83,7 +85,15 @@ class CatalogRun:
 
     def labelled(self, table: str, run_id: int | None = None) -> DataFrame:
         run_id = self.runs[-1] if run_id is None else run_id
-        return self.spark.read.parquet(f"{self.job_dir}/serving/{table}/run={run_id}")
+        spec = SPECS[table]
+        staged = staging_of(table, _no_pages(self.spark)).schema
+        schema = StructType(
+            [staged[c] for c in (*spec.key, *spec.attributes)]
+            + [StructField("status", IntegerType()), StructField("change", StringType()),
+               StructField("run_id", LongType())]
+        )
+        serving = read_written(self.spark, f"{self.job_dir}/serving/{table}", schema, ["run_id"])
+        return serving.where(F.col("run_id") == run_id).drop("run_id")
 
     def report(self) -> DataFrame:
         schema = ", ".join(f"{c} bigint" if c != "table_name" else f"{c} string" for c in REPORT_COLUMNS)
@@ -182,36 +192,25 @@ def run_catalog_sync(
             qa.snapshot_gate(pages, unusable, counts, tenants), f"{job_dir}/gate", partition_by=["run_id"], mode="overwrite"
         )
 
+    # All pending runs of a table are replayed in one pass from the last
+    # committed state; the ledger rows, written last, commit them.
     previous: int | None = max((r for r in done if r < todo[0]), default=None)
-    for run_id in todo:
-        scope = applied.where(F.col("run_id") == run_id)
-        reports = []
-        for table in tables:
-            spec = SPECS[table]
-            staging = staged[table].where(F.col("run_id") == run_id).drop("run_id")
-            state = (
-                result.state(table, previous)
-                if previous is not None
-                else mg.empty_state(spark, spec, staging.schema)
-            )
-            labelled = write_parquet(
-                mg.sync_snapshot(state, staging, spec, scope),
-                f"{job_dir}/serving/{table}/run={run_id}",
-                mode="overwrite",
-            )
-            reports.append(mg.sync_report(labelled, table))
-        report = reports[0]
-        for r in reports[1:]:
-            report = report.unionByName(r)
-        write_parquet(
-            report.select(F.lit(run_id).cast("bigint").alias("run_id"), "*"),
-            f"{job_dir}/report",
+    reports = None
+    for table in tables:
+        spec = SPECS[table]
+        base = result.state(table, previous) if previous is not None else None
+        labelled = write_parquet(
+            mg.replay_snapshots(staged[table], applied, spec, todo, base=base, base_run=previous),
+            f"{job_dir}/serving/{table}",
             partition_by=["run_id"],
             mode="overwrite",
         )
-        # The ledger row is written last: it commits the run's five tables.
-        write_parquet(spark.createDataFrame([(run_id,)], "run_id bigint"), f"{job_dir}/ledger", mode="append")
-        previous = run_id
+        part = mg.replay_reports(labelled, table)
+        reports = part if reports is None else reports.unionByName(part)
+    write_parquet(reports.select(*REPORT_COLUMNS), f"{job_dir}/report", partition_by=["run_id"], mode="overwrite")
+    write_parquet(
+        spark.createDataFrame([(r,) for r in todo], "run_id bigint"), f"{job_dir}/ledger", mode="append"
+    )
     if with_images:
         events = ex.extract_events(pages)
         write_parquet(

@@ -22,7 +22,7 @@ from ..operators import extract as ex
 from ..operators import hierarchy as hy
 from ..settings import CATALOG_TENANTS
 from ..sources import feeds
-from ..sources.sinks import new_job_dir, write_parquet
+from ..sources.sinks import new_job_dir, read_written, write_parquet
 from ..sources.tables import Tables, read_table
 
 EVENT_STATE_SCHEMA = (
@@ -49,14 +49,16 @@ class EventRefresh:
     last_run: int | None
 
     def events(self) -> DataFrame:
+        schema = self.spark.createDataFrame([], EVENT_STATE_SCHEMA).schema
         if self.last_run is None:
-            return self.spark.createDataFrame([], EVENT_STATE_SCHEMA)
-        return self.spark.read.parquet(f"{self.job_dir}/events/run={self.last_run}")
+            return self.spark.createDataFrame([], schema)
+        return read_written(self.spark, f"{self.job_dir}/events/run={self.last_run}", schema)
 
     def children(self) -> DataFrame:
+        schema = self.spark.createDataFrame([], CHILD_STATE_SCHEMA).schema
         if self.last_run is None:
-            return self.spark.createDataFrame([], CHILD_STATE_SCHEMA)
-        return self.spark.read.parquet(f"{self.job_dir}/children/run={self.last_run}")
+            return self.spark.createDataFrame([], schema)
+        return read_written(self.spark, f"{self.job_dir}/children/run={self.last_run}", schema)
 
 
 def run_event_refresh(
@@ -66,7 +68,12 @@ def run_event_refresh(
     events: str = "all",
     job_dir: str | None = None,
 ) -> EventRefresh:
-    """Apply every landed run of the detailed event feed to an empty state."""
+    """Apply every landed run of the detailed event feed to an empty state.
+
+    The runs are replayed in one pass (see :func:`hierarchy.replay_refresh`);
+    :func:`hierarchy.refresh_scope` and :func:`hierarchy.replace_children`
+    apply one run to a stored state.
+    """
     job_dir = job_dir or new_job_dir(spark, "event_refresh")
     t = Tables(spark, base_dir)
     scope = hy.resolve_scope(t.channels, tenants, events)
@@ -76,24 +83,19 @@ def run_event_refresh(
     kids = ex.event_detail_children(details)
     skipped = feeds.unusable_pages(pages).select("run_id", "workstation_ak").distinct()
 
-    state = spark.createDataFrame([], EVENT_STATE_SCHEMA)
-    children = spark.createDataFrame([], CHILD_STATE_SCHEMA)
-    last = None
-    for run_id in _runs(spark, base_dir):
-        applied = scope.tenants.select(F.col("key").alias("workstation_ak")).join(
-            skipped.where(F.col("run_id") == run_id), "workstation_ak", "left_anti"
-        )
-        source = flat.where(F.col("run_id") == run_id).drop("run_id")
-        state = write_parquet(
-            hy.refresh_scope(state, source, applied, scope).select(*hy.EVENT_STATE_COLUMNS),
-            f"{job_dir}/events/run={run_id}",
-        )
-        present = hy.scope_filter(source.join(applied, "workstation_ak", "left_semi"), scope)
-        children = write_parquet(
-            hy.replace_children(children, kids.where(F.col("run_id") == run_id).drop("run_id"), present, run_id),
-            f"{job_dir}/children/run={run_id}",
-        )
-        last = run_id
+    runs = _runs(spark, base_dir)
+    if not runs:
+        return EventRefresh(spark, job_dir, None)
+    # (run, tenant) pairs refreshed: in-scope tenants whose detail pages were all usable.
+    applied = (
+        scope.tenants.select(F.col("key").alias("workstation_ak"))
+        .select(F.explode(F.array(*[F.lit(r).cast("bigint") for r in runs])).alias("run_id"), "workstation_ak")
+        .join(skipped, ["run_id", "workstation_ak"], "left_anti")
+    )
+    state, children = hy.replay_refresh(flat, kids, applied, scope, runs)
+    last = runs[-1]
+    write_parquet(state.select(*hy.EVENT_STATE_COLUMNS), f"{job_dir}/events/run={last}")
+    write_parquet(children, f"{job_dir}/children/run={last}")
     return EventRefresh(spark, job_dir, last)
 
 
