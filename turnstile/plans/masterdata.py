@@ -120,10 +120,9 @@ def run_category_sync(spark: SparkSession, base_dir: str, job_dir: str | None =
         r.run_id for r in feeds.parsed_pages(pages, "FindAllCategories").select("run_id").distinct().collect()
     )
     records = ex.category_records(pages)
-    for run_id in usable_runs:
-        nxt, nxt_masks = hy.sync_categories_run(state, masks, records.where(F.col("run_id") == run_id), run_id)
-        state = write_parquet(nxt, f"{job_dir}/categories/run={run_id}")
-        masks = write_parquet(nxt_masks, f"{job_dir}/masks/run={run_id}")
+    categories, masks = hy.replay_categories(state, records, usable_runs)
+    state = write_parquet(categories, f"{job_dir}/categories")
+    masks = write_parquet(masks, f"{job_dir}/masks")
     return CategorySync(spark, state, masks)
 
 
