@@ -205,7 +205,7 @@ def run_catalog_sync(
             partition_by=["run_id"],
             mode="overwrite",
         )
-        part = mg.replay_reports(labelled, table)
+        part = mg.replay_reports(labelled, table, todo)
         reports = part if reports is None else reports.unionByName(part)
     write_parquet(reports.select(*REPORT_COLUMNS), f"{job_dir}/report", partition_by=["run_id"], mode="overwrite")
     write_parquet(
