@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 class VersionedTable:
@@ -77,3 +77,50 @@ def latest(spark: SparkSession, path: str) -> DataFrame:
     ledger = spark.read.parquet(f"{path.rstrip('/')}/_ledger")
     version = ledger.agg(F.max("version")).first()[0]
     return spark.read.parquet(f"{path.rstrip('/')}/v={version}")
+
+
+class ChangeLog:
+    """A keyed table kept as one folder of changed rows per micro-batch.
+
+    Each batch writes only the rows it changed, to ``<path>/batch_id=<n>``
+    (a replayed batch overwrites its own folder), and then records ``n`` in a
+    ledger. A reader takes, per key, the row of the latest committed batch, so
+    a batch costs its own size rather than a rewrite of the whole table, and a
+    batch that failed before its ledger row is never seen.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = list(key)
+
+    def _committed(self) -> list[int]:
+        try:
+            ledger = self.spark.read.parquet(f"{self.path}/_ledger")
+        except Exception:
+            return []
+        return sorted(r.batch_id for r in ledger.select("batch_id").distinct().collect())
+
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        """Record the changed rows of one batch (idempotent for a replayed ``batch_id``)."""
+        changes.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if batch_id not in self._committed():
+            self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(
+                f"{self.path}/_ledger"
+            )
+
+    def read(self) -> DataFrame:
+        """The table as of the last committed batch: per key, the latest committed row."""
+        committed = self._committed()
+        if not committed:
+            return self.spark.createDataFrame([], self.schema)
+        rows = (
+            self.spark.read.schema(StructType([*self.schema.fields, StructField("batch_id", LongType())]))
+            .parquet(self.path)
+            .where(F.col("batch_id").isin(*committed))
+        )
+        values = [c for c in self.schema.names if c not in self.key]
+        latest_row = F.max_by(F.struct(*values), "batch_id").alias("_v")
+        return rows.groupBy(*self.key).agg(latest_row).select(*self.key, "_v.*")
+

@@ -3,10 +3,12 @@
 Scans may arrive days after they happened and may be delivered twice. The
 stream keeps a watermark on the scan's own time with an allowed lateness a
 little above the longest delay, drops redelivered scans within that
-watermark, joins the static booking lines, and counts scans per item and
-day. Counting runs per daily event-time window, so Spark evicts the state of
-days older than the watermark; each micro-batch's updated counts replace the
-stored ones in a versioned table.
+watermark, and counts scans per ticket and day. Counting runs per daily
+event-time window, so Spark evicts the state of days older than the
+watermark. Each micro-batch appends only the counts it changed to a change
+log; the per-item view joins the log's latest counts with the booking lines
+when it is read, so no micro-batch shuffles the booking lines and none
+rewrites the whole table.
 """
 
 from __future__ import annotations
@@ -15,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from .state import VersionedTable
+from .state import ChangeLog
 
 USAGE_SCHEMA = "sale_item_id bigint, usage_date date, scans bigint"
+TICKET_USAGE_SCHEMA = "ticket_id bigint, usage_date date, scans bigint"
+TICKET_USAGE_KEY = ("ticket_id", "usage_date")
 SCAN_SCHEMA = "scan_id bigint, ticket_id bigint, gate string, usage_ts timestamp_ntz, received_at timestamp_ntz"
 DEFAULT_LATENESS = "21 days"
 
@@ -27,9 +31,8 @@ def event_time(wallclock_col: str):
     return F.to_utc_timestamp(F.col(wallclock_col).cast("timestamp"), F.current_timezone())
 
 
-def usage_updates(scans: DataFrame, booking_lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming (sale_item_id, usage_date, scans) counts of distinct scans, in update mode."""
-    lines = booking_lines.where(F.col("ticket_id").isNotNull()).select("sale_item_id", "ticket_id")
+def usage_updates(scans: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Streaming (ticket_id, usage_date, scans) counts of distinct scans, in update mode."""
     deduped = (
         scans.select("scan_id", "ticket_id", "usage_ts")
         .withColumn("event_ts", event_time("usage_ts"))
@@ -37,17 +40,20 @@ def usage_updates(scans: DataFrame, booking_lines: DataFrame, lateness: str = DE
         .dropDuplicatesWithinWatermark(["scan_id"])
     )
     return (
-        deduped.join(lines, "ticket_id")
-        .groupBy("sale_item_id", F.to_date("usage_ts").alias("usage_date"), F.window("event_ts", "1 day"))
+        deduped.groupBy("ticket_id", F.to_date("usage_ts").alias("usage_date"), F.window("event_ts", "1 day"))
         .agg(F.count(F.lit(1)).alias("scans"))
-        .select("sale_item_id", "usage_date", "scans")
+        .select("ticket_id", "usage_date", "scans")
     )
 
 
+def _log(spark: SparkSession, state_dir: str) -> ChangeLog:
+    schema = spark.createDataFrame([], TICKET_USAGE_SCHEMA).schema
+    return ChangeLog(spark, state_dir, schema, TICKET_USAGE_KEY)
+
+
 def start_usage_stream(
     spark: SparkSession,
     scans_dir: str,
-    booking_lines: DataFrame,
     state_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
@@ -62,13 +68,13 @@ def start_usage_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     scans = reader.parquet(scans_dir)
-    table = VersionedTable(spark, state_dir, spark.createDataFrame([], USAGE_SCHEMA).schema)
+    log = _log(spark, state_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, ["sale_item_id", "usage_date"], batch_id)
+        log.append(batch, batch_id)
 
     return (
-        usage_updates(scans, booking_lines, lateness)
+        usage_updates(scans, lateness)
         .writeStream.outputMode("update")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint_dir)
@@ -77,6 +83,12 @@ def start_usage_stream(
     )
 
 
-def usage_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The usage table as of the last committed micro-batch."""
-    return VersionedTable(spark, state_dir, spark.createDataFrame([], USAGE_SCHEMA).schema).read()
+def ticket_usage(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Distinct scans per ticket and day as of the last committed micro-batch."""
+    return _log(spark, state_dir).read()
+
+
+def usage_state(spark: SparkSession, state_dir: str, booking_lines: DataFrame) -> DataFrame:
+    """Distinct scans per sale item and day: the ticket counts joined with the items' tickets."""
+    lines = booking_lines.where(F.col("ticket_id").isNotNull()).select("sale_item_id", "ticket_id")
+    return ticket_usage(spark, state_dir).join(lines, "ticket_id").select("sale_item_id", "usage_date", "scans")
