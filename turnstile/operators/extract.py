@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numbering import prefix_sums
 from ..functions.text import (
     clean_text,
     decode_hex,
@@ -325,13 +326,23 @@ def extract_group_codes(pages: DataFrame) -> DataFrame:
 
 
 def _group_product_records(pages: DataFrame) -> DataFrame:
-    """Group member records with their position continued across the group's pages."""
+    """Group member records with their position continued across the group's pages.
+
+    A page's offset is the number of records on the group's earlier pages
+    (by page_no, then fetch time). It is computed on one small row per page
+    with range-bucketed running totals, so a group with very many pages is
+    still spread over many tasks, and joined back to the parsed pages.
+    """
     parsed = parsed_pages(pages, "FindAllProductByStatGroup")
-    w = Window.partitionBy("run_id", "workstation_ak", "request_key").orderBy("page_no", "fetched_at")
-    offsets = parsed.withColumn(
-        "offset",
-        F.coalesce(F.sum(F.size("records")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
+    # A 96-bit page id (two independent hashes of the whole page), never NULL,
+    # joins each page back to its offset and breaks ties in the page order.
+    page_cols = [F.col(c) for c in parsed.columns]
+    parsed = parsed.withColumn("_page_id", F.xxhash64(*page_cols)).withColumn("_page_id2", F.hash(*page_cols))
+    group = ["run_id", "workstation_ak", "request_key"]
+    page_id = ["_page_id", "_page_id2"]
+    sizes = parsed.select(*group, "page_no", "fetched_at", *page_id, F.size("records").alias("_n"))
+    page_offsets = prefix_sums(sizes, ["page_no", "fetched_at", *page_id], F.col("_n"), "offset", group)
+    offsets = parsed.join(page_offsets.select(*page_id, "offset"), page_id)
     return offsets.select(
         "run_id",
         "workstation_ak",

@@ -54,7 +54,7 @@ def enqueue_audience(outbox: DataFrame, audience: DataFrame) -> DataFrame:
     new = _null_safe_join(first, outbox.select(*OUTBOX_KEY), OUTBOX_KEY, "left_anti")
     # One aggregate value reaches the driver: the largest id in use.
     base = outbox.agg(F.max("outbox_id")).first()[0] or 0
-    numbered = number_rows(new, [F.col(k) for k in OUTBOX_KEY], "_n", start=base + 1)
+    numbered = number_rows(new, [F.col(k) for k in OUTBOX_KEY], "_n", start=base + 1, ordered=False)
     return numbered.select(
         F.col("_n").alias("outbox_id"),
         "sale_ak", "reservation_ak", "processing_date", "visit_date", "usage_date", "account_ak",
@@ -145,7 +145,7 @@ def assign_send_slots(
     messages: DataFrame, start: dt.datetime, gap_seconds: int = SEND_GAP_SECONDS
 ) -> DataFrame:
     """Give each message a send time ``start + gap * k``, each k used once."""
-    numbered = number_rows(messages, [F.col(c) for c in MESSAGE_KEY], "_slot")
+    numbered = number_rows(messages, [F.col(c) for c in MESSAGE_KEY], "_slot", ordered=False)
     return numbered.withColumn(
         "send_at",
         F.timestamp_add("SECOND", F.col("_slot") * gap_seconds, wallclock(start)).cast("timestamp_ntz"),
