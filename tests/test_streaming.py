@@ -40,3 +40,36 @@ def test_usage_stream_counts_late_and_redelivered_scans_once(spark, tmp_path):
         ).awaitTermination()
     got = spark_rows(usage.usage_state(spark, str(tmp_path / "state"), lines))
     assert got == [(100, dt.date(2024, 1, 1), 3), (101, dt.date(2024, 1, 8), 1)]
+
+
+def test_outcome_stream_equals_batch_fold(spark, tmp_path):
+    from turnstile.operators import outbox as ob
+    from turnstile.sources.tables import TABLE_SCHEMAS
+    from turnstile.streaming import outcomes
+
+    day = dt.date(2024, 1, 15)
+    outbox = spark.createDataFrame(
+        [(i, f"S{i}", f"RS{i}", day, day, None, "A", "M1A", 0, 1, "West", "a@example.com", "f@example.com",
+          "u", "s", 0, None, None) for i in (2, 3, 4, 9)],
+        TABLE_SCHEMAS["visit_outbox"],
+    )
+    t = dt.datetime
+    arrivals = [
+        # Report 5 is newer than report 1 but lands first; report 2 lands twice.
+        [(5, [2], 2, False, "bounce", t(2024, 1, 15, 12))],
+        [(1, [2, 9], 1, True, None, t(2024, 1, 15, 10)), (2, [3], 1, False, "full", t(2024, 1, 15, 10))],
+        [(2, [3], 1, False, "full", t(2024, 1, 15, 10)), (6, [3, 77], 2, True, None, t(2024, 1, 15, 11))],
+    ]
+    landing = tmp_path / "landing"
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, outcomes.REPORT_SCHEMA).coalesce(1).write.parquet(str(landing / f"b{i}"))
+    for _ in range(2):
+        outcomes.start_outcome_stream(
+            spark, f"{landing}/*", outbox, str(tmp_path / "state"), str(tmp_path / "ckpt"), max_files_per_trigger=1
+        ).awaitTermination()
+    got = spark_rows(outcomes.outbox_state(spark, str(tmp_path / "state"), outbox))
+    every = spark.createDataFrame([r for rows in arrivals for r in rows], outcomes.REPORT_SCHEMA)
+    assert got == spark_rows(ob.apply_outcomes(outbox, every).select(*outcomes.OUTBOX_COLUMNS))
+    sent = {r.outbox_id: (r.email_sent, r.email_error) for r in outcomes.outbox_state(
+        spark, str(tmp_path / "state"), outbox).collect()}
+    assert sent == {2: (0, "bounce"), 3: (1, ""), 4: (0, None), 9: (1, "")}

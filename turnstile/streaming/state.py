@@ -1,4 +1,4 @@
-"""A Parquet table kept as committed versions, updated once per micro-batch."""
+"""A keyed table kept as an append-only log of changed rows, one folder per micro-batch."""
 
 from __future__ import annotations
 
@@ -9,76 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
-class VersionedTable:
-    """Versions ``<path>/v=<n>`` of one table and a ledger of committed versions.
-
-    ``initial`` is the state before the first version (an empty table of
-    ``schema`` when not given).
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        initial: DataFrame | None = None,
-    ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.initial = initial
-
-    def _committed(self) -> list[int]:
-        try:
-            ledger = self.spark.read.parquet(f"{self.path}/_ledger")
-        except Exception:
-            return []
-        return sorted(r.version for r in ledger.select("version").distinct().collect())
-
-    def version_before(self, version: int) -> int | None:
-        earlier = [v for v in self._committed() if v < version]
-        return earlier[-1] if earlier else None
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version`` (default: the latest committed one)."""
-        committed = self._committed()
-        if version is None:
-            version = committed[-1] if committed else None
-        if version is None:
-            if self.initial is not None:
-                return self.initial
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(f"{self.path}/v={version}")
-
-    def commit(self, df: DataFrame, version: int) -> DataFrame:
-        """Write ``df`` as ``version`` (replacing an uncommitted or replayed copy), then commit it."""
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        if version not in self._committed():
-            self.spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(
-                f"{self.path}/_ledger"
-            )
-        return self.spark.read.parquet(f"{self.path}/v={version}")
-
-    def upsert(self, updates: DataFrame, key: Sequence[str], version: int) -> DataFrame:
-        """Replace the rows of ``updates``' keys and insert new keys, as ``version``."""
-        base_version = self.version_before(version)
-        base = self.read(base_version) if base_version is not None else self.read_initial()
-        kept = base.join(updates.select(*key).distinct(), list(key), "left_anti")
-        return self.commit(kept.unionByName(updates.select(*base.columns)), version)
-
-    def read_initial(self) -> DataFrame:
-        if self.initial is not None:
-            return self.initial
-        return self.spark.createDataFrame([], self.schema)
-
-
-def latest(spark: SparkSession, path: str) -> DataFrame:
-    """The latest committed version of a versioned table at ``path``."""
-    ledger = spark.read.parquet(f"{path.rstrip('/')}/_ledger")
-    version = ledger.agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{path.rstrip('/')}/v={version}")
-
-
 class ChangeLog:
     """A keyed table kept as one folder of changed rows per micro-batch.
 
@@ -110,9 +40,13 @@ class ChangeLog:
                 f"{self.path}/_ledger"
             )
 
-    def read(self) -> DataFrame:
-        """The table as of the last committed batch: per key, the latest committed row."""
-        committed = self._committed()
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """Per key, the latest committed row: of every batch, or of batches before ``before``.
+
+        ``keys`` (a frame of key columns) limits the read to those keys before
+        the rows are grouped, so a batch touching few keys shuffles few rows.
+        """
+        committed = [b for b in self._committed() if before is None or b < before]
         if not committed:
             return self.spark.createDataFrame([], self.schema)
         rows = (
@@ -120,6 +54,8 @@ class ChangeLog:
             .parquet(self.path)
             .where(F.col("batch_id").isin(*committed))
         )
+        if keys is not None:
+            rows = rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
         values = [c for c in self.schema.names if c not in self.key]
         latest_row = F.max_by(F.struct(*values), "batch_id").alias("_v")
         return rows.groupBy(*self.key).agg(latest_row).select(*self.key, "_v.*")
