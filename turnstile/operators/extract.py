@@ -325,24 +325,28 @@ def extract_group_codes(pages: DataFrame) -> DataFrame:
     )
 
 
-def _group_product_records(pages: DataFrame) -> DataFrame:
-    """Group member records with their position continued across the group's pages.
+def _group_product_records(pages: DataFrame, with_positions: bool = True) -> DataFrame:
+    """Group member records, with their position continued across the group's pages.
 
     A page's offset is the number of records on the group's earlier pages
     (by page_no, then fetch time). It is computed on one small row per page
     with range-bucketed running totals, so a group with very many pages is
     still spread over many tasks, and joined back to the parsed pages.
+    Without ``with_positions`` that step is skipped and ``group_pos`` is NULL.
     """
     parsed = parsed_pages(pages, "FindAllProductByStatGroup")
-    # A 96-bit page id (two independent hashes of the whole page), never NULL,
-    # joins each page back to its offset and breaks ties in the page order.
-    page_cols = [F.col(c) for c in parsed.columns]
-    parsed = parsed.withColumn("_page_id", F.xxhash64(*page_cols)).withColumn("_page_id2", F.hash(*page_cols))
-    group = ["run_id", "workstation_ak", "request_key"]
-    page_id = ["_page_id", "_page_id2"]
-    sizes = parsed.select(*group, "page_no", "fetched_at", *page_id, F.size("records").alias("_n"))
-    page_offsets = prefix_sums(sizes, ["page_no", "fetched_at", *page_id], F.col("_n"), "offset", group)
-    offsets = parsed.join(page_offsets.select(*page_id, "offset"), page_id)
+    if with_positions:
+        # A 96-bit page id (two independent hashes of the whole page), never NULL,
+        # joins each page back to its offset and breaks ties in the page order.
+        page_cols = [F.col(c) for c in parsed.columns]
+        parsed = parsed.withColumn("_page_id", F.xxhash64(*page_cols)).withColumn("_page_id2", F.hash(*page_cols))
+        group = ["run_id", "workstation_ak", "request_key"]
+        page_id = ["_page_id", "_page_id2"]
+        sizes = parsed.select(*group, "page_no", "fetched_at", *page_id, F.size("records").alias("_n"))
+        page_offsets = prefix_sums(sizes, ["page_no", "fetched_at", *page_id], F.col("_n"), "offset", group)
+        offsets = parsed.join(page_offsets.select(*page_id, "offset"), page_id)
+    else:
+        offsets = parsed.withColumn("offset", F.lit(None).cast("bigint"))
     return offsets.select(
         "run_id",
         "workstation_ak",
@@ -362,7 +366,7 @@ def _group_product_records(pages: DataFrame) -> DataFrame:
 def extract_group_events(pages: DataFrame) -> DataFrame:
     """Distinct events each group reaches through its products."""
     return (
-        _group_product_records(pages)
+        _group_product_records(pages, with_positions=False)
         .select("run_id", "workstation_ak", "code", F.explode("eventbase").alias("e"))
         .select("run_id", "workstation_ak", "code", first_text(F.col("e")["ak"]).alias("event_ak"))
         .where(non_empty("event_ak"))
