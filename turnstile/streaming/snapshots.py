@@ -4,7 +4,8 @@ Pages of a run land over time; absence in a snapshot means deletion, so a run
 must never be merged from part of its pages. The stream therefore reads
 completion rows (one per finished run, written by the lander after the run's
 last page) and, per micro-batch, applies each newly completed run in order
-with the catalog job, reading that run's pages from the landing folder. The
+with the catalog job, reading that run's pages from the landing folder,
+which holds one ``run_id=<n>`` folder per run so each read prunes to its run. The
 catalog job's ledger makes a run apply once: a restart, a replayed batch or a
 page landed twice leaves the serving tables unchanged.
 """
@@ -42,6 +43,7 @@ def apply_completed_runs(
             continue
         if done and run_id < max(done):
             raise ValueError(f"run {run_id} completed after run {max(done)} was applied")
+        # Pages land in one folder per run (run_id=<n>), so this reads only the run's files.
         pages = spark.read.schema(PAGE_SCHEMA).parquet(pages_dir).where(F.col("run_id") == run_id)
         run_catalog_sync(spark, None, tables=tables, tenants=tenants, job_dir=job_dir, pages=pages, runs=[run_id])
         done.add(run_id)
