@@ -6,7 +6,9 @@ by run; ledger rows are appended only after all five tables and the report
 are written, so a failure part-way through raises and leaves the committed
 state intact, and re-running the job skips runs the ledger already holds. Staging is written
 once, partitioned by run, so the gate, the merges and the report read it
-with partition pruning instead of re-parsing XML.
+with partition pruning instead of re-parsing XML; the landed pages
+themselves are deduplicated once per execution and written by run and
+operation for the same reason.
 """
 
 from __future__ import annotations
@@ -170,7 +172,15 @@ def run_catalog_sync(
     result = CatalogRun(spark, job_dir, sorted(set(wanted) | done), tuple(tables))
     if not todo:
         return result
-    pages = pages.where(F.col("run_id").isin(*todo))
+    # The pending runs' distinct pages are written once, by run and operation:
+    # every staging, quarantine, gate and image step then reads its own
+    # operation's files instead of re-scanning and re-deduplicating the feed.
+    pages = write_parquet(
+        pages.where(F.col("run_id").isin(*todo)),
+        f"{job_dir}/pages",
+        partition_by=["run_id", "operation"],
+        mode="overwrite",
+    )
     unusable = feeds.unusable_pages(pages)
     applied = write_parquet(
         qa.applied_tenants(pages, unusable, tenants), f"{job_dir}/applied", partition_by=["run_id"], mode="overwrite"
