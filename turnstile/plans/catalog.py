@@ -175,6 +175,8 @@ def run_catalog_sync(
     # The pending runs' distinct pages are written once, by run and operation:
     # every staging, quarantine, gate and image step then reads its own
     # operation's files instead of re-scanning and re-deduplicating the feed.
+    if not with_images:
+        pages = pages.where(F.col("operation") != "ReadImageByAK")
     pages = write_parquet(
         pages.where(F.col("run_id").isin(*todo)),
         f"{job_dir}/pages",
