@@ -112,3 +112,41 @@ def test_images_skip_bad_hex_and_latest_tenant_wins(spark, sf001):
     images = catalog.decode_event_images(spark, sf001).collect()
     assert images and all(len(r.content) > 0 for r in images)
     assert len({(r.run_id, r.path) for r in images}) == len(images)
+
+
+def _last_products(raw):
+    """Per (run, tenant, product): the record with the largest (page_no, pos), and the record count."""
+    good, _ = ref.products(raw)
+    best, count = {}, {}
+    for run, ws, page_no, pos, ak, code, _sheet, _cur, net, _tax, gross, *_ in good:
+        key = (run, ws, ak)
+        count[key] = count.get(key, 0) + 1
+        if key not in best or (page_no, pos) > best[key][0]:
+            best[key] = ((page_no, pos), code, net, gross)
+    return best, count
+
+
+def test_dedupe_ordered_products_matches_brute_force(feed):
+    _, pages, raw = feed
+    best, count = _last_products(raw)
+    want = [(*k, v[1], v[2], count[k]) for k, v in best.items()]
+    got = ex.dedupe_ordered_products(ex.extract_products(pages)).select(
+        "run_id", "workstation_ak", "product_ak", "code", "net", "occurrences"
+    )
+    assert spark_rows(got) == norm_rows(want)
+
+
+def test_price_changes_match_brute_force(feed):
+    _, pages, raw = feed
+    best, _ = _last_products(raw)
+    by_product = {}
+    for (run, ws, ak), (_, _, net, gross) in best.items():
+        by_product.setdefault((ws, ak), []).append((run, net, gross))
+    want = []
+    for (ws, ak), runs in by_product.items():
+        runs.sort()
+        for (prev, old_net, old_gross), (run, net, gross) in zip(runs, runs[1:]):
+            if (old_net, old_gross) != (net, gross):
+                want.append((ws, ak, run, prev, old_net, net, old_gross, gross))
+    got = ex.price_changes(ex.dedupe_ordered_products(ex.extract_products(pages)))
+    assert spark_rows(got) == norm_rows(want)
