@@ -150,3 +150,30 @@ def test_price_changes_match_brute_force(feed):
                 want.append((ws, ak, run, prev, old_net, net, old_gross, gross))
     got = ex.price_changes(ex.dedupe_ordered_products(ex.extract_products(pages)))
     assert spark_rows(got) == norm_rows(want)
+
+
+def test_calendar_gaps_match_brute_force(feed, spark):
+    import datetime as dt
+
+    from turnstile.settings import CALENDAR_DAYS, CATALOG_TENANTS
+
+    base, _, raw = feed
+    run_date = {}
+    for p in raw:
+        day = p["fetched_at"].date()
+        run_date[p["run_id"]] = min(run_date.get(p["run_id"], day), day)
+    landed = {(p["run_id"], p["workstation_ak"], p["request_key"]) for p in raw if p["operation"] == "SearchEvent"}
+    usable = {(p["run_id"], p["workstation_ak"], p["request_key"]) for p, _ in ref.usable(raw, "SearchEvent")}
+    offered = {}
+    for run, ws, day, ak, _ in ref.day_events(raw):
+        offered.setdefault((run, ws, day), set()).add(ak)
+    want = []
+    for run, start in run_date.items():
+        for ws in CATALOG_TENANTS:
+            for i in range(CALENDAR_DAYS):
+                day = start + dt.timedelta(days=i)
+                key = (run, ws, day.isoformat())
+                state = "ok" if key in usable else "failed" if key in landed else "missing"
+                events = len(offered.get((run, ws, day), ())) if state == "ok" else 0
+                want.append((run, ws, day, state, events))
+    assert spark_rows(catalog.tenant_calendar_gaps(spark, base)) == norm_rows(want)
