@@ -177,3 +177,15 @@ def test_calendar_gaps_match_brute_force(feed, spark):
                 events = len(offered.get((run, ws, day), ())) if state == "ok" else 0
                 want.append((run, ws, day, state, events))
     assert spark_rows(catalog.tenant_calendar_gaps(spark, base)) == norm_rows(want)
+
+
+def test_union_tenant_feeds_matches_brute_force(feed):
+    from turnstile.settings import CATALOG_TENANTS
+
+    _, pages, raw = feed
+    place = {t: i for i, t in enumerate(CATALOG_TENANTS)}
+    want = [
+        (p["run_id"], place.get(p["workstation_ak"], -1), p["workstation_ak"], p["page_no"], pos, ref.text(rec, "ak"))
+        for p, pos, rec in ref.records(raw, "FindAllEvents", "eventlist/event")
+    ]
+    assert spark_rows(ex.union_tenant_feeds(pages, "FindAllEvents")) == norm_rows(want)
