@@ -33,6 +33,7 @@ OUTBOX_SCHEMA = (
 )
 CART_SCHEMA = "cart_id bigint, sale_ak string, email string, status string, transaction_type string"
 D14, D15 = dt.date(2024, 1, 14), dt.date(2024, 1, 15)
+D_AS_OF = dt.date(2024, 2, 15)
 
 
 def _row(oid, sale, day, email, sent=0, error=None, url="u"):
@@ -122,3 +123,22 @@ def test_replay_day_leaves_other_days(spark, sf01):
     before = spark.read.parquet(f"{sf01}/visit_outbox.parquet")
     other = F.col("processing_date") != F.lit("2024-02-01").cast("date")
     assert spark_rows(run.outbox().where(other)) == spark_rows(before.where(other).select(*ob.OUTBOX_COLUMNS))
+
+
+def test_prepare_then_execute_dispatches_each_pending_row_once(spark, sf01):
+    from turnstile.sources.tables import TABLE_SCHEMAS
+
+    prepared = visits.run_prepare(spark, sf01, D_AS_OF)
+    executed = visits.run_execute(spark, sf01, D_AS_OF, outbox=prepared.outbox())
+    dispatch = executed.dispatch().collect()
+    assert dispatch
+    ids = [i for r in dispatch for i in r.outbox_ids]
+    pending = {r.outbox_id for r in ob.pending_outbox(executed.outbox(), D_AS_OF).collect()}
+    assert len(ids) == len(set(ids)) and set(ids) == pending
+    start = dt.datetime.combine(D_AS_OF, dt.time(9, 0))
+    assert sorted(r.send_at for r in dispatch) == [start + dt.timedelta(seconds=3 * k) for k in range(len(dispatch))]
+    assert len({r.message_key for r in dispatch}) == len(dispatch)
+    # Once every dispatched row is reported sent, a re-run has nothing left to send.
+    sent = spark.createDataFrame([(1, ids, 1, True, None, start)], TABLE_SCHEMAS["send_results"])
+    again = visits.run_execute(spark, sf01, D_AS_OF, outbox=ob.apply_outcomes(executed.outbox(), sent))
+    assert again.dispatch().count() == 0
