@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.llm import cover_tree, exact_dedup, mixing
+from turnstile.llm import cover_tree, exact_dedup, mixing, toxicity, warc
 from turnstile.sources.tables import read_table
 
 
@@ -21,3 +21,18 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every vector with its links of cosine 0.98 or more inside its label."""
     return cover_tree.near_duplicate_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as read back from seekable archives, with its digest and what it repeats."""
+    written, folder = warc.archive_pages(read_table(spark, base_dir, "pages"))
+    index = warc.normalise_archives(written, f"{folder}/whole", f"{folder}/records")
+    return warc.read_records(index, f"{folder}/records").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learnt from the labels."""
+    docs = read_table(spark, base_dir, "documents")
+    return toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, read_table(spark, base_dir, "labels")))
