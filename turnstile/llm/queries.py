@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.llm import cover_tree, exact_dedup, mixing, toxicity, warc
+from turnstile.llm import cover_tree, exact_dedup, mixing, quality, toxicity, warc
 from turnstile.sources.tables import read_table
 
 
@@ -36,3 +36,9 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's probability of being toxic, learnt from the labels."""
     docs = read_table(spark, base_dir, "documents")
     return toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, read_table(spark, base_dir, "labels")))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability of being good text, learnt from the labels."""
+    docs = read_table(spark, base_dir, "documents")
+    return quality.score_quality(docs, quality.learn_quality(docs, read_table(spark, base_dir, "labels")))
