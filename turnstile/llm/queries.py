@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.llm import cover_tree, exact_dedup, mixing, quality, toxicity, warc
+from turnstile.llm import cover_tree, exact_dedup, mixing, ngram_join, quality, toxicity, warc
 from turnstile.sources.tables import read_table
 
 
@@ -42,3 +42,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's probability of being good text, learnt from the labels."""
     docs = read_table(spark, base_dir, "documents")
     return quality.score_quality(docs, quality.learn_quality(docs, read_table(spark, base_dir, "labels")))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its group of texts that share three quarters of their shingles."""
+    return ngram_join.near_duplicates(read_table(spark, base_dir, "documents"))
