@@ -9,11 +9,12 @@ lose a link:
    share a shingle. Rare shingles come first in that order, so the beginnings of
    unrelated documents seldom meet. Documents chained by shared beginnings form
    a neighbourhood; links cross no neighbourhood's border.
-3. Inside a neighbourhood, documents sorted by size are cut into tiles. Tiles
-   whose sizes are too far apart are skipped. Otherwise every set gets a bitmap
-   of its hashed shingles, and the number of differing bits bounds the overlap of
-   two sets from above. Pairs that pass are intersected exactly, unless links
-   found before have already joined the two.
+3. Inside a neighbourhood, documents are cut into tiles by size, and tiles whose
+   sizes are too far apart are skipped. Every set has a bitmap of its hashed
+   shingles; the number of differing bits bounds the overlap of two sets from
+   above. Documents connected by pairs that pass form smaller neighbourhoods.
+4. Only for those are whole sets brought together, again in tiles, and
+   intersected exactly, unless links found before have already joined the two.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ from turnstile.llm.tables import join_listed, materialised
 PERCENT = 75  # two documents link when 100 * |intersection| >= PERCENT * |union|
 # Shingles found in several documents of one batch come last in the common
 # order, by frequency. The order only steers how many candidates there are, so
-# it is enough to know the most frequent ones: at most this many are broadcast.
-FREQUENT = 200_000
+# it is enough to know the most frequent ones: at most this many (8 bytes each) are broadcast.
+FREQUENT = 250_000
 TILE_ROWS = 1_024
 
 
@@ -65,11 +66,12 @@ def _beginnings(frequent: np.ndarray, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, first = [], [], []
+            sizes, digests, first, bits = [], [], [], []
             for hashes in shingle_sets(batch.column(1).to_pylist()):
                 n = len(hashes)
                 sizes.append(n)
                 digests.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest())
+                bits.append(bitmap(hashes).tobytes())
                 if not n:
                     first.append(hashes)
                     continue
@@ -86,56 +88,73 @@ def _beginnings(frequent: np.ndarray, percent: int):
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
                     _arrays(first),
+                    pa.array(bits, pa.binary()),
                 ],
-                names=["doc", "size", "digest", "first"],
+                names=["doc", "size", "digest", "first", "bits"],
             )
 
     return run
 
 
-def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of 64-bit words per set, with the bit of every hashed shingle set."""
-    largest = max(len(s) for s in sets)
-    bits = 1 << max(7, int(2 * largest - 1).bit_length())
-    out = np.zeros((len(sets), bits // 64), np.uint64)
-    for row, hashes in zip(out, sets):
-        slot = hashes & np.uint64(bits - 1)
-        np.bitwise_or.at(row, (slot >> np.uint64(6)).astype(np.int64), np.uint64(1) << (slot & np.uint64(63)))
-    return out
+def bitmap(hashes: np.ndarray) -> np.ndarray:
+    """The bits of a set's hashed shingles, as 64-bit words; twice to four times as many bits as shingles."""
+    bits = 1 << max(7, int(2 * len(hashes) - 1).bit_length())
+    slots = hashes & np.uint64(bits - 1)
+    held = np.zeros(bits, np.uint8)
+    held[slots.astype(np.int64)] = 1
+    return np.packbits(held, bitorder="little").view(np.uint64)
 
 
-def join_sets(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> np.ndarray:
-    """Join the ``groups`` (a number per set) of all sets that links connect; returns the new numbers.
+def _fold(bits: np.ndarray, words: int) -> np.ndarray:
+    """The bitmap that the same set has with fewer bits."""
+    return np.bitwise_or.reduce(bits.reshape(-1, words), axis=0)
 
-    Sets that links already connect are not compared again, which makes a
-    cluster of very many near copies cheap.
+
+def join_close(
+    sizes: np.ndarray, bits: list[np.ndarray], percent: int, sets: list[np.ndarray] | None = None
+) -> np.ndarray:
+    """A group number per set: sets that a chain of close pairs connects have the same.
+
+    A pair is close if its bitmaps allow an intersection of ``percent`` of the
+    union and, where ``sets`` are given, the sets have it. Sets that are
+    connected already are not compared again, which makes a cluster of very many
+    near copies cheap.
     """
-    groups = groups.copy()
-    sizes = np.array([len(s) for s in sets])
-    maps = bitmaps(sets)
+    groups = np.arange(len(sizes))
+    words = np.array([len(b) for b in bits])
+    banded = {n: (rows := np.flatnonzero(words == n), np.stack([bits[i] for i in rows])) for n in np.unique(words)}
     for i in np.argsort(sizes, kind="stable")[::-1]:
-        # Partners no larger than this set, of another group; larger ones have had their turn.
-        partners = np.flatnonzero((sizes <= sizes[i]) & (100 * sizes >= percent * sizes[i]) & (groups != groups[i]))
-        if not len(partners):
-            continue
-        differing = np.bitwise_count(maps[partners] ^ maps[i]).sum(axis=1, dtype=np.int64)
-        total = sizes[partners] + sizes[i]
-        most = (total - differing) // 2  # each differing bit is a shingle that only one of the two has
-        for j in partners[(100 + percent) * most >= percent * total]:
-            if groups[j] == groups[i]:
+        # Partners are no larger than this set; larger ones have had their turn.
+        for n, (rows, maps) in banded.items():
+            if n > words[i] or 4 * n < words[i]:
+                continue
+            size = sizes[rows]
+            open_ = (size <= sizes[i]) & (100 * size >= percent * sizes[i]) & (groups[rows] != groups[i])
+            if not open_.any():
                 continue
-            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
-                groups[groups == groups[j]] = groups[i]
+            partners = rows[open_]
+            differing = np.bitwise_count(maps[open_] ^ _fold(bits[i], n)).sum(axis=1, dtype=np.int64)
+            total = size[open_] + sizes[i]
+            most = (total - differing) // 2  # each differing bit is a shingle that only one of the two has
+            partners = partners[(100 + percent) * most >= percent * total]
+            if sets is None:
+                groups[np.isin(groups, groups[partners])] = groups[i]
+                continue
+            for j in partners:
+                if groups[j] != groups[i]:
+                    shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+                        groups[groups == groups[j]] = groups[i]
     return groups
 
 
-def _tile_links(percent: int):
+def _tile_links(percent: int, exact: bool):
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        """Links between the documents of a tile, one for each document that has a smaller one in its group."""
+        """One row for each document of a tile that is connected to one with a smaller id."""
         tile = tile.drop_duplicates("rep").sort_values("rep", ignore_index=True)
-        sets = [np.frombuffer(held, np.uint64) for held in tile["shingles"]]
-        groups = join_sets(sets, np.arange(len(sets)), percent)
+        held = [np.frombuffer(payload, np.uint64) for payload in tile["payload"]]
+        bits = [bitmap(s) for s in held] if exact else held
+        groups = join_close(tile["size"].to_numpy(), bits, percent, held if exact else None)
         reps = tile["rep"].to_numpy()
         lowest = pd.Series(reps).groupby(groups).transform("min").to_numpy()
         return pd.DataFrame({"rep": reps, "lowest": lowest})[reps != lowest]
@@ -147,7 +166,7 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held = [s.tobytes() for s in shingle_sets(batch.column("text").to_pylist())]
         place = batch.schema.names.index("text")
-        yield batch.set_column(place, "shingles", pa.array(held, pa.binary()))
+        yield batch.set_column(place, "payload", pa.array(held, pa.binary()))
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -171,8 +190,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
         .orderBy(F.desc("documents"), "shingle")
         .limit(FREQUENT)
     )
-    ordered = np.array([row.shingle for row in frequent.select("shingle").collect()], np.int64).view(np.uint64)
-    kind = "doc bigint, size bigint, digest binary, first array<bigint>"
+    ordered = frequent.select("shingle").toArrow().column(0).to_numpy().view(np.uint64)
+    kind = "doc bigint, size bigint, digest binary, first array<bigint>, bits binary"
     begun = materialised(texts.mapInArrow(_beginnings(ordered, percent), kind), "ngram_join")
 
     # One representative for equal sets; their beginnings are equal too.
@@ -187,13 +206,23 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
         .selectExpr("rep", "lag(rep) over (partition by shingle order by rep) as previous")
         .where("previous is not null")
     )
-    hoods = materialised(
-        connected_components(neighbours, "rep", "previous")
-        .join(classes.select(F.col("rep").alias("node"), "size"), "node")
-        .select("node", F.col("component").alias("hood"), "size"),
+    sizes = classes.select(F.col("rep").alias("node"), "size")
+
+    def neighbourhoods(links: DataFrame, other: str) -> DataFrame:
+        found = connected_components(links, "rep", other).join(sizes, "node")
+        return materialised(found.select("node", F.col("component").alias("hood"), "size"), "ngram_join")
+
+    near = neighbourhoods(neighbours, "previous")
+    bits = near.join(begun.select("doc", F.col("bits").alias("payload")).dropDuplicates(["doc"]), F.col("node") == F.col("doc"))
+    near = neighbourhoods(_links_in(near, bits.select("node", "payload"), percent, exact=False), "lowest")
+    # Only documents that may have a link are read again; the others end here.
+    sets = materialised(
+        join_listed(texts, near, F.col("doc") == F.col("node"))
+        .select("node", "text")
+        .mapInArrow(_whole_sets, "node bigint, payload binary"),
         "ngram_join",
     )
-    links = _links_in(texts, hoods, percent)
+    links = _links_in(near, sets, percent, exact=True)
     joined = connected_components(links, "rep", "lowest")
     found = classes.select("digest", "rep").join(joined, F.col("rep") == F.col("node"), "left").select(
         F.col("digest").alias("class"), F.coalesce("component", "rep").alias("component")
@@ -205,50 +234,50 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
     )
 
 
-def _links_in(texts: DataFrame, hoods: DataFrame, percent: int) -> DataFrame:
-    """Links inside each neighbourhood, from pairs of size-sorted tiles."""
-    # Tiles of one neighbourhood: bands of sizes that lie within a tenth of each
-    # other, a band with many documents cut further by hash.
-    banded = hoods.withColumn("band", F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(1.1))).cast("int"))
-    totals = hoods.groupBy("hood").agg(F.count(F.lit(1)).alias("members"))
-    cuts = banded.groupBy("hood", "band").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).cast("int").alias("cuts"))
-    small = F.col("members") <= TILE_ROWS
-    placed = (
-        banded.join(totals, "hood")
-        .join(cuts, ["hood", "band"])
-        # A small neighbourhood is one tile.
-        .withColumn("band", F.when(small, 0).otherwise(F.col("band")))
-        .withColumn("cut", F.when(small, 0).otherwise(F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int")))
-        .drop("cuts", "members")
+def _links_in(hoods: DataFrame, payloads: DataFrame, percent: int, exact: bool) -> DataFrame:
+    """Connect the documents of each neighbourhood, comparing pairs of tiles of like size.
+
+    A neighbourhood of up to ``TILE_ROWS`` documents is one tile. A larger one is
+    cut into bands whose sizes lie within a tenth of each other, and a band with
+    many documents further by hash.
+    """
+    many = (
+        hoods.groupBy("hood").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > TILE_ROWS).select("hood")
     )
-    tiles = placed.groupBy("hood", "band", "cut").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    left, right = tiles.alias("l"), tiles.alias("r")
-    pairs = left.join(
-        right,
-        F.expr(
-            "l.hood = r.hood and (l.band, l.cut) <= (r.band, r.cut)"
-            f" and 100 * r.most >= {percent} * l.least and 100 * l.most >= {percent} * r.least"
+    banded = hoods.join(many.withColumn("large", F.lit(True)), "hood", "left").withColumn(
+        "band",
+        F.when(F.col("large"), F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(1.1)))).otherwise(0).cast("int"),
+    )
+    cuts = banded.groupBy("hood", "band").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).cast("int").alias("cuts"))
+    placed = materialised(
+        banded.join(cuts, ["hood", "band"]).select(
+            "node", "size", "hood", "band", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int").alias("cut")
         ),
-    ).select(
-        F.col("l.hood").alias("hood"),
-        F.xxhash64("l.band", "l.cut", "r.band", "r.cut").alias("tile"),
-        F.explode(
-            F.array_distinct(F.array(F.struct("l.band", "l.cut"), F.struct("r.band", "r.cut")))
-        ).alias("part"),
-    ).select("hood", "tile", "part.band", "part.cut")
-    members = materialised(placed.select("node", "hood", "band", "cut"), "ngram_join")
-    # Only documents that have a neighbour are read again; the others end here.
-    sets = materialised(
-        join_listed(texts, members, F.col("doc") == F.col("node"))
-        .select(F.col("node").alias("rep"), "hood", "band", "cut", "text")
-        .mapInArrow(_whole_sets, "rep bigint, hood bigint, band int, cut int, shingles binary"),
         "ngram_join",
     )
+    tiles = placed.groupBy("hood", "band", "cut").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    pairs = (
+        tiles.alias("l")
+        .join(
+            tiles.alias("r"),
+            F.expr(
+                "l.hood = r.hood and (l.band, l.cut) <= (r.band, r.cut)"
+                f" and 100 * r.most >= {percent} * l.least and 100 * l.most >= {percent} * r.least"
+            ),
+        )
+        .select(
+            F.col("l.hood").alias("hood"),
+            F.xxhash64("l.band", "l.cut", "r.band", "r.cut").alias("tile"),
+            F.explode(F.array_distinct(F.array(F.struct("l.band", "l.cut"), F.struct("r.band", "r.cut")))).alias("part"),
+        )
+        .select("hood", "tile", "part.band", "part.cut")
+    )
     return materialised(
-        sets.join(pairs, ["hood", "band", "cut"])
-        .select("hood", "tile", "rep", "shingles")
+        placed.join(pairs, ["hood", "band", "cut"])
+        .join(payloads, "node")
+        .select("hood", "tile", F.col("node").alias("rep"), "size", "payload")
         .groupBy("hood", "tile")
-        .applyInPandas(_tile_links(percent), "rep bigint, lowest bigint"),
+        .applyInPandas(_tile_links(percent, exact), "rep bigint, lowest bigint"),
         "ngram_join",
     )
 

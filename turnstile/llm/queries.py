@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.llm import cover_tree, exact_dedup, mixing, ngram_join, quality, toxicity, warc
+from turnstile.llm import cover_tree, exact_dedup, mixing, ngram_join, packing, quality, toxicity, warc
 from turnstile.sources.tables import read_table
 
 
@@ -47,3 +49,9 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its group of texts that share three quarters of their shingles."""
     return ngram_join.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's pieces in training windows; the tokenizer folder defaults to ``TOKENIZER_DIR``."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(read_table(spark, base_dir, "documents"), path, with_ids=False)
