@@ -202,9 +202,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
         "ngram_join",
     )
     neighbours = (
-        classes.select("rep", F.explode("first").alias("shingle"))
-        .selectExpr("rep", "lag(rep) over (partition by shingle order by rep) as previous")
-        .where("previous is not null")
+        classes.select("rep", F.col("size").cast("int"), F.explode("first").alias("shingle"))
+        .selectExpr("rep", "size", "lag(struct(size, rep)) over (partition by shingle order by size, rep) as near")
+        # In order of size, a gap too wide for a link has none across it either.
+        .where(f"100 * near.size >= {percent} * size")
+        .select("rep", F.col("near.rep").alias("previous"))
     )
     sizes = classes.select(F.col("rep").alias("node"), "size")
 

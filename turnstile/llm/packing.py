@@ -12,6 +12,7 @@ last window of a shard is padded.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -35,6 +36,7 @@ WORDS_AT_ONCE = 500
 BORDER = "|"  # one token of its own, which no other text gives
 ID_TYPE = "<u4"
 
+_AFTER_WORD = re.compile(r"(?<=[^\W\d_])([.,]) ")
 _GAPS = str.maketrans("\t\n\v\f\r", "     ")
 
 
@@ -59,8 +61,12 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.ndarray]]
     end = np.array([END_OF_DOCUMENT], ID_TYPE).tobytes()
 
     def words_of(text: str) -> list[str]:
-        text = text.translate(_GAPS) if not text.isascii() or "<|" in text else text.translate(_GAPS).lower()
-        return text.split(" ")
+        text = text.translate(_GAPS)
+        # Special tokens have a case, and the lower case of a sigma depends on its place.
+        if "<|" not in text and "\u03a3" not in text:
+            text = text.lower()
+        # A comma or stop after a letter is a token of its own; apart, the word is known without it.
+        return _AFTER_WORD.sub(r" \1 ", text).split(" ")
 
     border = tokenizer.encode(BORDER, add_special_tokens=False).ids
 

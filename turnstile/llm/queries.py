@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.llm import cover_tree, exact_dedup, mixing, ngram_join, packing, quality, toxicity, warc
+from turnstile.llm import chat, cover_tree, exact_dedup, mixing, ngram_join, packing, quality, toxicity, warc
 from turnstile.sources.tables import read_table
 
 
@@ -55,3 +55,8 @@ def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
     """Every document's pieces in training windows; the tokenizer folder defaults to ``TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(read_table(spark, base_dir, "documents"), path, with_ids=False)
+
+
+def formatted_chats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every conversation in the chat format, its roles repaired at least cost."""
+    return chat.format_chats(read_table(spark, base_dir, "conversations"))
