@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnstile.llm import chat, cover_tree, exact_dedup, mixing, ngram_join, packing, quality, toxicity, warc
+from turnstile.llm import personal_data as personal_data_spans
 from turnstile.sources.tables import read_table
 
 
@@ -60,3 +62,9 @@ def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
 def formatted_chats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every conversation in the chat format, its roles repaired at least cost."""
     return chat.format_chats(read_table(spark, base_dir, "conversations"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's personal data, with a digest of what the exact patterns find."""
+    found = personal_data_spans.find_personal_data(read_table(spark, base_dir, "documents"))
+    return found.withColumn("base_sha256", F.sha2("patterns", 256)).drop("patterns")
