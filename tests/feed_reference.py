@@ -128,10 +128,7 @@ def day_events(pages):
         ak = text(rec, "ak")
         if not ak:
             continue
-        try:
-            day = dt.date.fromisoformat(p["request_key"][:10])
-        except (TypeError, ValueError):
-            continue
+        day = _day(p["request_key"])
         so = text(rec, "sortorder")
         if so is None:
             sort = int(f"9{pos:06d}")

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.sinks import new_job_dir, write_parquet
+
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -52,6 +54,10 @@ def prefix_sums(
         ranged = valued.repartitionByRange(*([buckets] if buckets else []), *order).withColumn(
             "_ps_bucket", F.spark_partition_id()
         )
+        # Rows and bucket totals must agree on every row's bucket, but each
+        # evaluation of the range partitioning samples and merges anew. Written
+        # once, the buckets are fixed.
+        ranged = write_parquet(ranged, f"{new_job_dir(df.sparkSession, 'numbering')}/buckets")
     else:
         if parts:
             raise ValueError("totals that restart per group need the ordered bucketing")

@@ -105,7 +105,17 @@ def sale_visits(
     )
     return (
         lines.join(perf, "performance_id")
-        .join(sales.select("sale_id", "sale_ak", "workstation_id", "reservation_ak", "account_id"), "sale_id")
+        .join(
+            sales.select(
+                "sale_id",
+                "sale_ak",
+                "workstation_id",
+                "reservation_ak",
+                # The account belongs to the reservation; without one the sale has none.
+                F.when(F.col("reservation_ak").isNotNull(), F.col("account_id")).alias("account_id"),
+            ),
+            "sale_id",
+        )
         .join(chan, "workstation_id")
         .join(acct, "account_id", "left")
         .join(cat, "dmg_category_id", "left")

@@ -283,7 +283,7 @@ def extract_day_events(pages: DataFrame) -> DataFrame:
     ``sort`` is the record's sortorder when it is a whole number; when the
     element is missing it is 9 followed by the record position in six digits;
     an empty or non-numeric sortorder gives NULL. A repeated event keeps its
-    first (page_no, pos).
+    first (page_no, pos). A search without a day keeps its events, under a NULL day.
     """
     recs = page_records(pages, "SearchEvent")
     sortorder = _rec()["sortorder"]
@@ -299,7 +299,7 @@ def extract_day_events(pages: DataFrame) -> DataFrame:
         sort.alias("sort"),
         "page_no",
         "pos",
-    ).where(non_empty("event_ak") & F.col("day").isNotNull())
+    ).where(non_empty("event_ak"))
     first = F.min_by(F.col("sort"), F.struct("page_no", "pos"))
     return rows.groupBy("run_id", "workstation_ak", "day", "event_ak").agg(first.alias("sort"))
 

@@ -41,14 +41,14 @@ def _null_safe_join(left: DataFrame, right: DataFrame, key, how: str) -> DataFra
 
 
 def enqueue_audience(outbox: DataFrame, audience: DataFrame) -> DataFrame:
-    """New outbox rows for audience keys not yet queued, one per key (lowest rule wins).
+    """New outbox rows for audience keys not yet queued, one per key (lowest rule, then earliest usage day, wins).
 
     Ids continue after the largest existing id, so they collide with none;
     numbering runs in hash buckets, so no single task sees all new rows.
     """
     cols = [c for c in audience.columns if c != "rule_pos"]
     first = audience.groupBy(*OUTBOX_KEY).agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols if c not in OUTBOX_KEY]), F.col("rule_pos")).alias("_r")
+        F.min_by(F.struct(*[F.col(c) for c in cols if c not in OUTBOX_KEY]), F.struct("rule_pos", "usage_date")).alias("_r")
     )
     first = first.select(*OUTBOX_KEY, "_r.*")
     new = _null_safe_join(first, outbox.select(*OUTBOX_KEY), OUTBOX_KEY, "left_anti")

@@ -141,7 +141,7 @@ FROM bookings b
 JOIN booking_lines l ON l.sale_id = b.sale_id
 JOIN showtimes p ON p.performance_id = l.performance_id
 JOIN channels ch ON ch.channel_id = b.workstation_id
-LEFT JOIN patrons a ON a.account_id = b.account_id
+LEFT JOIN patrons a ON a.account_id = b.account_id AND b.reservation_ak IS NOT NULL
 LEFT JOIN account_categories c ON c.category_id = a.dmg_category_id
 WHERE b.status_code = 1 AND b.approved = 1 AND b.validated = 1 AND b.completed = 1 AND b.operation = 1
 """
@@ -158,7 +158,7 @@ WITH visits AS (
   JOIN booking_lines l ON l.sale_id = b.sale_id
   JOIN showtimes p ON p.performance_id = l.performance_id
   JOIN channels ch ON ch.channel_id = b.workstation_id
-  JOIN patrons a ON a.account_id = b.account_id
+  JOIN patrons a ON a.account_id = b.account_id AND b.reservation_ak IS NOT NULL
   JOIN account_categories c ON c.category_id = a.dmg_category_id
   WHERE b.status_code = 1 AND b.approved = 1 AND b.validated = 1 AND b.completed = 1
     AND b.operation = 1 AND a.postal_code IS NOT NULL AND length(rtrim(a.email)) > 0

@@ -25,7 +25,7 @@ from ..operators import merge as mg
 from ..operators import quality as qa
 from ..settings import CATALOG_TENANTS, GATED_OPERATIONS
 from ..sources import feeds
-from ..sources.sinks import new_job_dir, read_written, write_parquet
+from ..sources.sinks import new_job_dir, read_if_written, read_written, write_parquet
 from ..sources.tables import TABLE_SCHEMAS, read_table
 
 SPECS: dict[str, mg.TableSpec] = {
@@ -129,9 +129,8 @@ class CatalogRun:
 
 def committed_runs(spark: SparkSession, job_dir: str) -> set[int]:
     """Runs the ledger of ``job_dir`` records as fully applied."""
-    try:
-        ledger = spark.read.parquet(f"{job_dir}/ledger")
-    except Exception:
+    ledger = read_if_written(spark, f"{job_dir}/ledger", "run_id bigint")
+    if ledger is None:
         return set()
     return {r.run_id for r in ledger.select("run_id").distinct().collect()}
 
@@ -220,9 +219,6 @@ def run_catalog_sync(
         part = mg.replay_reports(labelled, table, todo)
         reports = part if reports is None else reports.unionByName(part)
     write_parquet(reports.select(*REPORT_COLUMNS), f"{job_dir}/report", partition_by=["run_id"], mode="overwrite")
-    write_parquet(
-        spark.createDataFrame([(r,) for r in todo], "run_id bigint"), f"{job_dir}/ledger", mode="append"
-    )
     if with_images:
         events = ex.extract_events(pages)
         write_parquet(
@@ -231,6 +227,10 @@ def run_catalog_sync(
             partition_by=["run_id", "lang"],
             mode="overwrite",
         )
+    # Last of all: what is committed is complete, images included.
+    write_parquet(
+        spark.createDataFrame([(r,) for r in todo], "run_id bigint"), f"{job_dir}/ledger", mode="append"
+    )
     return result
 
 

@@ -92,11 +92,24 @@ def _records_of(doc: Column, operation: str) -> Column:
     return F.coalesce(arr, F.array())
 
 
+def _one_root(payload: Column) -> Column:
+    """True when nothing but comments and white space follows the root element.
+
+    The parser stops at the end of the first element, so it accepts text or a
+    second element after it. The root's name does not occur again inside it.
+    """
+    root = F.regexp_extract(payload, r"<([A-Za-z_][\w:.-]*)", 1)
+    after = F.get(F.split(payload, F.concat(F.lit("</"), root, F.lit(r"\s*>")), 2), F.lit(1))
+    # A root without a closing tag is empty: <root/>.
+    after = F.coalesce(after, F.regexp_replace(payload, r"^[^/]*?<[A-Za-z_][^<>]*/>", ""))
+    return F.regexp_replace(after, r"<!--[\s\S]*?-->", "").rlike(r"^\s*$")
+
+
 def well_formed(payload: Column | str) -> Column:
     """True when the payload parses as an XML document."""
     payload = F.col(payload) if isinstance(payload, str) else payload
     doc = F.from_xml(payload, "_probe string, _corrupt_record string", XML_OPTIONS)
-    return payload.isNotNull() & doc["_corrupt_record"].isNull()
+    return payload.isNotNull() & doc["_corrupt_record"].isNull() & _one_root(payload)
 
 
 def parsed_pages(pages: DataFrame, operation: str) -> DataFrame:
@@ -107,7 +120,7 @@ def parsed_pages(pages: DataFrame, operation: str) -> DataFrame:
     """
     doc = F.from_xml(F.col("payload"), _document_schema(operation), XML_OPTIONS)
     return (
-        pages.where((F.col("operation") == operation) & F.col("ok") & F.col("payload").isNotNull())
+        pages.where((F.col("operation") == operation) & F.col("ok") & _one_root(F.col("payload")))
         .select(*PAGE_COLUMNS, doc.alias("_doc"))
         .where(F.col("_doc._corrupt_record").isNull())
         .select(*PAGE_COLUMNS, _records_of(F.col("_doc"), operation).alias("records"))

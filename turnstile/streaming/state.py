@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ..sources.sinks import read_if_written
+
 
 class ChangeLog:
     """A keyed table kept as one folder of changed rows per micro-batch.
@@ -26,9 +28,8 @@ class ChangeLog:
         self.key = list(key)
 
     def _committed(self) -> list[int]:
-        try:
-            ledger = self.spark.read.parquet(f"{self.path}/_ledger")
-        except Exception:
+        ledger = read_if_written(self.spark, f"{self.path}/_ledger", "batch_id bigint")
+        if ledger is None:
             return []
         return sorted(r.batch_id for r in ledger.select("batch_id").distinct().collect())
 
