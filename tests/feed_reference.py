@@ -135,7 +135,7 @@ def day_events(pages):
         else:
             sort = int(so) if re.fullmatch(r"[+-]?[0-9]+", so) else None
         key = (p["run_id"], p["workstation_ak"], day, ak)
-        order = (p["page_no"], pos)
+        order = (p["page_no"], pos, sort is not None, sort or 0)
         if key not in best or order < best[key][0]:
             best[key] = (order, sort)
     return [(*k, v[1]) for k, v in best.items()]

@@ -300,7 +300,8 @@ def extract_day_events(pages: DataFrame) -> DataFrame:
         "page_no",
         "pos",
     ).where(non_empty("event_ak"))
-    first = F.min_by(F.col("sort"), F.struct("page_no", "pos"))
+    # Searches that lost their day can tie in page and position; the lowest sort decides.
+    first = F.min(F.struct("page_no", "pos", "sort"))["sort"]
     return rows.groupBy("run_id", "workstation_ak", "day", "event_ak").agg(first.alias("sort"))
 
 
