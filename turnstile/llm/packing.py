@@ -11,14 +11,16 @@ last window of a shard is padded.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,15 +38,39 @@ WORDS_AT_ONCE = 500
 BORDER = "|"  # one token of its own, which no other text gives
 ID_TYPE = "<u4"
 
-_AFTER_WORD = re.compile(r"(?<=[^\W\d_])([.,]) ")
-_GAPS = str.maketrans("\t\n\v\f\r", "     ")
-
+SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to tokenizers
 
 # Encoded words of one tokenizer, kept while the Python worker lives: its next tasks start with them.
 _known: dict[str, bytes] = {}
 _encoders: dict[int, Callable[[list[str]], list[np.ndarray]]] = {}
 
 
+def ascii_encoder(tokenizer: Tokenizer) -> Callable[[str], np.ndarray] | None:
+    """A faster way to the same ids for printable ASCII text, or None if the tokenizer has none.
+
+    It exists for byte-pair vocabularies that mark the end of a word and number
+    their tokens in merge order: merging the pair with the lowest id first is then
+    the whole algorithm. A space after each word stands for the end mark.
+    """
+    spec = json.loads(tokenizer.to_str())
+    model, steps = spec["model"], (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    end = model.get("end_of_word_suffix")
+    if model["type"] != "BPE" or not end or [step["type"] for step in steps] != ["Split", "ByteLevel"]:
+        return None
+    merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+    if merged != sorted(merged) or not steps[0]["invert"] or "Regex" not in steps[0]["pattern"]:
+        return None
+    added = {token["content"] for token in spec["added_tokens"]}
+    ranks = {
+        (token.removesuffix(end) + " " * token.endswith(end)).encode(): number
+        for token, number in model["vocab"].items()
+        if token.isascii() and token not in added
+    }
+    merges = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+    words = regex.compile(steps[0]["pattern"]["Regex"])
+    return lambda text: merges.encode_to_numpy(" ".join([*words.findall(text.lower()), ""]), disallowed_special=())
+
+
 def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.ndarray]]:
     """A function from texts to their token ids, each followed by the end of the document.
 
@@ -60,29 +86,24 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.ndarray]]
     tokenizer = Tokenizer.from_str(tokenizer_json)
     end = np.array([END_OF_DOCUMENT], ID_TYPE).tobytes()
 
-    def words_of(text: str) -> list[str]:
-        text = text.translate(_GAPS)
-        # Special tokens have a case, and the lower case of a sigma depends on its place.
-        if "<|" not in text and "\u03a3" not in text:
-            text = text.lower()
-        # A comma or stop after a letter is a token of its own; apart, the word is known without it.
-        return _AFTER_WORD.sub(r" \1 ", text).split(" ")
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
-    border = tokenizer.encode(BORDER, add_special_tokens=False).ids
+    ascii_ids_of = ascii_encoder(tokenizer) or ids_of
+    border = ids_of(BORDER)[0]
+
+    def words_of(text: str) -> list[str]:
+        return text.split(" ") if any(mark in text for mark in SEPARATORS) else text.split()
 
-    def learn(words: set[str]) -> None:
+    def learn(words: list[str], ids_of: Callable[[str], np.ndarray]) -> None:
         # Many words in one call, told apart by a mark that none of them contains.
-        plain = [word for word in words if word and BORDER not in word]
-        for start in range(0, len(plain), WORDS_AT_ONCE):
-            part = plain[start : start + WORDS_AT_ONCE]
-            ids = np.array(tokenizer.encode(f" {BORDER} ".join([*part, ""]), add_special_tokens=False).ids, ID_TYPE)
-            ends = np.flatnonzero(ids == border[0])
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            part = words[start : start + WORDS_AT_ONCE]
+            ids = ids_of(f" {BORDER} ".join([*part, ""])).astype(ID_TYPE, copy=False)
+            ends = (4 * np.flatnonzero(ids == border)).tolist()
             held = ids.tobytes()
-            begins = [0, *(ends[:-1] + 1)]
-            _known.update((word, held[4 * a : 4 * b]) for word, a, b in zip(part, begins, ends, strict=True))
-        for word in words:
-            if not word or BORDER in word:
-                _known[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, ID_TYPE).tobytes()
+            begins = [0, *(at + 4 for at in ends[:-1])]
+            _known.update((word, held[a:b]) for word, a, b in zip(part, begins, ends, strict=True))
 
     def encode(texts: list[str]) -> list[np.ndarray]:
         out = []
@@ -90,7 +111,14 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.ndarray]]
             held = [words_of(text) for text in texts[start : start + TEXTS_AT_ONCE]]
             if len(_known) > CACHED_WORDS:
                 _known.clear()
-            learn(set().union(*held).difference(_known))
+            plain, other = [], []
+            for word in set().union(*held).difference(_known):
+                if BORDER in word or not word:
+                    _known[word] = ids_of(word).tobytes()
+                else:
+                    (plain if word.isascii() and word.isprintable() else other).append(word)
+            learn(plain, ascii_ids_of)
+            learn(other, ids_of)
             out += [np.frombuffer(b"".join(map(_known.__getitem__, words)) + end, ID_TYPE) for words in held]
         return out
 
