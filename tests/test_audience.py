@@ -16,6 +16,7 @@ CASES = [
     (plans.sale_visits, plans.SALE_VISITS_SQL),
     (plans.campaign_audience, plans.CAMPAIGN_AUDIENCE_SQL),
     (plans.audience_by_rule, plans.AUDIENCE_BY_RULE_SQL),
+    (plans.missed_post_visits, plans.MISSED_POST_VISITS_SQL),
     (plans.performance_attendance, plans.PERFORMANCE_ATTENDANCE_SQL),
 ]
 

@@ -184,3 +184,13 @@ def test_per_run_operators_agree_with_replay(refreshed, spark):
         )
     assert spark_rows(state.select(*hy.EVENT_STATE_COLUMNS)) == spark_rows(run.events().select(*hy.EVENT_STATE_COLUMNS))
     assert spark_rows(children) == spark_rows(run.children().select(*hy.CHILD_STATE_COLUMNS))
+
+
+def test_category_masks_number_the_mask_count_of_their_category(spark, sf01):
+    masks = masterdata.category_masks(spark, sf01).collect()
+    counts = {r.category_ak: r.mask_count for r in masterdata.sync_categories(spark, sf01).collect() if r.mask_count}
+    places = {}
+    for r in masks:
+        places.setdefault(r.category_ak, []).append(r.mask_pos)
+    assert {c: sorted(p) for c, p in places.items()} == {c: list(range(n)) for c, n in counts.items()}
+    assert masks

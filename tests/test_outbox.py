@@ -14,6 +14,7 @@ CASES = [
     (visits.pending_outbox, visits.PENDING_OUTBOX_SQL),
     (visits.collapse_messages, visits.COLLAPSE_MESSAGES_SQL),
     (visits.apply_outcomes, visits.APPLY_OUTCOMES_SQL),
+    (visits.dispatch_message_bodies, visits.DISPATCH_MESSAGE_BODIES_SQL),
     (visits.error_histogram, visits.ERROR_HISTOGRAM_SQL),
     (visits.delivery_by_content, visits.DELIVERY_BY_CONTENT_SQL),
     (visits.delivery_totals, visits.DELIVERY_TOTALS_SQL),
@@ -142,3 +143,23 @@ def test_prepare_then_execute_dispatches_each_pending_row_once(spark, sf01):
     sent = spark.createDataFrame([(1, ids, 1, True, None, start)], TABLE_SCHEMAS["send_results"])
     again = visits.run_execute(spark, sf01, D_AS_OF, outbox=ob.apply_outcomes(executed.outbox(), sent))
     assert again.dispatch().count() == 0
+
+
+def test_messages_without_content_fail_and_stay_out_of_the_dispatch_table(spark, sf01):
+    content = spark.read.parquet(f"{sf01}/content_fetches.parquet")
+    run = visits.run_execute(spark, sf01, content=content.where("email_url LIKE '%members%'"))
+    bodies = run.bodies().collect()
+    failed = {i for r in bodies if r.state == "failed" for i in r.outbox_ids}
+    assert failed
+    assert run.dispatch().count() == sum(r.state == "ready" for r in bodies)
+    marked = run.outbox().where("email_error = 'no content'").collect()
+    assert {r.outbox_id for r in marked} == failed
+    assert all(r.email_sent == 0 and str(r.outbox_id) in r.ids_sent_with_csv.split(",") for r in marked)
+
+
+def test_dispatch_holds_each_message_once_with_its_own_slot_and_a_lasting_key(spark, sf01):
+    first, again = (visits.outbox_dispatch(spark, sf01).collect() for _ in range(2))
+    start = dt.datetime(2024, 2, 15, 9)
+    assert sorted(r.send_at for r in first) == [start + dt.timedelta(seconds=3 * k) for k in range(len(first))]
+    assert len({r.message_key for r in first}) == len(first)
+    assert {r.message_key for r in first} == {r.message_key for r in again}

@@ -176,6 +176,59 @@ def _any_day(ts: str, days: Iterable[dt.date]) -> Column:
     return cond
 
 
+def _can_be_addressed() -> Column:
+    """The visit has an account with a postal code, a contactable address and a category."""
+    return (
+        F.col("account_ak").isNotNull()
+        & F.col("postal_code").isNotNull()
+        & is_contactable("email")
+        & F.col("category_ak").isNotNull()
+    )
+
+
+def missed_post_visits(
+    bookings: DataFrame,
+    booking_lines: DataFrame,
+    showtimes: DataFrame,
+    channels: DataFrame,
+    patrons: DataFrame,
+    account_categories: DataFrame,
+    category_channels: DataFrame,
+    gate_scans: DataFrame,
+    rules: Iterable[tuple],
+) -> DataFrame:
+    """Sales that a ``usage`` rule never reached, since their scans arrived after its processing day.
+
+    One row per usage day, rule and sale of which every scan came too late, with
+    the number of scans and the first arrival. Scans are summed up per ticket
+    and day before any join.
+    """
+    spark = bookings.sparkSession
+    ticket_days = (
+        dedupe_scans(gate_scans.select("scan_id", "ticket_id", "usage_ts", "received_at"))
+        .groupBy("ticket_id", F.to_date("usage_ts").alias("usage_date"))
+        .agg(F.count(F.lit(1)).alias("scans"), F.min("received_at").alias("first_received_at"))
+    )
+    lines = booking_lines.select("sale_item_id", "sale_id", "performance_id", "ticket_id").join(ticket_days, "ticket_id")
+    visits = sale_visits(valid_sales(bookings), lines, showtimes, channels, patrons, account_categories)
+    # The day after the processing day, in days from the usage day.
+    late = [(rule[0], rule[3], 1 - rule[2]) for rule in rules if rule[1] == "usage"]
+    late_from = spark.createDataFrame(late, "rule_pos int, segment string, late_after int")
+    key = ["usage_date", "rule_pos", "sale_ak"]
+    return (
+        visits.where(_can_be_addressed())
+        .join(segment_categories(channels, category_channels, account_categories), "category_ak")
+        .join(F.broadcast(late_from), "segment")  # one row per campaign rule
+        # A ticket on several lines of a sale counts once.
+        .groupBy(*key, "late_after", "ticket_id")
+        .agg(F.max("scans").alias("scans"), F.min("first_received_at").alias("first_received_at"))
+        .groupBy(*key, "late_after")
+        .agg(F.sum("scans").alias("scans"), F.min("first_received_at").alias("first_received_at"))
+        .where(F.col("first_received_at") >= F.date_add("usage_date", F.col("late_after")).cast("timestamp_ntz"))
+        .select(*key, "scans", "first_received_at")
+    )
+
+
 def campaign_audience(
     bookings: DataFrame,
     booking_lines: DataFrame,
@@ -233,12 +286,7 @@ def campaign_audience(
 
     visits = sale_visits(
         valid_sales(bookings), target_lines, showtimes, channels, patrons, account_categories
-    ).where(
-        F.col("account_ak").isNotNull()
-        & F.col("postal_code").isNotNull()
-        & is_contactable("email")
-        & F.col("category_ak").isNotNull()
-    )
+    ).where(_can_be_addressed())
     segments = segment_categories(channels, category_channels, account_categories)
     # The rules table has one row per campaign rule: a fixed, tiny bound.
     matched = visits.join(segments, "category_ak").join(

@@ -11,6 +11,7 @@ good ones.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -218,9 +219,8 @@ def classify_events(pages: DataFrame) -> DataFrame:
         localized(i18n, LOCALE_EN, OBJTYPE_EVENT_PHOTO).alias("photo_en"),
         localized(i18n, LOCALE_FR, OBJTYPE_EVENT_PHOTO).alias("photo_fr"),
     )
-    reasons = _reasons(
-        [(c, F.col(c).isNull()) for c in ("event_ak", "name_en", "name_fr", "photo_en", "photo_fr")]
-    )
+    needed = {"ak": "event_ak"} | {c: c for c in ("name_en", "name_fr", "photo_en", "photo_fr")}
+    reasons = _reasons([(name, F.col(c).isNull()) for name, c in needed.items()])
     return typed.withColumn("reasons", reasons)
 
 
@@ -252,6 +252,7 @@ def decode_event_images(
         "run_id",
         "workstation_ak",
         F.col("request_key").alias("photo_key"),
+        F.col("page_no").alias("image_page_no"),
         F.col("fetched_at").alias("image_fetched_at"),
         F.col("pos").alias("image_pos"),
         decode_hex(first_text(_rec()["value"])).alias("content"),
@@ -264,12 +265,12 @@ def decode_event_images(
         "workstation_ak",
         "content",
         tenant_position(tenants).alias("tenant_pos"),
-        "page_no", "pos", "image_fetched_at", "image_pos",
+        "page_no", "pos", "image_page_no", "image_fetched_at", "image_pos",
     )
     return dedupe_ordered(
         candidates,
         ["run_id", "path"],
-        ["tenant_pos", "page_no", "pos", "image_fetched_at", "image_pos"],
+        ["tenant_pos", "page_no", "pos", "image_page_no", "image_fetched_at", "image_pos"],
         ["lang", "event_ak", "workstation_ak", "content"],
     ).select("run_id", "path", "lang", "event_ak", "workstation_ak", "content")
 
@@ -313,6 +314,19 @@ def day_event_rejects(pages: DataFrame) -> DataFrame:
     )
 
 
+def count_rejects(rejects: dict[str, DataFrame]) -> DataFrame:
+    """Quarantined records per run, tenant, kind of record (the key of ``rejects``) and reason."""
+    rows = [
+        df.select("run_id", "workstation_ak", F.lit(kind).alias("record_kind"), F.explode("reasons").alias("reason"))
+        for kind, df in rejects.items()
+    ]
+    return (
+        reduce(DataFrame.unionByName, rows)
+        .groupBy("run_id", "workstation_ak", "record_kind", "reason")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+
+
 # --------------------------------------------------------- statistical groups
 
 

@@ -157,6 +157,29 @@ def build_dispatch(messages: DataFrame, start: dt.datetime, gap_seconds: int = S
     return assign_send_slots(messages, start, gap_seconds).withColumn("message_key", message_key())
 
 
+def attach_bodies(messages: DataFrame, fetches: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each message with the ``html`` last fetched on ``as_of`` for its URL; ``state`` is ready or failed."""
+    good = fetches.where(day_range("fetched_at", as_of) & F.col("ok") & (F.col("html") != ""))
+    latest = good.groupBy("email_url").agg(F.max_by("html", F.struct("fetched_at", "fetch_id")).alias("html"))
+    return messages.join(latest, "email_url", "left").withColumn(
+        "state", F.when(F.col("html").isNull(), "failed").otherwise("ready")
+    )
+
+
+def fail_without_body(outbox: DataFrame, bodies: DataFrame) -> DataFrame:
+    """The outbox with the rows of failed ``bodies`` marked as not sent, for want of content."""
+    failed = bodies.where(F.col("state") == "failed").select(
+        F.explode("outbox_ids").alias("outbox_id"), F.col("ids_csv").alias("_ids")
+    )
+    hit = F.col("_ids").isNotNull()
+    return outbox.join(failed, "outbox_id", "left").select(
+        *[c for c in outbox.columns if c not in ("email_sent", "email_error", "ids_sent_with_csv")],
+        F.when(hit, F.lit(0)).otherwise(F.col("email_sent")).cast("int").alias("email_sent"),
+        F.when(hit, F.lit("no content")).otherwise(F.col("email_error")).alias("email_error"),
+        F.coalesce("_ids", "ids_sent_with_csv").alias("ids_sent_with_csv"),
+    )
+
+
 def latest_outcomes(send_results: DataFrame) -> DataFrame:
     """Per outbox id, the winning report: latest reported_at, then attempt, then report_id."""
     per_id = send_results.distinct().select(

@@ -56,6 +56,15 @@ def sale_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     return visits.select(*ops.SALE_VISIT_COLUMNS)
 
 
+def missed_post_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visitors without a post-visit message because their scans arrived too late for it."""
+    t = Tables(spark, base_dir)
+    return ops.missed_post_visits(
+        t.bookings, t.booking_lines, t.showtimes, t.channels, t.patrons, t.account_categories,
+        t.category_channels, t.gate_scans, CAMPAIGN_RULES,
+    )
+
+
 def campaign_audience(
     spark: SparkSession,
     base_dir: str,
@@ -223,3 +232,26 @@ SELECT p.performance_id, p.event_ak, p.perf_ts,
 FROM showtimes p LEFT JOIN per_line l ON l.performance_id = p.performance_id
 GROUP BY 1, 2, 3
 """
+
+MISSED_POST_VISITS_SQL = """
+WITH scans AS (SELECT DISTINCT scan_id, ticket_id, CAST(usage_ts AS DATE) AS usage_date, received_at FROM gate_scans),
+rules AS (SELECT * FROM (VALUES (2, 'public'), (3, 'member')) AS r(rule_pos, segment)),
+reached AS (
+  SELECT DISTINCT s.usage_date, r.rule_pos, b.sale_ak, s.scan_id, s.received_at
+  FROM scans s
+  JOIN booking_lines l ON l.ticket_id = s.ticket_id
+  JOIN showtimes p ON p.performance_id = l.performance_id
+  JOIN bookings b ON b.sale_id = l.sale_id
+  JOIN channels w ON w.channel_id = b.workstation_id
+  JOIN patrons a ON a.account_id = b.account_id
+  JOIN account_categories c ON c.category_id = a.dmg_category_id
+  JOIN category_channels k ON k.category_id = c.category_id
+  JOIN channels g ON g.channel_id = k.channel_id
+  JOIN rules r ON starts_with(g.username, r.segment)
+  WHERE b.status_code = 1 AND b.approved = 1 AND b.validated = 1 AND b.completed = 1 AND b.operation = 1
+    AND b.reservation_ak IS NOT NULL AND a.postal_code IS NOT NULL AND length(rtrim(a.email)) > 0
+)
+SELECT usage_date, rule_pos, sale_ak, count(*) AS scans, min(received_at) AS first_received_at
+FROM reached GROUP BY 1, 2, 3
+HAVING min(received_at) >= usage_date + INTERVAL 2 DAY
+"""

@@ -192,12 +192,7 @@ def run_catalog_sync(
             staging_of(table, pages), f"{job_dir}/staging/{table}", partition_by=["run_id"], mode="overwrite"
         )
     if with_gate:
-        for name, rejects in (
-            ("products", ex.product_rejects(pages)),
-            ("events", ex.event_rejects(pages)),
-            ("events_by_day", ex.day_event_rejects(pages)),
-        ):
-            write_parquet(rejects, f"{job_dir}/quarantine/{name}", partition_by=["run_id"], mode="overwrite")
+        write_quarantine(pages, job_dir)
         counts = _gate_counts(spark, job_dir, pages, staged)
         write_parquet(
             qa.snapshot_gate(pages, unusable, counts, tenants), f"{job_dir}/gate", partition_by=["run_id"], mode="overwrite"
@@ -234,6 +229,15 @@ def run_catalog_sync(
     return result
 
 
+def write_quarantine(pages: DataFrame, job_dir: str) -> dict[str, DataFrame]:
+    """Write the rejected records of each kind with their reasons, by run."""
+    rejects = {"products": ex.product_rejects, "events": ex.event_rejects, "events_by_day": ex.day_event_rejects}
+    return {
+        name: write_parquet(find(pages), f"{job_dir}/quarantine/{name}", partition_by=["run_id"], mode="overwrite")
+        for name, find in rejects.items()
+    }
+
+
 def _gate_counts(spark, job_dir, pages, staged) -> dict[str, DataFrame]:
     products = ex.extract_products(pages).select("run_id", "workstation_ak")
     events = ex.extract_events(pages).select("run_id", "workstation_ak")
@@ -354,6 +358,15 @@ def product_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return ex.product_rejects(feeds.landed_pages(spark, base_dir, ["FindAllProducts"]))
 
 
+def sync_rejects_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined product, event and day-search records per run, tenant and reason."""
+    pages = feeds.landed_pages(spark, base_dir, ["FindAllProducts", "FindAllEvents", "SearchEvent"])
+    held = write_quarantine(pages, new_job_dir(spark, "quarantine"))
+    return ex.count_rejects(
+        {"product": held["products"], "event": held["events"], "day_event": held["events_by_day"]}
+    )
+
+
 def localize_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product attribute bags as wide columns."""
     return ex.localize_attributes(feeds.landed_pages(spark, base_dir, ["FindAllProducts"]))

@@ -212,6 +212,11 @@ def sync_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_category_sync(spark, base_dir).with_mask_counts()
 
 
+def category_masks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The masks of every account category, from the last run that sent it."""
+    return run_category_sync(spark, base_dir).masks.select("category_ak", "mask_pos", "mask", "run_id")
+
+
 def category_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every active category beside the channels it links to."""
     t = Tables(spark, base_dir)

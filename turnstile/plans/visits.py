@@ -47,6 +47,9 @@ class OutboxRun:
     def dispatch(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.job_dir}/dispatch")
 
+    def bodies(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.job_dir}/bodies")
+
     def report(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.job_dir}/reports/{name}")
 
@@ -83,16 +86,26 @@ def run_execute(
     outbox: DataFrame | None = None,
     job_dir: str | None = None,
     send_start: dt.time = dt.time(9, 0),
+    content: DataFrame | None = None,
 ) -> OutboxRun:
-    """Correct the day's addresses, collapse pending rows into messages and write the dispatch table."""
+    """Correct the day's addresses, collapse pending rows into messages and write the dispatch table.
+
+    With ``content`` (fetched pages by URL), dispatch rows carry their ``html``;
+    messages without any are left out and recorded as failed in the outbox, to
+    be tried again by the next run of the day.
+    """
     as_of = as_date(as_of)
     t = Tables(spark, base_dir)
     current = (outbox if outbox is not None else t.visit_outbox).select(*ob.OUTBOX_COLUMNS)
     job_dir = job_dir or new_job_dir(spark, "execute_visit_messages")
     corrected, counts = ob.correct_addresses(current, t.web_carts, as_of)
-    corrected = write_parquet(corrected, f"{job_dir}/outbox")
+    corrected = write_parquet(corrected, f"{job_dir}/{'outbox' if content is None else 'corrected'}")
     write_parquet(counts, f"{job_dir}/corrections")
     messages = ob.collapse_messages(ob.pending_outbox(corrected, as_of))
+    if content is not None:
+        bodies = write_parquet(ob.attach_bodies(messages, content, as_of), f"{job_dir}/bodies")
+        corrected = write_parquet(ob.fail_without_body(corrected, bodies), f"{job_dir}/outbox")
+        messages = bodies.where(F.col("state") == "ready").drop("state")
     write_parquet(
         ob.build_dispatch(messages, dt.datetime.combine(as_of, send_start)), f"{job_dir}/dispatch"
     )
@@ -134,6 +147,20 @@ def execute_visit_messages(spark: SparkSession, base_dir: str, as_of: dt.date |
     return run.dispatch().select(*MESSAGE_COLUMNS)
 
 
+def outbox_dispatch(spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The dispatch table of the day: each message with its stable key and send time."""
+    run = run_execute(spark, base_dir, as_of)
+    return run.dispatch().select("message_key", *ob.MESSAGE_KEY, "outbox_ids", "send_at")
+
+
+def dispatch_message_bodies(
+    spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF
+) -> DataFrame:
+    """The day's messages with the content fetched for them; those without content are recorded as failed."""
+    run = run_execute(spark, base_dir, as_of, content=Tables(spark, base_dir).content_fetches)
+    return run.bodies().select(*ob.MESSAGE_KEY, "outbox_ids", "state", "html")
+
+
 def override_contact(spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Today's unsent rows with the address of the sale's latest closed web cart."""
     t = Tables(spark, base_dir)
@@ -234,6 +261,30 @@ WHERE processing_date = DATE '2024-02-15' AND email_sent = 0 AND length(rtrim(em
 GROUP BY 1, 2, 3, 4, 5
 """
 
+DISPATCH_MESSAGE_BODIES_SQL = """
+WITH carts AS (
+  SELECT sale_ak, arg_max(email, cart_id) AS cart_email
+  FROM web_carts WHERE status = 'close' AND email IS NOT NULL GROUP BY sale_ak
+),
+pending AS (
+  SELECT o.* REPLACE (coalesce(c.cart_email, o.email) AS email)
+  FROM visit_outbox o LEFT JOIN carts c ON c.sale_ak = o.sale_ak
+  WHERE o.processing_date = DATE '2024-02-15' AND o.email_sent = 0
+    AND NOT EXISTS (SELECT 1 FROM web_carts e WHERE e.sale_ak = o.sale_ak AND e.transaction_type = 'event')
+),
+pages AS (
+  SELECT * FROM content_fetches
+  WHERE CAST(fetched_at AS DATE) = DATE '2024-02-15' AND ok AND html <> ''
+  QUALIFY row_number() OVER (PARTITION BY email_url ORDER BY fetched_at DESC, fetch_id DESC) = 1
+)
+SELECT p.processing_date, p.email_from, p.email, p.email_subject, p.email_url,
+       list(p.outbox_id ORDER BY p.outbox_id) AS outbox_ids,
+       CASE WHEN any_value(f.html) IS NULL THEN 'failed' ELSE 'ready' END AS state, any_value(f.html) AS html
+FROM pending p LEFT JOIN pages f ON f.email_url = p.email_url
+WHERE length(rtrim(p.email)) > 0
+GROUP BY 1, 2, 3, 4, 5
+"""
+
 APPLY_OUTCOMES_SQL = """
 WITH r AS (SELECT DISTINCT * FROM send_results),
 per_id AS (

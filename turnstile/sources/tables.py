@@ -57,6 +57,7 @@ TABLE_SCHEMAS: dict[str, str] = {
         "report_id bigint, outbox_ids array<bigint>, attempt int, ok boolean, error string, "
         "reported_at timestamp_ntz"
     ),
+    "content_fetches": "fetch_id bigint, email_url string, fetched_at timestamp_ntz, ok boolean, html string",
     "feed_payloads": (
         "run_id bigint, workstation_ak string, operation string, request_key string, page_no bigint, "
         "ok boolean, fetched_at timestamp_ntz, payload string"
