@@ -186,3 +186,17 @@ def test_empty_tables(empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert packing.pack_documents(empty, path).count() == 0
     assert personal_data.find_personal_data(empty).count() == 0
+
+
+def test_words_encoded_apart_give_the_ids_of_the_whole_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encode = packing.word_encoder(file.read())
+    tokenizer = packing.Tokenizer.from_file(path)
+    rng = random.Random(3)
+    # Made-up fragments: marks of the tokenizer, odd white space, letters whose case or accents change their form.
+    parts = ["don't", "IT'S", "<|endoftext|>", "<|EndOfText|>", "|", "a|b", "\x1c", "\x85", "\xa0", "J\u030c", "\u03a3",
+             "\u0130", "\u00bd", "5,6", "!'s", "\x00", "\x7f", "\u0308a", "\u65e5\u672c", "</w>", "the", "\n", "_", "...", " "]
+    texts = ["".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(rng.randrange(12))) for _ in range(3000)]
+    for text, ids in zip(texts, encode(texts), strict=True):
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_OF_DOCUMENT], text
