@@ -187,8 +187,8 @@ def test_per_run_operators_agree_with_replay(refreshed, spark):
 
 
 def test_category_masks_number_the_mask_count_of_their_category(spark, sf01):
-    masks = masterdata.category_masks(spark, sf01).collect()
-    counts = {r.category_ak: r.mask_count for r in masterdata.sync_categories(spark, sf01).collect() if r.mask_count}
+    masks = md.category_masks(spark, sf01).collect()
+    counts = {r.category_ak: r.mask_count for r in md.sync_categories(spark, sf01).collect() if r.mask_count}
     places = {}
     for r in masks:
         places.setdefault(r.category_ak, []).append(r.mask_pos)
