@@ -3,9 +3,11 @@ import os
 
 import pytest
 
+from turnstile.operators import extract as ex
 from turnstile.operators import hierarchy as hy
 from turnstile.plans import masterdata as md
 from turnstile.settings import CATALOG_TENANTS
+from turnstile.sources import feeds
 
 from . import feed_reference as ref
 from .helpers import norm_rows, spark_rows
@@ -194,3 +196,28 @@ def test_category_masks_number_the_mask_count_of_their_category(spark, sf01):
         places.setdefault(r.category_ak, []).append(r.mask_pos)
     assert {c: sorted(p) for c, p in places.items()} == {c: list(range(n)) for c, n in counts.items()}
     assert masks
+
+
+def test_stored_categories_follow_each_new_run_once(spark, sf001, tmp_path):
+    before = {r.category_ak: r.asDict() for r in md.stored_categories(spark, sf001).collect()}
+    last = {}
+    for r in spark.read.parquet(f"{sf001}/arriving_pages.parquet").where("operation = 'FindAllCategories'").collect():
+        key = (r.run_id, r.workstation_ak, r.operation, r.request_key, r.page_no)
+        if key not in last or (r.landed_at, r.arrival_id) > (last[key]["landed_at"], last[key]["arrival_id"]):
+            last[key] = r.asDict()
+    pages = list(last.values())
+    bad = {r[0] for r in ref.unusable(pages)}
+    expected = {ak: (r["status"], r["code"], r["masks"]) for ak, r in before.items()}
+    for run in sorted({p["run_id"] for p in pages} - bad):
+        one = feeds.last_landings(
+            spark.read.parquet(f"{sf001}/arriving_pages.parquet").where(
+                f"operation = 'FindAllCategories' and run_id = {run}"
+            )
+        )
+        sent = {r.category_ak: (True, r.code, r.masks or []) for r in ex.category_records(one).collect()}
+        expected = {ak: (False, *v[1:]) for ak, v in expected.items()} | sent
+    for _ in range(2):  # the second time there is nothing left to apply
+        rows = md.refresh_stored_categories(spark, sf001, str(tmp_path / "state")).collect()
+        assert {r.category_ak: (r.status, r.code, r.masks) for r in rows} == expected
+        assert len({r.category_id for r in rows}) == len(rows)
+        assert all(r.category_id == before[r.category_ak]["category_id"] for r in rows if r.category_ak in before)

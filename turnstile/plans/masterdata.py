@@ -22,7 +22,7 @@ from ..operators import extract as ex
 from ..operators import hierarchy as hy
 from ..settings import CATALOG_TENANTS
 from ..sources import feeds
-from ..sources.sinks import new_job_dir, read_written, write_parquet
+from ..sources.sinks import new_job_dir, read_if_written, read_written, write_parquet
 from ..sources.tables import Tables, read_table
 
 EVENT_STATE_SCHEMA = (
@@ -126,6 +126,39 @@ def run_category_sync(spark: SparkSession, base_dir: str, job_dir: str | None =
     return CategorySync(spark, state, masks)
 
 
+def apply_category_runs(state: DataFrame, pages: DataFrame, job_dir: str) -> DataFrame:
+    """Apply the category runs of ``pages`` that ``job_dir`` has not had yet; return the stored categories.
+
+    ``state`` holds the categories with their ``masks`` before the first run and
+    is read only then. Categories and masks are one table, written to a new
+    folder; the ledger row that makes it current comes last. A run with an
+    unusable page changes nothing.
+    """
+    spark = state.sparkSession
+    ledger = read_if_written(spark, f"{job_dir}/ledger", "run_id bigint")
+    applied = ledger.agg(F.max("run_id")).first()[0] if ledger is not None else None
+    if applied is not None:
+        state = read_written(spark, f"{job_dir}/categories/{applied}", state.schema)
+        pages = pages.where(F.col("run_id") > applied)
+    unusable = feeds.unusable_pages(pages).select("run_id").distinct()
+    runs = sorted(r.run_id for r in pages.select("run_id").distinct().join(unusable, "run_id", "left_anti").collect())
+    if not runs:
+        return state
+    records = ex.category_records(pages.where(F.col("run_id").isin(*runs)))
+    categories, _ = hy.replay_categories(state.select(*hy.CATEGORY_COLUMNS), records, runs)
+    sent = records.groupBy("category_ak").agg(
+        F.coalesce(F.max_by("masks", "run_id"), F.array().cast("array<string>")).alias("_sent")
+    )
+    merged = (
+        categories.join(state.select("category_ak", "masks"), "category_ak", "left")
+        .join(sent, "category_ak", "left")
+        .select(*hy.CATEGORY_COLUMNS, F.coalesce("_sent", "masks").alias("masks"))
+    )
+    written = write_parquet(merged.select(*state.columns), f"{job_dir}/categories/{runs[-1]}", mode="overwrite")
+    write_parquet(spark.createDataFrame([(r,) for r in runs], "run_id bigint"), f"{job_dir}/ledger", mode="append")
+    return written
+
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -212,6 +245,27 @@ def sync_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_category_sync(spark, base_dir).with_mask_counts()
 
 
+def stored_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per account category with its list of masks."""
+    run = run_category_sync(spark, base_dir)
+    rest = [c for c in hy.CATEGORY_COLUMNS if c not in ("category_ak", "category_id")]
+    categories = run.categories.groupBy("category_ak").agg(
+        F.max("category_id").alias("category_id"), *[F.max_by(c, "category_id").alias(c) for c in rest]
+    )
+    masks = run.masks.groupBy("category_ak").agg(F.sort_array(F.collect_list(F.struct("mask_pos", "mask"))).alias("_m"))
+    return categories.join(masks, "category_ak", "left").select(
+        *hy.CATEGORY_COLUMNS, F.coalesce(F.col("_m.mask"), F.array().cast("array<string>")).alias("masks")
+    )
+
+
+def refresh_stored_categories(spark: SparkSession, base_dir: str, job_dir: str | None = None) -> DataFrame:
+    """The stored category master after every newly arrived category run."""
+    arrivals = read_table(spark, base_dir, "arriving_pages").where(F.col("operation") == "FindAllCategories")
+    return apply_category_runs(
+        stored_categories(spark, base_dir), feeds.last_landings(arrivals), job_dir or new_job_dir(spark, "categories")
+    )
+
+
 def category_masks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The masks of every account category, from the last run that sent it."""
     return run_category_sync(spark, base_dir).masks.select("category_ak", "mask_pos", "mask", "run_id")

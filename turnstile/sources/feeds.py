@@ -79,6 +79,13 @@ def landed_pages(spark: SparkSession, base_dir: str, operations: list[str] | Non
     return pages.distinct()
 
 
+def last_landings(arrivals: DataFrame) -> DataFrame:
+    """Landed pages of which each may have arrived several times: the last arrival counts."""
+    key = ["run_id", "workstation_ak", "operation", "request_key", "page_no"]
+    last = F.max_by(F.struct("ok", "fetched_at", "payload"), F.struct("landed_at", "arrival_id"))
+    return arrivals.groupBy(*key).agg(last.alias("_p")).select(*key, "_p.*")
+
+
 def _document_schema(operation: str) -> str:
     list_tag, record_tag, record_schema = RECORD_LAYOUT[operation]
     if list_tag is None:
