@@ -99,6 +99,19 @@ def test_packed_pieces_are_the_documents(docs, texts):
     assert set(found["doc_id"]) == set(range(len(texts))) and windows.sum().max() <= 4096
 
 
+def test_related_documents_share_windows_in_a_corpus_of_many_shards(spark, monkeypatch):
+    """Made-up texts of 60 subjects, each with some words of its own among words that all share."""
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 20_000)
+    rng = random.Random(5)
+    words = ["".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(1300)]
+    rows = [(i, " ".join(rng.choices(words[:100], k=60) + rng.choices(words[100 + i % 60 * 20 :][:20], k=40))) for i in range(1800)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), path).toPandas()
+    subjects = found.assign(subject=found["doc_id"] % 60).groupby("sequence_id")["subject"]
+    assert len(found) > 1800 and found["length"].sum() > 10 * packing.SHARD_TOKENS
+    assert subjects.agg(lambda held: held.value_counts().iloc[0] / len(held)).mean() > 0.6
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 8))

@@ -1,12 +1,14 @@
 """Packing documents into training windows next to texts that resemble them.
 
 A window of several documents teaches more if they have something in common.
-Documents are spread over shards; each shard builds an inverted index of its
-documents' tokens with BM25 weights, whose document frequencies and mean length
-come from the whole corpus. Starting from the longest document left, the index
-returns the unused ones that resemble it most, and they fill the window. What
-does not fit is cut, and the rest of it waits for a later window, so only the
-last window of a shard is padded.
+Documents are ordered by the tokens that tell most about them and cut into shards
+along that order, so those that resemble each other share a shard however large
+the corpus is. Each shard builds an inverted index of its documents' tokens with
+BM25 weights, whose document frequencies and mean length come from the whole
+corpus. Starting from the longest document left, the index returns the unused
+ones that resemble it most, and they fill the window. What does not fit is cut,
+and the rest of it waits for a later window, so only the last window of a shard
+is padded.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,6 +33,8 @@ from turnstile.llm.tables import materialised
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 SHARD_TOKENS = 500_000  # tokens that one index covers, and one task holds
+GROUP_TOKENS = WINDOW // 2  # documents are grouped by a token only if they have so many tokens together
+GROUP_DEPTH = 4  # a group too large for a shard is split by its documents' next tokens
 K1, B = 1.2, 0.75  # BM25: saturation of repeated tokens, and weight of the length
 TELLING = 1.4  # least weight of an indexed token: one in more than a quarter of all documents tells nothing
 CACHED_WORDS = 800_000
@@ -190,6 +195,45 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
+def _bm25(weight: np.ndarray, times: np.ndarray, length: np.ndarray | int, mean_length: float) -> np.ndarray:
+    return weight * times * (K1 + 1) / (times + K1 * (1 - B + B * length / mean_length))
+
+
+def telling_tokens(ids: np.ndarray, weight: np.ndarray, mean_length: float) -> np.ndarray:
+    """A document's tokens of highest BM25 weight, best first; -1 where it has too few."""
+    token, times = np.unique(ids, return_counts=True)
+    best = token[np.argsort(-_bm25(weight[token], times, len(ids), mean_length), kind="stable")[:GROUP_DEPTH]]
+    return np.append(best.astype(np.int64), np.full(GROUP_DEPTH - len(best), -1))
+
+
+def _group_sizes(weight, mean_length: float):
+    """A task function: the tokens of all documents that each token tells most about."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = np.zeros(len(weight.value), np.int64)
+        for batch in batches:
+            for ids in map(_loaded, batch.column(0).to_pylist()):
+                sizes[telling_tokens(ids, weight.value, mean_length)[0]] += len(ids)
+        found = np.flatnonzero(sizes)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(sizes[found])], names=["token", "total"])
+
+    return run
+
+
+def _grouped(weight, mean_length: float):
+    """A task function: adds ``near``, the tokens by which documents are ordered."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = batch.column("ids").to_pylist()
+            near = [telling_tokens(_loaded(ids), weight.value, mean_length) for ids in held]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(near, pa.list_(pa.int64()))], names=[*batch.schema.names, "near"]
+            )
+
+    return run
+
+
 class Neighbours:
     """Inverted index of some documents' tokens with BM25 weights."""
 
@@ -202,7 +246,7 @@ class Neighbours:
         keys, times = np.unique((owner * width + tokens)[telling], return_counts=True)
         doc, token = (keys // width).astype(np.int64), (keys % width).astype(np.int64)
         self.tokens = np.split(token, np.searchsorted(doc, np.arange(1, len(texts))))
-        score = weight[token] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[doc] / mean_length))
+        score = _bm25(weight[token], times, lengths[doc], mean_length)
         order = np.argsort(token, kind="stable")
         self.docs, self.scores = doc[order], score[order]
         self.starts = np.searchsorted(token[order], np.arange(len(weight) + 1))
@@ -237,31 +281,39 @@ def fill_windows(lengths: np.ndarray, ranked: Callable[[int], np.ndarray]) -> It
             yield window
 
 
+def _whole(with_ids: bool):
+    """A task function: pieces that fill a window alone."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for whole in batches:
+            ids = whole["ids"].map(lambda held: _loaded(held).astype(np.int32)) if with_ids else None
+            yield whole.assign(offset=0, ids=ids)
+
+    return run
+
+
 def _pack(weight, mean_length: float, with_ids: bool):
-    def run(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["doc", "start"], ignore_index=True)
-        whole = shard[shard["length"] == WINDOW]
-        rest = shard[shard["length"] < WINDOW].reset_index(drop=True)
-        ids = whole["ids"].map(lambda held: _loaded(held).astype(np.int32)) if with_ids else None
-        out = [whole.assign(sequence_id=np.arange(len(whole)), offset=0, ids=ids)]
-        if len(rest):
-            texts = [_loaded(ids) for ids in rest["ids"]]
-            index = Neighbours(texts, weight.value, mean_length)
-            pieces = []
-            for number, window in enumerate(fill_windows(rest["length"].to_numpy(), index.ranked), len(whole)):
-                offset = 0
-                for doc, first, size in window:
-                    ids = texts[doc][first : first + size]
-                    pieces.append((doc, first, size, zlib.crc32(ids), number, offset, ids.astype(np.int32) if with_ids else None))
-                    offset += size
-            cut = pd.DataFrame(pieces, columns=["row", "first", "length", "ids_crc32", "sequence_id", "offset", "ids"])
-            source = rest.loc[cut["row"]].reset_index(drop=True)
-            out.append(
-                cut.assign(doc=source["doc"], start=source["start"] + cut["first"], doc_tokens=source["doc_tokens"])
-            )
-        packed = pd.concat(out, ignore_index=True)
-        packed["sequence_id"] += key[0] << 32
-        return packed[["doc", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]]
+    """A task function: the windows of one shard."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [batch for batch in batches if len(batch)]
+        if not held:
+            return
+        rest = pd.concat(held).sort_values(["doc", "start"], ignore_index=True)
+        texts = [_loaded(ids) for ids in rest["ids"]]
+        index = Neighbours(texts, weight.value, mean_length)
+        pieces = []
+        first_window = TaskContext.get().partitionId() << 32
+        for number, window in enumerate(fill_windows(rest["length"].to_numpy(), index.ranked), first_window):
+            offset = 0
+            for doc, first, size in window:
+                ids = texts[doc][first : first + size]
+                pieces.append((doc, first, size, zlib.crc32(ids), number, offset, ids.astype(np.int32) if with_ids else None))
+                offset += size
+        cut = pd.DataFrame(pieces, columns=["row", "first", "length", "ids_crc32", "sequence_id", "offset", "ids"])
+        source = rest.loc[cut["row"]].reset_index(drop=True)
+        cut = cut.assign(doc=source["doc"], start=source["start"] + cut["first"], doc_tokens=source["doc_tokens"])
+        yield cut[["doc", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]]
 
     return run
 
@@ -308,16 +360,38 @@ def pack_documents(
     in_docs = np.zeros(int(held.index.max()) + 1 if len(held) else 1)
     in_docs[held.index] = held
     weight = context.broadcast(np.log(1 + (total - in_docs + 0.5) / (in_docs + 0.5)))
-    shards = max(1, -(-tokens // SHARD_TOKENS))
+    mean_length = max(1.0, tokens / max(1, total))
+    piece = "doc bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
+    rests = cut.where((F.col("start") >= 0) & (F.col("length") < WINDOW))
+    # One row for each token of the vocabulary.
+    sizes = (
+        rests.select("ids")
+        .mapInArrow(_group_sizes(weight, mean_length), "token bigint, total bigint")
+        .groupBy("token")
+        .agg(F.sum("total").alias("total"))
+        .toPandas()
+    )
+    grouping = np.zeros(len(weight.value))
+    large = sizes.loc[sizes["total"] >= GROUP_TOKENS, "token"].to_numpy(np.int64)
+    grouping[large] = weight.value[large]
+    shards = max(1, -(-int(sizes["total"].sum()) // SHARD_TOKENS))
     packed = (
-        cut.where("start >= 0")
-        .withColumn("shard", F.pmod(F.xxhash64("doc"), F.lit(shards)))
-        .groupBy("shard")
-        .applyInPandas(
-            _pack(weight, max(1.0, tokens / max(1, total)), with_ids),
-            "doc bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
-            "sequence_id bigint, offset bigint, ids array<int>",
+        rests.mapInArrow(
+            _grouped(context.broadcast(grouping), mean_length), f"{piece}, ids binary, near array<bigint>"
         )
-        .withColumnRenamed("doc", id_col)
+        # Copies of one text have the same tokens: any cut between them will do.
+        .withColumn("tie", F.xxhash64(F.monotonically_increasing_id()))
+        .repartitionByRange(shards, "near", "tie")
+        .drop("near", "tie")
+        .mapInPandas(
+            _pack(weight, mean_length, with_ids), f"{piece}, sequence_id bigint, offset bigint, ids array<int>"
+        )
+    )
+    # Numbers below zero, as the shards' windows count from zero.
+    whole = (
+        cut.where((F.col("start") >= 0) & (F.col("length") == WINDOW))
+        .withColumn("sequence_id", -1 - F.monotonically_increasing_id())
+        .mapInPandas(_whole(with_ids), f"{piece}, sequence_id bigint, offset bigint, ids array<int>")
     )
+    packed = packed.unionByName(whole).withColumnRenamed("doc", id_col)
     return packed if with_ids else packed.drop("ids")
