@@ -177,6 +177,28 @@ def test_long_conversations_render_in_parts(spark):
     assert text.count("<|end|>") == 1100
 
 
+def test_parts_of_long_conversations_are_repaired_at_least_cost(spark, monkeypatch):
+    """Made-up turns: many in random order of roles, and as many without a number."""
+    monkeypatch.setattr(chat, "PART_TURNS", 6)
+    rng = random.Random(11)
+    roles = {conv: rng.choices("sua", k=size) for conv, size in ((1, 250), (None, 40), (3, 5), (4, 6), (5, 7))}
+    said = [(conv, i, chat.ROLES[r], f"t{i}") for conv, held in roles.items() for i, r in enumerate(held)]
+    said += [(6, None, "user", "same")] * 50
+    roles[6] = "u" * 50
+    found = chat.format_chats(spark.createDataFrame(said, "conv_id long, turn long, role string, text string")).collect()
+    assert max(r.turns for r in found) == 6
+    for conv, held in roles.items():
+        parts = sorted((r for r in found if r.conv_id == conv), key=lambda r: r.part)
+        assert [r.part for r in parts] == list(range(-(-len(held) // 6)))
+        plan = chat.repair_roles("".join(held))
+        least = plan[1::2].count("m") + 2 * plan[1::2].count("i") + 3 * sum(a != b for a, b in zip(plan[::2], held))
+        assert sum(r.merged + 2 * r.inserted + 3 * r.relabelled for r in parts) == least
+        text = "".join(r.text for r in parts)
+        order = "".join(name[0] for name in re.findall(r"<\|(system|user|assistant)\|>", text))
+        assert re.fullmatch("s?(ua)*u?", order) and text.count("<|end|>") == len(order)
+        assert conv == 6 or re.findall(r"t\d+", text) == [f"t{i}" for i in range(len(held))]
+
+
 @pytest.mark.parametrize(("fit", "column"), [(toxicity.fit_toxicity, "toxic"), (quality.fit_quality, "quality")])
 def test_classifiers_on_held_out_labels(data_root, fit, column):
     base = os.path.join(data_root, "sf0.1")

@@ -4,26 +4,31 @@ A model's chat format allows a system turn first and then user and assistant
 turns in alternation. Transcripts break that rule in many ways, and there are
 several ways to mend each: join neighbouring turns, relabel a turn, or insert an
 empty one. A dynamic program over the automaton of legal turns finds the
-cheapest combination for the whole conversation.
+cheapest combination for the whole conversation. A long one is cut into parts:
+each part's least costs from every state to every other are enough to choose the
+states at its borders, and then it is repaired by itself.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.tables import materialised
+from turnstile.functions.numbering import number_rows, prefix_sums
+from turnstile.llm.tables import join_listed, materialised
 
 MERGE, RELABEL, INSERT = 1, 3, 2  # costs of one repair
 RELABEL_UNKNOWN = 1  # a role outside the format has to be relabelled anyhow
+NEVER = 1 << 60  # cost of what no repair achieves
 
 ROLES = {"s": "system", "u": "user", "a": "assistant"}
 HEADER = "<|{}|>\n"
 END = "<|end|>\n"
-PART_TURNS = 512  # texts of so many turn numbers are rendered together
+PART_TURNS = 512  # so many turns of a conversation are repaired and rendered together
 
 # Legal successors; "" is the start. An assistant's turn without a user's before
 # it gets an empty one.
@@ -42,10 +47,9 @@ def _step(state: str, label: str) -> tuple[int, str] | None:
     return None
 
 
-@lru_cache(100_000)
-def repair_roles(roles: str) -> str:
-    """Two characters for each turn of ``roles`` (s, u, a, or x for others): its new role and how it is placed."""
-    best: dict[str, int] = {"": 0}
+def _forward(roles: str, begin: str) -> tuple[dict[str, int], list[dict[str, tuple[str, str]]]]:
+    """Least cost of ending in each state after ``begin``, and for each turn and state where it came from and how."""
+    best: dict[str, int] = {begin: 0}
     back: list[dict[str, tuple[str, str]]] = []
     for role in roles:
         reached: dict[str, int] = {}
@@ -53,12 +57,22 @@ def repair_roles(roles: str) -> str:
         for label in "sua":
             relabel = 0 if label == role else RELABEL_UNKNOWN if role == "x" and label != "s" else RELABEL
             for state, cost in best.items():
-                if (step := _step(state, label)) and cost + relabel + step[0] < reached.get(label, 1 << 60):
+                if (step := _step(state, label)) and cost + relabel + step[0] < reached.get(label, NEVER):
                     reached[label] = cost + relabel + step[0]
                     came[label] = (state, step[1])
         best = reached
         back.append(came)
-    out, state = [], min(best, key=best.get)
+    return best, back
+
+
+@lru_cache(100_000)
+def repair_roles(roles: str, begin: str = "", end: str | None = None) -> str:
+    """Two characters for each turn of ``roles`` (s, u, a, or x for others): its new role and how it is placed.
+
+    The turns follow one in state ``begin``, and the last gets the role ``end`` if that is given.
+    """
+    best, back = _forward(roles, begin)
+    out, state = [], end or min(best, key=best.get)
     for came in reversed(back):
         before, how = came[state]
         out.append(state + how)
@@ -66,8 +80,95 @@ def repair_roles(roles: str) -> str:
     return "".join(reversed(out))
 
 
-def _repair(roles: pd.Series) -> pd.Series:
-    return roles.map(repair_roles)
+def _repair(roles: pd.Series, begin: pd.Series, end: pd.Series) -> pd.Series:
+    return pd.Series([repair_roles(r, b, e or None) for r, b, e in zip(roles, begin, end)], dtype=object)
+
+
+def _costs(roles: pd.Series) -> pd.Series:
+    """For each text of roles the least cost from every state (rows) to every state (columns)."""
+    found = []
+    for text in roles:
+        ends = [_forward(text, begin)[0] for begin in NEXT]
+        found.append([best.get(end, NEVER) for best in ends for end in NEXT])
+    return pd.Series(found, dtype=object)
+
+
+def _combined(costs: pd.Series) -> pd.Series:
+    """One table of costs for each row's tables taken in turn."""
+    then = lambda one, two: np.minimum((one[:, :, None] + two[None]).min(axis=1), NEVER)
+    return pd.Series([reduce(then, held.reshape(-1, len(NEXT), len(NEXT))).ravel() for held in costs], dtype=object)
+
+
+def _cheapest_ends(costs: pd.Series, begin: pd.Series, end: pd.Series) -> pd.Series:
+    """The state after each of a row's tables on the cheapest way from ``begin`` to ``end`` (any, if empty)."""
+    states, found = list(NEXT), []
+    for held, first, last in zip(costs, begin, end):
+        best = np.where(np.array(states) == first, 0, NEVER)
+        back = []
+        for table in held.reshape(-1, len(states), len(states)):
+            total = best[:, None] + table
+            back.append(total.argmin(axis=0))
+            best = np.minimum(total.min(axis=0), NEVER)
+        state, out = states.index(last) if last else int(best.argmin()), []
+        for came in reversed(back):
+            out.append(states[state])
+            state = came[state]
+        found.append("".join(reversed(out)))
+    return pd.Series(found, dtype=object)
+
+
+def _borders(tables: DataFrame, most: int) -> DataFrame:
+    """The states in which each part (``conv``, ``at``, ``costs``) begins and ends, at the least cost of the whole.
+
+    ``most`` is the largest number of parts. So many tables as a part has turns
+    are combined to one, again and again until each conversation has one group;
+    then the choice goes back down. No row grows with the conversation.
+    """
+    groups = tables.groupBy("conv", F.floor(F.col("at") / PART_TURNS).alias("group")).agg(
+        F.sort_array(F.collect_list(F.struct("at", "costs"))).alias("held")
+    )
+    groups = groups.select("conv", "group", F.flatten("held.costs").alias("held"))
+    if most <= PART_TURNS:
+        placed = groups.withColumns({"begin": F.lit(""), "end": F.lit("")})
+    else:
+        combined = F.pandas_udf(_combined, "array<bigint>")
+        groups = materialised(groups.withColumn("costs", combined("held")), "chat")
+        outer = _borders(groups.select("conv", F.col("group").alias("at"), "costs"), -(-most // PART_TURNS))
+        outer = outer.withColumnsRenamed({"conv": "outer_conv", "at": "outer_at"})
+        placed = groups.join(outer, F.col("conv").eqNullSafe(F.col("outer_conv")) & (F.col("group") == F.col("outer_at")))
+    ends = F.pandas_udf(_cheapest_ends, "string")("held", "begin", "end")
+    placed = placed.select("conv", "group", "begin", ends.alias("ends"))
+    every = F.explode(F.sequence(F.lit(0), F.length("ends") - 1)).alias("i")
+    return placed.select("*", every).select(
+        "conv",
+        (F.col("group") * PART_TURNS + F.col("i")).alias("at"),
+        F.when(F.col("i") == 0, F.col("begin")).otherwise(F.substring("ends", F.col("i"), F.lit(1))).alias("begin"),
+        F.substring("ends", F.col("i") + 1, F.lit(1)).alias("end"),
+    )
+
+
+def _in_parts(rows: DataFrame) -> DataFrame:
+    """Add each turn's ``part`` of its conversation and the number ``of`` parts, none above ``PART_TURNS`` turns."""
+    sizes = materialised(rows.groupBy("conv").agg(F.count("*").alias("size")).where(F.col("size") > PART_TURNS), "chat")
+    if sizes.isEmpty():
+        return rows.withColumns({"part": F.lit(0).cast("long"), "of": F.lit(1).cast("long")})
+    long = materialised(
+        prefix_sums(sizes, ["conv"], F.col("size"), "start").select(
+            F.col("conv").alias("long_conv"), "start", F.ceil(F.col("size") / PART_TURNS).alias("of")
+        ),
+        "chat",
+    )
+    same = F.col("conv").eqNullSafe(F.col("long_conv"))
+    short = join_listed(rows, long, same, "left_anti").withColumns(
+        {"part": F.lit(0).cast("long"), "of": F.lit(1).cast("long")}
+    )
+    # Texts may be long, so their beginning and a digest stand for them; equal turns may go to any part.
+    order = ["conv", "turn", "role", F.substring("text", 1, 64), F.xxhash64("text"), "tie"]
+    tied = join_listed(rows, long, same).withColumn("tie", F.xxhash64(F.monotonically_increasing_id()))
+    cut = number_rows(tied, order, "number").withColumn(
+        "part", F.floor((F.col("number") - F.col("start")) / PART_TURNS)
+    )
+    return short.unionByName(cut.select(*short.columns))
 
 
 def _role_code(role: Column) -> Column:
@@ -85,48 +186,44 @@ def format_chats(
 
     Returns ``id_col``, ``part``, ``text`` and the numbers of ``turns`` read and of
     ``merged``, ``relabelled`` and ``inserted`` ones. A conversation is one part,
-    unless its turn numbers reach ``PART_TURNS``; the texts of its parts in order
-    are then the conversation. Only one letter a turn is gathered for a whole
-    conversation, never its texts.
+    unless it has more than ``PART_TURNS`` turns; the texts of its parts in order
+    are then the conversation. No more than a part is ever gathered in one row.
 
     Turns go by number, then role and text; repeated rows are turns of their own
-    and merge like others. Null and unknown roles are relabelled, null texts are
-    empty, turns without a number come first. Rows without an id form one
-    conversation. An empty table gives an empty result. Other columns are not read.
+    and merge like others. Where a part ends between turns of one number and role
+    whose texts begin alike, a digest orders these. Null and unknown roles are
+    relabelled, null texts are empty, turns without a number come first. Rows
+    without an id form one conversation. An empty table gives an empty result.
+    Other columns are not read.
     """
     rows = turns.select(
         F.col(id_col).alias("conv"),
-        F.coalesce(F.floor(F.col(turn_col) / PART_TURNS), F.lit(0)).cast("long").alias("part"),
-        F.struct(
-            F.col(turn_col).alias("turn"),
-            _role_code(F.col(role_col)).alias("role"),
-            F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-        ).alias("said"),
+        F.col(turn_col).alias("turn"),
+        _role_code(F.col(role_col)).alias("role"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
     parts = materialised(
-        rows.groupBy("conv", "part")
-        .agg(F.sort_array(F.collect_list("said")).alias("said"))
+        _in_parts(rows)
+        .groupBy("conv", "part", "of")
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("said"))
         .withColumn("roles", F.array_join("said.role", "")),
         "chat",
     )
-    repair = F.pandas_udf(_repair, "string")
-    plans = (
-        parts.groupBy("conv")
-        .agg(F.sort_array(F.collect_list(F.struct("part", "roles"))).alias("parts"))
-        .withColumn("plan", repair(F.array_join("parts.roles", "")))
-        .select("conv", "plan", F.size("parts").alias("of"), F.posexplode("parts").alias("at", "one"), "parts")
-        .select(
-            F.col("conv").alias("plan_conv"),
-            F.col("one.part").alias("plan_part"),
-            (F.col("at") == 0).alias("first"),
-            (F.col("at") == F.col("of") - 1).alias("last"),
-            F.expr(
-                "substring(plan, 1 + 2 * aggregate(slice(parts, 1, at), 0, (n, p) -> n + length(p.roles)),"
-                " 2 * length(one.roles))"
-            ).alias("plan"),
-        )
+    placed = parts.where(F.col("of") == 1).withColumns({"begin": F.lit(""), "end": F.lit("")})
+    most = parts.agg(F.max("of")).first()[0] or 1
+    if most > 1:
+        several = parts.where(F.col("of") > 1)
+        costs = F.pandas_udf(_costs, "array<bigint>")("roles").alias("costs")
+        borders = materialised(_borders(several.select("conv", F.col("part").alias("at"), costs), most), "chat")
+        borders = borders.withColumnRenamed("conv", "border_conv")
+        same = F.col("conv").eqNullSafe(F.col("border_conv")) & (F.col("part") == F.col("at"))
+        placed = placed.unionByName(join_listed(several, borders, same).select(*placed.columns))
+    planned = placed.select(
+        "*",
+        F.pandas_udf(_repair, "string")("roles", "begin", "end").alias("plan"),
+        (F.col("part") == 0).alias("first"),
+        (F.col("part") == F.col("of") - 1).alias("last"),
     )
-    planned = parts.join(plans, F.col("conv").eqNullSafe(F.col("plan_conv")) & (F.col("part") == F.col("plan_part")))
     header = F.create_map(*[F.lit(x) for code, name in ROLES.items() for x in (code, HEADER.format(name))])
 
     def piece(said: Column, i: Column) -> Column:
