@@ -1,9 +1,10 @@
 """Packing documents into training windows next to texts that resemble them.
 
 A window of several documents teaches more if they have something in common.
-Documents are ordered by the tokens that tell most about them and cut into shards
-along that order, so those that resemble each other share a shard however large
-the corpus is. Each shard builds an inverted index of its documents' tokens with
+A sample of documents is put in an order in which each resembles the one before;
+all documents are ordered by the sampled ones they resemble most and cut into
+shards along that order, so those that resemble each other share a shard however
+large the corpus is. Each shard builds an inverted index of its documents' tokens with
 BM25 weights, whose document frequencies and mean length come from the whole
 corpus. Starting from the longest document left, the index returns the unused
 ones that resemble it most, and they fill the window. What does not fit is cut,
@@ -33,8 +34,12 @@ from turnstile.llm.tables import materialised
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 SHARD_TOKENS = 500_000  # tokens that one index covers, and one task holds
-GROUP_TOKENS = WINDOW // 2  # documents are grouped by a token only if they have so many tokens together
-GROUP_DEPTH = 4  # a group too large for a shard is split by its documents' next tokens
+LEADERS = 2000  # sampled documents, about, that all others are grouped by
+LEADER_BITS = 12  # enough to number them
+GROUP_DEPTH = 4  # a group too large for a shard is split by the leaders that come next
+GROUP_TOKENS = 16  # of a document's tokens, so many of the highest weight choose its leaders
+TIE_BITS = 14  # and documents with the same leaders are split at random
+DEALT = 100  # documents sampled for each shard to place its borders
 K1, B = 1.2, 0.75  # BM25: saturation of repeated tokens, and weight of the length
 TELLING = 1.4  # least weight of an indexed token: one in more than a quarter of all documents tells nothing
 CACHED_WORDS = 800_000
@@ -199,41 +204,6 @@ def _bm25(weight: np.ndarray, times: np.ndarray, length: np.ndarray | int, mean_
     return weight * times * (K1 + 1) / (times + K1 * (1 - B + B * length / mean_length))
 
 
-def telling_tokens(ids: np.ndarray, weight: np.ndarray, mean_length: float) -> np.ndarray:
-    """A document's tokens of highest BM25 weight, best first; -1 where it has too few."""
-    token, times = np.unique(ids, return_counts=True)
-    best = token[np.argsort(-_bm25(weight[token], times, len(ids), mean_length), kind="stable")[:GROUP_DEPTH]]
-    return np.append(best.astype(np.int64), np.full(GROUP_DEPTH - len(best), -1))
-
-
-def _group_sizes(weight, mean_length: float):
-    """A task function: the tokens of all documents that each token tells most about."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = np.zeros(len(weight.value), np.int64)
-        for batch in batches:
-            for ids in map(_loaded, batch.column(0).to_pylist()):
-                sizes[telling_tokens(ids, weight.value, mean_length)[0]] += len(ids)
-        found = np.flatnonzero(sizes)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(sizes[found])], names=["token", "total"])
-
-    return run
-
-
-def _grouped(weight, mean_length: float):
-    """A task function: adds ``near``, the tokens by which documents are ordered."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = batch.column("ids").to_pylist()
-            near = [telling_tokens(_loaded(ids), weight.value, mean_length) for ids in held]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(near, pa.list_(pa.int64()))], names=[*batch.schema.names, "near"]
-            )
-
-    return run
-
-
 class Neighbours:
     """Inverted index of some documents' tokens with BM25 weights."""
 
@@ -251,13 +221,90 @@ class Neighbours:
         self.docs, self.scores = doc[order], score[order]
         self.starts = np.searchsorted(token[order], np.arange(len(weight) + 1))
 
-    def ranked(self, seed: int) -> np.ndarray:
-        """All documents by their score for the seed's tokens, best first."""
-        tokens = self.tokens[seed]
+    def likeness(self, tokens: np.ndarray) -> np.ndarray:
+        """Each document's score for the given tokens."""
         begin, size = self.starts[tokens], self.starts[tokens + 1] - self.starts[tokens]
         at = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
-        scores = np.bincount(self.docs[at], weights=self.scores[at], minlength=len(self.tokens))
-        return np.argsort(-scores, kind="stable")
+        return np.bincount(self.docs[at], weights=self.scores[at], minlength=len(self.tokens))
+
+    def ranked(self, seed: int) -> np.ndarray:
+        """All documents by their score for the seed's tokens, best first."""
+        return np.argsort(-self.likeness(self.tokens[seed]), kind="stable")
+
+
+class Leaders:
+    """Sampled documents in an order in which each resembles the one before."""
+
+    def __init__(self, texts: list[np.ndarray], weight: np.ndarray, mean_length: float):
+        self.index, self.weight, self.mean_length = Neighbours(texts, weight, mean_length), weight, mean_length
+        self.place = np.full(len(texts), -1)
+        at = 0
+        for place in range(len(texts)):
+            self.place[at] = place
+            left = (ranked := self.index.ranked(at))[self.place[ranked] < 0]
+            at = left[0] if len(left) else at
+
+    def key(self, ids: np.ndarray) -> int:
+        """A number that is close for documents with the same leaders."""
+        token, times = np.unique(ids, return_counts=True)
+        score = _bm25(self.weight[token], times, len(ids), self.mean_length)
+        likeness = self.index.likeness(token[np.argsort(-score, kind="stable")[:GROUP_TOKENS]])
+        key = 0
+        for _ in range(GROUP_DEPTH):
+            best = int(likeness.argmax())
+            key = key << LEADER_BITS | int(self.place[best])
+            likeness[best] = -1
+        return key << TIE_BITS
+
+
+def _keyed(leaders):
+    """A task function: the leaders' keys of some documents, and their tokens."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [_loaded(ids) for ids in batch.column(0).to_pylist()]
+            keys, sizes = [leaders.value.key(ids) for ids in texts], [len(ids) for ids in texts]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sizes, pa.int64())], names=["key", "size"])
+
+    return run
+
+
+def _dealt(leaders, borders):
+    """A task function: adds each document's ``shard``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ties = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            keys = np.array([leaders.value.key(_loaded(ids)) for ids in batch.column("ids").to_pylist()], np.int64)
+            keys += ties.integers(1 << TIE_BITS, size=len(keys))
+            shard = np.searchsorted(borders.value, keys, side="right")
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(shard, pa.int32())], names=[*batch.schema.names, "shard"]
+            )
+
+    return run
+
+
+def _in_shards(rests: DataFrame, weight: np.ndarray, mean_length: float) -> DataFrame:
+    """``rests`` with one shard in each partition."""
+    count, tokens = rests.agg(F.count("*"), F.sum("length")).first()
+    shards = -(-(tokens or 0) // SHARD_TOKENS)
+    if shards <= 1:
+        return rests.repartition(1)
+    context = rests.sparkSession.sparkContext
+    sample = rests.select("ids").sample(min(1.0, LEADERS / count), seed=1).toPandas()["ids"]
+    leaders = context.broadcast(Leaders([_loaded(ids) for ids in sample], weight, mean_length))
+    # Two numbers for each sampled document.
+    some = rests.select("ids").sample(min(1.0, DEALT * shards / count), seed=2)
+    keys = some.mapInArrow(_keyed(leaders), "key bigint, size bigint").toPandas()
+    keys["key"] += np.random.default_rng(0).integers(1 << TIE_BITS, size=len(keys))
+    keys = keys.sort_values("key")
+    total = keys["size"].cumsum().to_numpy()
+    cuts = np.searchsorted(total, total[-1] * np.arange(1, shards) / shards)
+    borders = context.broadcast(keys["key"].to_numpy()[cuts])
+    fields = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in rests.schema)
+    dealt = rests.mapInArrow(_dealt(leaders, borders), f"{fields}, shard int")
+    return dealt.repartitionById(shards, "shard").drop("shard")
 
 
 def fill_windows(lengths: np.ndarray, ranked: Callable[[int], np.ndarray]) -> Iterator[list[tuple[int, int, int]]]:
@@ -363,29 +410,8 @@ def pack_documents(
     mean_length = max(1.0, tokens / max(1, total))
     piece = "doc bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
     rests = cut.where((F.col("start") >= 0) & (F.col("length") < WINDOW))
-    # One row for each token of the vocabulary.
-    sizes = (
-        rests.select("ids")
-        .mapInArrow(_group_sizes(weight, mean_length), "token bigint, total bigint")
-        .groupBy("token")
-        .agg(F.sum("total").alias("total"))
-        .toPandas()
-    )
-    grouping = np.zeros(len(weight.value))
-    large = sizes.loc[sizes["total"] >= GROUP_TOKENS, "token"].to_numpy(np.int64)
-    grouping[large] = weight.value[large]
-    shards = max(1, -(-int(sizes["total"].sum()) // SHARD_TOKENS))
-    packed = (
-        rests.mapInArrow(
-            _grouped(context.broadcast(grouping), mean_length), f"{piece}, ids binary, near array<bigint>"
-        )
-        # Copies of one text have the same tokens: any cut between them will do.
-        .withColumn("tie", F.xxhash64(F.monotonically_increasing_id()))
-        .repartitionByRange(shards, "near", "tie")
-        .drop("near", "tie")
-        .mapInPandas(
-            _pack(weight, mean_length, with_ids), f"{piece}, sequence_id bigint, offset bigint, ids array<int>"
-        )
+    packed = _in_shards(rests, weight.value, mean_length).mapInPandas(
+        _pack(weight, mean_length, with_ids), f"{piece}, sequence_id bigint, offset bigint, ids array<int>"
     )
     # Numbers below zero, as the shards' windows count from zero.
     whole = (
