@@ -112,6 +112,25 @@ def test_related_documents_share_windows_in_a_corpus_of_many_shards(spark, monke
     assert subjects.agg(lambda held: held.value_counts().iloc[0] / len(held)).mean() > 0.6
 
 
+def test_long_documents_find_neighbours_by_their_whole_text(spark):
+    """Made-up texts: long ones that end in the same few words, and a short one for each long one's subject."""
+    rng = random.Random(9)
+    words = [["".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(30)] for _ in range(12)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = packing.Tokenizer.from_file(path)
+    rows = []
+    for i, own in enumerate(words):
+        ids = 0
+        text = []
+        while ids < packing.WINDOW - 20:
+            text.append(rng.choice(own))
+            ids += len(tokenizer.encode(text[-1], add_special_tokens=False).ids)
+        rows += [(i, " ".join(text + ["the end"] * 1000)), (100 + i, " ".join(rng.choices(own, k=700)))]
+    found = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), path).toPandas()
+    windows = found[found["length"] < packing.WINDOW].groupby("sequence_id")["doc_id"].agg(set)
+    assert sum(any({i, 100 + i} <= held for held in windows) for i in range(12)) >= 9
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 8))

@@ -41,7 +41,6 @@ GROUP_TOKENS = 16  # of a document's tokens, so many of the highest weight choos
 TIE_BITS = 14  # and documents with the same leaders are split at random
 DEALT = 100  # documents sampled for each shard to place its borders
 K1, B = 1.2, 0.75  # BM25: saturation of repeated tokens, and weight of the length
-TELLING = 1.4  # least weight of an indexed token: one in more than a quarter of all documents tells nothing
 CACHED_WORDS = 800_000
 TEXTS_AT_ONCE = 500
 WORDS_AT_ONCE = 500
@@ -139,6 +138,7 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.ndarray]]
 def _cut(tokenizer_json, with_ids: bool):
     """A task function: whole windows of long documents as finished pieces, and each document's rest with its ids.
 
+    The rest of a long document has the token counts of its whole text in ``bag``.
     Its last row (``start`` -1) holds what the corpus statistics need: how many
     of the task's documents contain each token.
     """
@@ -148,9 +148,9 @@ def _cut(tokenizer_json, with_ids: bool):
         counts = np.zeros(0, np.int64)
         docs = tokens = 0
         for batch in batches:
-            rows, start, length, crc, total, held = [], [], [], [], [], []
+            rows, start, length, crc, total, held, bags = [], [], [], [], [], [], []
             for i, ids in enumerate(encode([text or "" for text in batch.column(1).to_pylist()])):
-                present = np.unique(ids)
+                present, times = np.unique(ids, return_counts=True)
                 if present[-1] >= len(counts):
                     counts = np.append(counts, np.zeros(int(present[-1]) + 1 - len(counts), np.int64))
                 counts[present] += 1
@@ -164,18 +164,19 @@ def _cut(tokenizer_json, with_ids: bool):
                     crc.append(zlib.crc32(part.tobytes()) if whole else None)
                     total.append(len(ids))
                     held.append(_stored(part) if with_ids or not whole else None)
-            yield _pieces(batch.column(0).take(pa.array(rows, pa.int64())), start, length, crc, total, held)
+                    bags.append(np.stack([present, times]).astype(ID_TYPE).tobytes() if at and not whole else None)
+            yield _pieces(batch.column(0).take(pa.array(rows, pa.int64())), start, length, crc, total, held, bags)
         if docs:
-            yield _pieces(pa.array([None], pa.int64()), [-1], [docs], [None], [tokens], [counts.tobytes()])
+            yield _pieces(pa.array([None], pa.int64()), [-1], [docs], [None], [tokens], [counts.tobytes()], [None])
 
     return run
 
 
 def _pieces(doc: pa.Array, *columns: list) -> pa.RecordBatch:
-    kinds = [pa.int64()] * 4 + [pa.binary()]
+    kinds = [pa.int64()] * 4 + [pa.binary()] * 2
     return pa.RecordBatch.from_arrays(
         [doc, *[pa.array(column, kind) for column, kind in zip(columns, kinds)]],
-        names=["doc", "start", "length", "ids_crc32", "doc_tokens", "ids"],
+        names=["doc", "start", "length", "ids_crc32", "doc_tokens", "ids", "bag"],
     )
 
 
@@ -188,6 +189,14 @@ def _loaded(held: bytes) -> np.ndarray:
     return np.frombuffer(held, f"<u{held[:1].decode()}", offset=1).astype(ID_TYPE)
 
 
+def _counted(ids: bytes, bag: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """The different tokens of a piece's whole document, and how often each occurs."""
+    if bag is None:
+        return np.unique(_loaded(ids), return_counts=True)
+    token, times = np.frombuffer(bag, ID_TYPE).reshape(2, -1)
+    return token, times.astype(np.int64)
+
+
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents that hold each token; -1 stands for all documents and -2 for all tokens."""
     for batch in batches:
@@ -205,18 +214,13 @@ def _bm25(weight: np.ndarray, times: np.ndarray, length: np.ndarray | int, mean_
 
 
 class Neighbours:
-    """Inverted index of some documents' tokens with BM25 weights."""
-
-    def __init__(self, texts: list[np.ndarray], weight: np.ndarray, mean_length: float):
-        width = np.uint64(len(weight))
-        lengths = np.array([len(text) for text in texts])
-        owner = np.repeat(np.arange(len(texts), dtype=np.uint64), lengths)
-        tokens = np.concatenate(texts)
-        telling = weight[tokens] >= TELLING
-        keys, times = np.unique((owner * width + tokens)[telling], return_counts=True)
-        doc, token = (keys // width).astype(np.int64), (keys % width).astype(np.int64)
-        self.tokens = np.split(token, np.searchsorted(doc, np.arange(1, len(texts))))
-        score = _bm25(weight[token], times, lengths[doc], mean_length)
+    """Inverted index of some documents' tokens, given with their counts, with BM25 weights."""
+
+    def __init__(self, texts: list[tuple[np.ndarray, np.ndarray]], weight: np.ndarray, mean_length: float):
+        self.tokens = [token for token, _ in texts]
+        doc = np.repeat(np.arange(len(texts)), [len(token) for token in self.tokens])
+        token, times = np.concatenate(self.tokens), np.concatenate([times for _, times in texts])
+        score = _bm25(weight[token], times, np.bincount(doc, weights=times)[doc], mean_length)
         order = np.argsort(token, kind="stable")
         self.docs, self.scores = doc[order], score[order]
         self.starts = np.searchsorted(token[order], np.arange(len(weight) + 1))
@@ -235,7 +239,7 @@ class Neighbours:
 class Leaders:
     """Sampled documents in an order in which each resembles the one before."""
 
-    def __init__(self, texts: list[np.ndarray], weight: np.ndarray, mean_length: float):
+    def __init__(self, texts: list[tuple[np.ndarray, np.ndarray]], weight: np.ndarray, mean_length: float):
         self.index, self.weight, self.mean_length = Neighbours(texts, weight, mean_length), weight, mean_length
         self.place = np.full(len(texts), -1)
         at = 0
@@ -244,10 +248,9 @@ class Leaders:
             left = (ranked := self.index.ranked(at))[self.place[ranked] < 0]
             at = left[0] if len(left) else at
 
-    def key(self, ids: np.ndarray) -> int:
+    def key(self, token: np.ndarray, times: np.ndarray) -> int:
         """A number that is close for documents with the same leaders."""
-        token, times = np.unique(ids, return_counts=True)
-        score = _bm25(self.weight[token], times, len(ids), self.mean_length)
+        score = _bm25(self.weight[token], times, times.sum(), self.mean_length)
         likeness = self.index.likeness(token[np.argsort(-score, kind="stable")[:GROUP_TOKENS]])
         key = 0
         for _ in range(GROUP_DEPTH):
@@ -257,14 +260,17 @@ class Leaders:
         return key << TIE_BITS
 
 
+def _held(batch: pa.RecordBatch) -> Iterator[tuple[bytes, bytes | None]]:
+    return zip(batch.column("ids").to_pylist(), batch.column("bag").to_pylist(), strict=True)
+
+
 def _keyed(leaders):
     """A task function: the leaders' keys of some documents, and their tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_loaded(ids) for ids in batch.column(0).to_pylist()]
-            keys, sizes = [leaders.value.key(ids) for ids in texts], [len(ids) for ids in texts]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sizes, pa.int64())], names=["key", "size"])
+            keys = [leaders.value.key(*_counted(*held)) for held in _held(batch)]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), batch.column("length")], names=["key", "size"])
 
     return run
 
@@ -275,7 +281,7 @@ def _dealt(leaders, borders):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ties = np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
-            keys = np.array([leaders.value.key(_loaded(ids)) for ids in batch.column("ids").to_pylist()], np.int64)
+            keys = np.array([leaders.value.key(*_counted(*held)) for held in _held(batch)], np.int64)
             keys += ties.integers(1 << TIE_BITS, size=len(keys))
             shard = np.searchsorted(borders.value, keys, side="right")
             yield pa.RecordBatch.from_arrays(
@@ -292,10 +298,10 @@ def _in_shards(rests: DataFrame, weight: np.ndarray, mean_length: float) -> Data
     if shards <= 1:
         return rests.repartition(1)
     context = rests.sparkSession.sparkContext
-    sample = rests.select("ids").sample(min(1.0, LEADERS / count), seed=1).toPandas()["ids"]
-    leaders = context.broadcast(Leaders([_loaded(ids) for ids in sample], weight, mean_length))
+    sample = rests.select("ids", "bag").sample(min(1.0, LEADERS / count), seed=1).collect()
+    leaders = context.broadcast(Leaders([_counted(*row) for row in sample], weight, mean_length))
     # Two numbers for each sampled document.
-    some = rests.select("ids").sample(min(1.0, DEALT * shards / count), seed=2)
+    some = rests.select("length", "ids", "bag").sample(min(1.0, DEALT * shards / count), seed=2)
     keys = some.mapInArrow(_keyed(leaders), "key bigint, size bigint").toPandas()
     keys["key"] += np.random.default_rng(0).integers(1 << TIE_BITS, size=len(keys))
     keys = keys.sort_values("key")
@@ -348,7 +354,8 @@ def _pack(weight, mean_length: float, with_ids: bool):
             return
         rest = pd.concat(held).sort_values(["doc", "start"], ignore_index=True)
         texts = [_loaded(ids) for ids in rest["ids"]]
-        index = Neighbours(texts, weight.value, mean_length)
+        counted = [_counted(*held) for held in zip(rest["ids"], rest["bag"], strict=True)]
+        index = Neighbours(counted, weight.value, mean_length)
         pieces = []
         first_window = TaskContext.get().partitionId() << 32
         for number, window in enumerate(fill_windows(rest["length"].to_numpy(), index.ranked), first_window):
@@ -388,7 +395,7 @@ def pack_documents(
     cut = materialised(
         texts.mapInArrow(
             _cut(tokenizer, with_ids),
-            "doc bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids binary",
+            "doc bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids binary, bag binary",
         ),
         "packing",
     )
@@ -416,6 +423,7 @@ def pack_documents(
     # Numbers below zero, as the shards' windows count from zero.
     whole = (
         cut.where((F.col("start") >= 0) & (F.col("length") == WINDOW))
+        .drop("bag")
         .withColumn("sequence_id", -1 - F.monotonically_increasing_id())
         .mapInPandas(_whole(with_ids), f"{piece}, sequence_id bigint, offset bigint, ids array<int>")
     )
