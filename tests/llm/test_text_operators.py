@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from turnstile.llm import chat, cover_tree, exact_dedup, mixing, ngram_join, packing, personal_data, quality, toxicity, warc
+from turnstile.llm import chat, cover_tree, exact_dedup, mixing, ngram_join, packing, personal_data, quality, queries, toxicity, warc
 
 # "row", "size" and "slice" are also names that operators use inside.
 SCHEMA = "doc_id bigint, text string, source string, row string, size string, slice string"
@@ -99,6 +99,16 @@ def test_packed_pieces_are_the_documents(docs, texts):
     assert set(found["doc_id"]) == set(range(len(texts))) and windows.sum().max() <= 4096
 
 
+def test_packing_query_digests_the_ids_of_the_operator(spark, docs, monkeypatch):
+    """The operator's result is replaced by a made-up row whose own digest is wrong."""
+    row = [(1, 0, 2, 7, 2, 0, 0, [5, 2])]
+    columns = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
+    monkeypatch.setattr(queries, "read_table", lambda *_: docs)
+    monkeypatch.setattr(packing, "pack_documents", lambda *_: spark.createDataFrame(row, columns))
+    (found,) = queries.packed_documents(spark, "", "").collect()
+    assert found.ids_crc32 == zlib.crc32(np.array([5, 2], "<u4").tobytes()) and "ids" not in found
+
+
 def test_related_documents_share_windows_in_a_corpus_of_many_shards(spark, monkeypatch):
     """Made-up texts of 60 subjects, each with some words of its own among words that all share."""
     monkeypatch.setattr(packing, "SHARD_TOKENS", 20_000)

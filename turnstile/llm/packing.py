@@ -135,7 +135,7 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.ndarray]]
     return encode
 
 
-def _cut(tokenizer_json, with_ids: bool):
+def _cut(tokenizer_json):
     """A task function: whole windows of long documents as finished pieces, and each document's rest with its ids.
 
     The rest of a long document has the token counts of its whole text in ``bag``.
@@ -163,7 +163,7 @@ def _cut(tokenizer_json, with_ids: bool):
                     length.append(len(part))
                     crc.append(zlib.crc32(part.tobytes()) if whole else None)
                     total.append(len(ids))
-                    held.append(_stored(part) if with_ids or not whole else None)
+                    held.append(_stored(part))
                     bags.append(np.stack([present, times]).astype(ID_TYPE).tobytes() if at and not whole else None)
             yield _pieces(batch.column(0).take(pa.array(rows, pa.int64())), start, length, crc, total, held, bags)
         if docs:
@@ -334,18 +334,13 @@ def fill_windows(lengths: np.ndarray, ranked: Callable[[int], np.ndarray]) -> It
             yield window
 
 
-def _whole(with_ids: bool):
-    """A task function: pieces that fill a window alone."""
+def _whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pieces that fill a window alone."""
+    for whole in batches:
+        yield whole.assign(offset=0, ids=whole["ids"].map(lambda held: _loaded(held).astype(np.int32)))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for whole in batches:
-            ids = whole["ids"].map(lambda held: _loaded(held).astype(np.int32)) if with_ids else None
-            yield whole.assign(offset=0, ids=ids)
-
-    return run
 
-
-def _pack(weight, mean_length: float, with_ids: bool):
+def _pack(weight, mean_length: float):
     """A task function: the windows of one shard."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -362,7 +357,7 @@ def _pack(weight, mean_length: float, with_ids: bool):
             offset = 0
             for doc, first, size in window:
                 ids = texts[doc][first : first + size]
-                pieces.append((doc, first, size, zlib.crc32(ids), number, offset, ids.astype(np.int32) if with_ids else None))
+                pieces.append((doc, first, size, zlib.crc32(ids), number, offset, ids.astype(np.int32)))
                 offset += size
         cut = pd.DataFrame(pieces, columns=["row", "first", "length", "ids_crc32", "sequence_id", "offset", "ids"])
         source = rest.loc[cut["row"]].reset_index(drop=True)
@@ -373,15 +368,14 @@ def _pack(weight, mean_length: float, with_ids: bool):
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True
+    docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Pieces of documents placed in windows of at most ``WINDOW`` tokens.
 
     Returns ``id_col``, ``start`` (the document's tokens before the piece),
     ``length``, ``ids_crc32`` (of the ids as little-endian unsigned 32-bit
     numbers), ``doc_tokens`` (with the end mark), ``sequence_id``, ``offset`` (the
-    piece's place in its window) and, unless ``with_ids`` is false, ``ids`` (an
-    array). Every token of every document lies in exactly one piece.
+    piece's place in its window) and ``ids`` (an array). Every token of every document lies in exactly one piece.
 
     Null and empty texts are one end mark. Rows that repeat an id are packed one
     by one. Ids must be whole numbers and not null. An empty table gives an empty
@@ -394,7 +388,7 @@ def pack_documents(
     # Encoding is the dear part, so its result is kept; what follows reads it twice.
     cut = materialised(
         texts.mapInArrow(
-            _cut(tokenizer, with_ids),
+            _cut(tokenizer),
             "doc bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids binary, bag binary",
         ),
         "packing",
@@ -418,14 +412,18 @@ def pack_documents(
     piece = "doc bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
     rests = cut.where((F.col("start") >= 0) & (F.col("length") < WINDOW))
     packed = _in_shards(rests, weight.value, mean_length).mapInPandas(
-        _pack(weight, mean_length, with_ids), f"{piece}, sequence_id bigint, offset bigint, ids array<int>"
+        _pack(weight, mean_length), f"{piece}, sequence_id bigint, offset bigint, ids array<int>"
     )
     # Numbers below zero, as the shards' windows count from zero.
     whole = (
         cut.where((F.col("start") >= 0) & (F.col("length") == WINDOW))
         .drop("bag")
         .withColumn("sequence_id", -1 - F.monotonically_increasing_id())
-        .mapInPandas(_whole(with_ids), f"{piece}, sequence_id bigint, offset bigint, ids array<int>")
+        .mapInPandas(_whole, f"{piece}, sequence_id bigint, offset bigint, ids array<int>")
     )
-    packed = packed.unionByName(whole).withColumnRenamed("doc", id_col)
-    return packed if with_ids else packed.drop("ids")
+    return packed.unionByName(whole).withColumnRenamed("doc", id_col)
+
+
+def ids_digest(ids: pd.Series) -> pd.Series:
+    """CRC-32 of each array of ids as little-endian unsigned 32-bit numbers."""
+    return ids.map(lambda held: zlib.crc32(held.astype(ID_TYPE).tobytes())).astype("int64")

@@ -54,9 +54,13 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's pieces in training windows; the tokenizer folder defaults to ``TOKENIZER_DIR``."""
+    """Every document's pieces in training windows, each with a digest of its ids.
+
+    The tokenizer folder defaults to ``TOKENIZER_DIR``.
+    """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(read_table(spark, base_dir, "documents"), path, with_ids=False)
+    packed = packing.pack_documents(read_table(spark, base_dir, "documents"), path)
+    return packed.withColumn("ids_crc32", F.pandas_udf(packing.ids_digest, "bigint")("ids")).drop("ids")
 
 
 def formatted_chats(spark: SparkSession, base_dir: str) -> DataFrame:
