@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from turnstile.operators import extract as ex
 from turnstile.operators import hierarchy as hy
@@ -221,3 +222,23 @@ def test_stored_categories_follow_each_new_run_once(spark, sf001, tmp_path):
         assert {r.category_ak: (r.status, r.code, r.masks) for r in rows} == expected
         assert len({r.category_id for r in rows}) == len(rows)
         assert all(r.category_id == before[r.category_ak]["category_id"] for r in rows if r.category_ak in before)
+
+
+def test_late_category_run_is_applied_before_the_runs_after_it(spark, sf001, tmp_path):
+    """Made-up runs: the second sends the first one's pages with one category renamed."""
+    pages = feeds.last_landings(spark.read.parquet(f"{sf001}/arriving_pages.parquet").where("operation = 'FindAllCategories'"))
+    bad = [r.run_id for r in feeds.unusable_pages(pages).select("run_id").distinct().collect()]
+    records = ex.category_records(pages.where(~F.col("run_id").isin(*bad)))
+    sent = records.groupBy("run_id").agg(F.min("category_ak").alias("ak")).first()
+    first = pages.where(F.col("run_id") == sent.run_id).withColumn("run_id", F.lit(1).cast("long"))
+    renamed = F.replace("payload", F.lit(f">{sent.ak}<"), F.lit(">RENAMED<"))
+    second = first.withColumns({"run_id": F.lit(2).cast("long"), "payload": renamed})
+    state = md.stored_categories(spark, sf001).limit(0)
+    broken = first.withColumn("ok", F.lit(False)).unionByName(second)
+    early = {r.category_ak for r in md.apply_category_runs(state, broken, str(tmp_path)).collect()}
+    assert "RENAMED" in early and sent.ak not in early
+    for _ in range(2):  # the second time there is nothing left to apply
+        rows = {r.category_ak: r for r in md.apply_category_runs(state, first.unionByName(second), str(tmp_path)).collect()}
+        assert set(rows) == early | {sent.ak}
+        assert {ak for ak, r in rows.items() if not r.status} == {sent.ak}
+        assert len({r.category_id for r in rows.values()}) == len(rows)

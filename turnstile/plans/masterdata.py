@@ -11,6 +11,7 @@ checkpoint directory.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -126,24 +127,38 @@ def run_category_sync(spark: SparkSession, base_dir: str, job_dir: str | None =
     return CategorySync(spark, state, masks)
 
 
+def _usable_runs(pages: DataFrame) -> set[int]:
+    unusable = feeds.unusable_pages(pages).select("run_id").distinct()
+    return {r.run_id for r in pages.select("run_id").distinct().join(unusable, "run_id", "left_anti").collect()}
+
+
 def apply_category_runs(state: DataFrame, pages: DataFrame, job_dir: str) -> DataFrame:
     """Apply the category runs of ``pages`` that ``job_dir`` has not had yet; return the stored categories.
 
     ``state`` holds the categories with their ``masks`` before the first run and
     is read only then. Categories and masks are one table, written to a new
     folder; the ledger row that makes it current comes last. A run with an
-    unusable page changes nothing.
+    unusable page changes nothing until the page lands again. Then the runs after
+    it are applied once more, so that what they sent still counts; while one of
+    those cannot be read, the late run waits.
     """
     spark = state.sparkSession
-    ledger = read_if_written(spark, f"{job_dir}/ledger", "run_id bigint")
-    applied = ledger.agg(F.max("run_id")).first()[0] if ledger is not None else None
-    if applied is not None:
-        state = read_written(spark, f"{job_dir}/categories/{applied}", state.schema)
-        pages = pages.where(F.col("run_id") > applied)
-    unusable = feeds.unusable_pages(pages).select("run_id").distinct()
-    runs = sorted(r.run_id for r in pages.select("run_id").distinct().join(unusable, "run_id", "left_anti").collect())
-    if not runs:
+    ledger = read_if_written(spark, f"{job_dir}/ledger", "run_id bigint, step bigint, folder string")
+    # One row per run.
+    rows = ledger.collect() if ledger is not None else []
+    applied, step = {r.run_id for r in rows}, 0
+    if rows:
+        current = max(rows, key=lambda r: (r.step or 0, r.run_id))
+        step = current.step or 0
+        state = read_written(spark, f"{job_dir}/categories/{current.folder or current.run_id}", state.schema)
+    new = _usable_runs(pages.where(~F.col("run_id").isin(*applied)))
+    again = {run for run in applied if new and run > min(new)}
+    if again:
+        lost = again - _usable_runs(pages.where(F.col("run_id").isin(*again)))
+        new = {run for run in new if not lost or run > max(lost)}
+    if not new:
         return state
+    runs = sorted(new | {run for run in again if run > min(new)})
     records = ex.category_records(pages.where(F.col("run_id").isin(*runs)))
     categories, _ = hy.replay_categories(state.select(*hy.CATEGORY_COLUMNS), records, runs)
     sent = records.groupBy("category_ak").agg(
@@ -154,8 +169,11 @@ def apply_category_runs(state: DataFrame, pages: DataFrame, job_dir: str) -> Dat
         .join(sent, "category_ak", "left")
         .select(*hy.CATEGORY_COLUMNS, F.coalesce("_sent", "masks").alias("masks"))
     )
-    written = write_parquet(merged.select(*state.columns), f"{job_dir}/categories/{runs[-1]}", mode="overwrite")
-    write_parquet(spark.createDataFrame([(r,) for r in runs], "run_id bigint"), f"{job_dir}/ledger", mode="append")
+    folder = uuid.uuid4().hex
+    written = write_parquet(merged.select(*state.columns), f"{job_dir}/categories/{folder}")
+    entries = [(run, step + 1, folder) for run in sorted(new)]
+    entries = spark.createDataFrame(entries, "run_id bigint, step bigint, folder string")
+    write_parquet(entries, f"{job_dir}/ledger", mode="append")
     return written
 
 
