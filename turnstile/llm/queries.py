@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import chat, cover_tree, exact_dedup, mixing, ngram_join, packing, quality, toxicity, warc
+from turnstile.llm import (
+    chat,
+    cover_tree,
+    decontaminate,
+    divergence,
+    exact_dedup,
+    mixing,
+    ngram_join,
+    packing,
+    quality,
+    toxicity,
+    warc,
+)
 from turnstile.llm import personal_data as personal_data_spans
 from turnstile.sources.tables import read_table
 
@@ -72,3 +84,23 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's personal data, with a digest of what the exact patterns find."""
     found = personal_data_spans.find_personal_data(read_table(spark, base_dir, "documents"))
     return found.withColumn("base_sha256", F.sha2("patterns", 256)).drop("patterns")
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with how much of it stands in benchmark items, and in which."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    found = decontaminate.find_passages(docs, read_table(spark, base_dir, "benchmark"))
+    n_hit = decontaminate.words_hit()
+    return found.select(
+        "doc_id",
+        "found.n_words",
+        n_hit.alias("n_hit"),
+        F.size("found.items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each source's words are from those of the other sources of its language."""
+    return divergence.compare_sources(read_table(spark, base_dir, "documents", ["lang", "source", "text"]))
