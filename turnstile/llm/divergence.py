@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from turnstile.llm.tables import join_listed, materialised
 
 TERM = re.compile(rb"[a-z\x80-\xff]+")
-TERMS_HELD = 200_000  # different terms that a task counts before it writes them
+TERMS_HELD = 400_000  # different terms that a task counts before it writes them
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 SCALE = 1_000_000_000
@@ -81,7 +81,9 @@ def _frequent_terms(counted: DataFrame, least: int) -> DataFrame:
         "divergence",
     ).select(F.col("lang").alias("_lang"), F.col("digest").alias("_digest"))
     same = (F.col("lang") == F.col("_lang")) & (F.col("digest") == F.col("_digest"))
-    texts = join_listed(counted.select("lang", "digest", "term"), often, same, "left_semi").distinct()
+    # The count keeps Spark from taking the minimum of repeated texts, for which it would have to sort them.
+    texts = join_listed(counted.select("lang", "digest", "term"), often, same, "left_semi")
+    texts = texts.groupBy("lang", "digest", "term").agg(F.count(F.lit(1)).alias("times")).where("times > 0")
     ends = materialised(
         texts.groupBy("lang", "digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "divergence"
     )
@@ -153,7 +155,7 @@ def compare_sources(
         .select("lang", "source", "digest", "split", "n", "p", "unused"),
         "divergence",
     )
-    return _distances(groups, shares).unionByName(_telling_terms(shares, sizes, kept, top))
+    return _distances(groups, shares).unionByName(_telling_terms(shares, groups, kept, top))
 
 
 def _distances(groups: DataFrame, shares: DataFrame) -> DataFrame:
@@ -172,8 +174,8 @@ def _distances(groups: DataFrame, shares: DataFrame) -> DataFrame:
                            (F.col("vocabulary_a") * _gap("unused_a", "unused_b")).alias("value"))
     levels = shares.groupBy("lang", "source", "p").agg(F.count(F.lit(1)).alias("terms"))
     one = side(levels, "a").join(pairs.select("lang", "source_a", "source_b", "unused_a", "unused_b"), ["lang", "source_a"])
-    one = one.select("lang", "source_a", "source_b",
-                     (F.col("terms_a") * (_gap("p_a", "unused_b") - _gap("unused_a", "unused_b"))).alias("value"))
+    apart = F.col("terms_a") * (_gap("p_a", "unused_b") - _gap("unused_a", "unused_b"))
+    one = materialised(one.groupBy("lang", "source_a", "source_b").agg(F.sum(apart).alias("value")), "divergence")
     term = ["lang", "digest", F.coalesce("split", F.lit("")).alias("split"), "source", "p", "unused"]
     left, right = shares.select(*term), shares.select(*term)
     both = (
@@ -186,6 +188,7 @@ def _distances(groups: DataFrame, shares: DataFrame) -> DataFrame:
                  + _gap("unused_a", "unused_b")).alias("value"))
         .groupBy("lang", "source_a", "source_b").agg(F.sum("value").alias("value"))
     )
+    both = materialised(both, "divergence")
     turned = [F.col("source_b").alias("source_a"), F.col("source_a").alias("source_b")]
     parts = [neither, one, one.select("lang", *turned, "value"), both, both.select("lang", *turned, "value")]
     total = parts[0]
@@ -197,12 +200,14 @@ def _distances(groups: DataFrame, shares: DataFrame) -> DataFrame:
                         F.col("source_b").alias("item"), "value", F.row_number().over(order).alias("rank"))
 
 
-def _telling_terms(shares: DataFrame, sizes: DataFrame, kept: DataFrame, top: int) -> DataFrame:
+def _telling_terms(shares: DataFrame, groups: DataFrame, kept: DataFrame, top: int) -> DataFrame:
     """The 'term' rows. Terms are ranked by digest; the text is read only for those in the running."""
     term = ["lang", "digest", F.coalesce("split", F.lit("")).alias("split")]
     everywhere = shares.groupBy(*term).agg(F.sum("n").alias("n_lang"))
-    totals = everywhere.groupBy("lang").agg(F.sum("n_lang").alias("total")).join(sizes, "lang")
-    everywhere = everywhere.join(totals, "lang").select(
+    totals = groups.groupBy(F.col("lang").alias("_lang")).agg(
+        F.sum("total").alias("total"), F.max("vocabulary").alias("vocabulary")
+    )
+    everywhere = join_listed(everywhere, totals, F.col("lang") == F.col("_lang")).select(
         "lang", "digest", "split", _share("n_lang", "total", "vocabulary").alias("q")
     )
     more = (
