@@ -141,6 +141,12 @@ def day_events(pages):
     return [(*k, v[1]) for k, v in best.items()]
 
 
+def group_codes(pages):
+    path = "statisticalgrouplist/statisticalgroup"
+    rows = {(p["run_id"], p["workstation_ak"], text(rec, "code")) for p, _, rec in records(pages, "FindAllStatisticalGroup", path)}
+    return [r for r in rows if r[2]]
+
+
 def group_members(pages):
     """(run, tenant, code, product_ak, group position, event aks) with positions continued over pages."""
     groups = {}
@@ -162,7 +168,7 @@ def group_members(pages):
 
 
 def group_events(pages):
-    return sorted({(r, w, c, e) for r, w, c, _, _, evs in group_members(pages) for e in evs if e})
+    return list({(r, w, c, e) for r, w, c, _, _, evs in group_members(pages) for e in evs if e})
 
 
 def group_products(pages):

@@ -35,12 +35,19 @@ def reference_states(raw):
         "stat_group_products": ({r[:4]: (r[4],) for r in ref.group_products(raw)}, None),
     }
     failed = {(r[0], r[1]) for r in ref.unusable(raw) if r[2] in GATED_OPERATIONS}
+    # Products also need at least one row of everything but day searches.
+    sent = [
+        {(r[0], r[1]) for r in rows}
+        for rows in (good, ref.group_codes(raw), ref.group_events(raw), ref.group_products(raw), ref.events(raw))
+    ]
     runs = sorted({p["run_id"] for p in raw})
     out = {}
     for table, (rows, bare_idx) in staging.items():
         state = {}
         for run in runs:
             applied = {t for t in CATALOG_TENANTS if (run, t) not in failed}
+            if table == "products":
+                applied = {t for t in applied if all((run, t) in part for part in sent)}
             staged = {k[1:]: v for k, v in rows.items() if k[0] == run and k[1] in applied}
             for k, v in staged.items():
                 state[k] = [v, 1]
@@ -85,8 +92,8 @@ def test_second_run_changes_nothing(synced, spark):
     again = catalog.run_catalog_sync(spark, base, job_dir=run.job_dir)
     for table in catalog.TABLES:
         assert spark_rows(again.state(table)) == spark_rows(run.state(table))
-    applied = run.applied().where(F.col("run_id") == max(run.runs))
-    for table in catalog.TABLES:
+        assert {r.change for r in again.labelled(table).select("change").distinct().collect()} <= {"unchanged"}
+        applied = run.applied(table).where(F.col("run_id") == max(run.runs))
         staging = run.staging(table).where(F.col("run_id") == max(run.runs)).drop("run_id")
         relabelled = mg.sync_snapshot(run.state(table), staging, catalog.SPECS[table], applied)
         assert {r.change for r in relabelled.select("change").distinct().collect()} <= {"unchanged"}
@@ -130,7 +137,7 @@ def test_change_labels_and_affected_rows(spark):
 def test_deactivation_rules_compared(spark, sf001):
     rows = catalog.deactivate_missing_by_key(spark, sf001).collect()
     assert all(r.by_full_key for r in rows)
-    run = catalog.run_catalog_sync(spark, sf001, tables=["products"], with_images=False, with_gate=False)
+    run = catalog.run_catalog_sync(spark, sf001, tables=["products"], with_images=False, with_rejects=False)
     last = max(run.runs)
     deactivated = {
         (r.workstation_ak, r.product_ak)
@@ -145,3 +152,57 @@ def test_gate_rows_cover_every_run_tenant_and_check(spark, sf001):
     assert gate.count() == runs * len(CATALOG_TENANTS) * 7
     bad = gate.where((F.col("check") == "failed_pages") & (F.col("observed") > 0)).select("run_id", "workstation_ak")
     assert gate.join(bad, ["run_id", "workstation_ak"]).where(F.col("complete")).count() == 0
+
+
+def test_valid_but_empty_product_pages_deactivate_nothing(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/feed_payloads.parquet")
+    last = pages.agg(F.max("run_id")).first()[0]
+    lost = (F.col("run_id") == last) & (F.col("operation") == "FindAllProducts") & F.col("ok")
+    emptied = pages.withColumn("payload", F.when(lost, "<response><productlist/></response>").otherwise(F.col("payload")))
+    run = catalog.run_catalog_sync(spark, None, pages=emptied, with_images=False)
+    before = run.state("products", last - 1)
+    assert before.where("status = 1").count() > 0
+    assert spark_rows(run.state("products")) == spark_rows(before)
+    # The other tables have their own snapshots, which are whole.
+    assert run.applied("events").where(F.col("run_id") == last).count() > 0
+
+
+def test_gate_counts_match_brute_force(synced):
+    _, run, raw = synced
+    counts = {
+        "products": ref.products(raw)[0], "groups": ref.group_codes(raw), "group_events": ref.group_events(raw),
+        "group_products": ref.group_products(raw), "events": ref.events(raw), "days": ref.day_events(raw),
+        "failed_pages": [r for r in ref.unusable(raw) if r[2] in GATED_OPERATIONS],
+    }
+    want = {
+        (run_id, tenant, check): sum(r[:2] == (run_id, tenant) for r in rows)
+        for check, rows in counts.items() for run_id in run.runs for tenant in CATALOG_TENANTS
+    }
+    got = {(r.run_id, r.workstation_ak, r["check"]): r.observed for r in run.gate().collect()}
+    assert got == want
+
+
+def test_split_jobs_share_one_state(spark, synced):
+    base, whole, _ = synced
+    # Another order only changes which job applies what.
+    jobs = catalog.SPLIT_JOBS if base.endswith("sf0.001") else catalog.SPLIT_JOBS[2::-1]
+    rows = catalog.split_catalog_sync(spark, base, jobs).collect()
+    job_of = {table: number for number, tables in reversed([*enumerate(jobs, 1)]) for table in tables}
+    assert {(r.run_id, r.table_name): r.job for r in rows} == {(run, t): job_of[t] for run in whole.runs for t in job_of}
+    figures = {(r.run_id, r.table_name): r for r in whole.report().collect()}
+    for r in rows:
+        same = figures[r.run_id, r.table_name]
+        assert all(r[c] == same[c] for c in (*mg.CHANGE_LABELS, "total_count", "total_active_count"))
+
+
+def test_a_run_that_lands_between_two_jobs_reaches_every_table(spark, sf001, tmp_path):
+    pages = spark.read.parquet(f"{sf001}/feed_payloads.parquet")
+    early = pages.where("run_id < 3")
+    state = str(tmp_path)
+    tables = ["products", "events"]
+    catalog.run_catalog_sync(spark, None, ["products"], job_dir=state, pages=early, with_images=False)
+    late = catalog.run_catalog_sync(spark, None, tables, job_dir=state, pages=pages, with_images=False)
+    assert late.new == {"products": [3], "events": [1, 2, 3]}
+    at_once = catalog.run_catalog_sync(spark, None, tables, pages=pages, with_images=False)
+    for table in tables:
+        assert spark_rows(late.state(table)) == spark_rows(at_once.state(table)), table

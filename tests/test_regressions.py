@@ -47,6 +47,18 @@ EVENT = "<response><eventlist><event><ak>E1</ak></event></eventlist></response>"
         (EVENT + "junk", False),
         (EVENT + EVENT, False),
         (EVENT[:-4], False),
+        (f"<!-- <a> -->{EVENT}", True),
+        (EVENT.replace("<ak>", "<!-- </response> --><ak>"), True),
+        (EVENT.replace("E1", "<![CDATA[E1]]>").replace("<event>", "<note><![CDATA[</response>]]></note><event>"), True),
+        (f"<!DOCTYPE response [<!ELEMENT response ANY>]>\n{EVENT}", True),
+        (f"<?xml version='1.0'?><?page </response> ?>{EVENT}<?end?>", True),
+        (EVENT.replace("<eventlist>", "<response>inner</response><response/><eventlist>"), True),
+        (EVENT.replace("</response>", "</response \n>"), True),
+        ("<response note='a/>b'><eventlist/></response>", True),
+        ("<response note='a>b'/>", True),
+        ("<response note='a'/>text/>", False),
+        (f"{EVENT}<!-- end --><other/>", False),
+        (f"{EVENT}<![CDATA[text]]>", False),
     ],
 )
 def test_a_page_is_one_document(spark, payload, usable):

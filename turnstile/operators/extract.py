@@ -389,6 +389,13 @@ def extract_group_events(pages: DataFrame) -> DataFrame:
     )
 
 
+def group_members(pages: DataFrame) -> DataFrame:
+    """Distinct products of each group, without their positions."""
+    return _group_product_records(pages, with_positions=False).select(
+        "run_id", "workstation_ak", "code", "product_ak"
+    ).distinct()
+
+
 def extract_group_products(pages: DataFrame) -> DataFrame:
     """Distinct products of each group; ``sort`` is the last position it appears at."""
     return (

@@ -1,18 +1,20 @@
 """Quality gates and coverage reports over landed catalog feeds.
 
 Absence in a snapshot means deletion, so a partial snapshot is destructive.
-The gate tells "answered with nothing" from "did not answer": a tenant is
-merged only when none of its gated pages failed or is malformed.
+The gate counts what each tenant sent: none of its gated pages may have failed
+or be malformed, and products are merged only if no part of the catalog is empty.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..settings import CALENDAR_DAYS, CATALOG_TENANTS, GATED_OPERATIONS
+from ..sources.feeds import unusable_pages
 
 GATE_CHECKS = ("products", "groups", "group_events", "group_products", "events", "days", "failed_pages")
 
@@ -33,52 +35,49 @@ def failed_gated_pages(unusable: DataFrame, operations: Sequence[str] = GATED_OP
     )
 
 
-def applied_tenants(
-    pages: DataFrame, unusable: DataFrame, tenants: Sequence[str] = CATALOG_TENANTS
-) -> DataFrame:
-    """(run_id, workstation_ak) of listed tenants with no unusable gated page in the run."""
-    failed = failed_gated_pages(unusable).select("run_id", "workstation_ak")
-    return runs_with_tenants(pages, tenants).join(failed, ["run_id", "workstation_ak"], "left_anti")
-
-
 def snapshot_gate(
-    pages: DataFrame,
-    unusable: DataFrame,
-    counts: dict[str, DataFrame],
-    tenants: Sequence[str] = CATALOG_TENANTS,
+    pages: DataFrame, counts: dict[str, DataFrame], tenants: Sequence[str] = CATALOG_TENANTS
 ) -> DataFrame:
     """Per run, tenant and check: the staged row count and whether it passes.
 
-    ``counts`` maps each row-count check to a staging DataFrame with
+    ``counts`` maps each check but failed_pages to the ``observed`` rows per
     ``run_id`` and ``workstation_ak``. failed_pages must be 0; days always
     passes; the other checks need at least one row. ``complete`` is true when
     every check of the run and tenant passed.
     """
-    observed = None
-    for check in GATE_CHECKS:
-        if check == "failed_pages":
-            part = failed_gated_pages(unusable).select(
-                "run_id", "workstation_ak", F.lit(check).alias("check"), F.col("failed_pages").alias("observed")
-            )
-        else:
-            part = counts[check].groupBy("run_id", "workstation_ak").agg(
-                F.count(F.lit(1)).alias("observed")
-            ).select("run_id", "workstation_ak", F.lit(check).alias("check"), "observed")
-        observed = part if observed is None else observed.unionByName(part)
-    grid = runs_with_tenants(pages, tenants).select(
-        "run_id", "workstation_ak", F.explode(F.array(*[F.lit(c) for c in GATE_CHECKS])).alias("check")
-    )
-    rows = grid.join(observed, ["run_id", "workstation_ak", "check"], "left").select(
-        "run_id", "workstation_ak", "check", F.coalesce(F.col("observed"), F.lit(0)).cast("bigint").alias("observed")
+    failed = failed_gated_pages(unusable_pages(pages)).withColumnRenamed("failed_pages", "observed")
+    observed = reduce(
+        DataFrame.unionByName,
+        [
+            part.select("run_id", "workstation_ak", F.lit(check).alias("check"), "observed")
+            for check, part in {**counts, "failed_pages": failed}.items()
+        ],
     )
     passed = (
         F.when(F.col("check") == "failed_pages", F.col("observed") == 0)
         .when(F.col("check") == "days", F.lit(True))
         .otherwise(F.col("observed") >= 1)
     )
-    rows = rows.withColumn("passed", passed)
-    complete = rows.groupBy("run_id", "workstation_ak").agg(F.bool_and("passed").alias("complete"))
-    return rows.join(complete, ["run_id", "workstation_ak"])
+    rows = (
+        runs_with_tenants(pages, tenants)
+        .select("run_id", "workstation_ak", F.explode(F.array(*[F.lit(c) for c in GATE_CHECKS])).alias("check"))
+        .join(observed, ["run_id", "workstation_ak", "check"], "left")
+        .withColumn("observed", F.coalesce(F.col("observed"), F.lit(0)).cast("bigint"))
+        .withColumn("passed", passed)
+    )
+    # One row per run and tenant, whose seven checks come together.
+    checks = rows.groupBy("run_id", "workstation_ak").agg(
+        F.bool_and("passed").alias("complete"), F.collect_list(F.struct("check", "observed", "passed")).alias("checks")
+    )
+    return checks.select("run_id", "workstation_ak", F.explode("checks").alias("c"), "complete").select(
+        "run_id", "workstation_ak", "c.*", "complete"
+    )
+
+
+def applied_tenants(gate: DataFrame, all_checks: bool) -> DataFrame:
+    """(run_id, workstation_ak) that may merge: every check passed, or just no gated page unusable."""
+    passed = F.col("complete") if all_checks else F.col("passed")
+    return gate.where((F.col("check") == "failed_pages") & passed).select("run_id", "workstation_ak")
 
 
 def run_dates(pages: DataFrame) -> DataFrame:

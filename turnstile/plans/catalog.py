@@ -1,20 +1,20 @@
 """The catalog job: landed pages to staging, gate, merges of five serving tables, images, report.
 
 Runs are applied in order. The pending runs of each serving table are
-replayed in one pass from the last committed state and written partitioned
-by run; ledger rows are appended only after all five tables and the report
-are written, so a failure part-way through raises and leaves the committed
-state intact, and re-running the job skips runs the ledger already holds. Staging is written
-once, partitioned by run, so the gate, the merges and the report read it
-with partition pruning instead of re-parsing XML; the landed pages
-themselves are deduplicated once per execution and written by run and
-operation for the same reason.
+replayed in one pass from its last committed state and written partitioned
+by run; the ledger, which lists the runs of each table, is appended last, so a
+failure part-way through raises and leaves the committed state intact. Jobs for
+different tables share the state folder: none misses or repeats a run. A run's
+pages are parsed once and stored as typed records by run and operation; staging,
+gate, rejects and merges read those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,16 +40,14 @@ SPECS: dict[str, mg.TableSpec] = {
     ),
 }
 TABLES = tuple(SPECS)
+# Tables that are synced together when each job runs on its own schedule; the last job catches up with all.
+SPLIT_JOBS = (("products",), ("stat_groups", "stat_group_products"), ("events", "events_by_day"), TABLES)
 REPORT_COLUMNS = (
     "run_id", "table_name", "inserted", "updated", "reactivated", "deactivated", "unchanged",
     "insert_update", "total_count", "total_active_count", "status_not_null_count",
 )
 
 
-def catalog_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feeds.landed_pages(spark, base_dir, [*GATED_OPERATIONS, "ReadImageByAK"])
-
-
 def staging_of(table: str, pages: DataFrame) -> DataFrame:
     """The run-tagged staging extract of one serving table, one row per key and run."""
     spec = SPECS[table]
@@ -63,8 +61,10 @@ def staging_of(table: str, pages: DataFrame) -> DataFrame:
         return ex.extract_group_events(pages).select("run_id", *spec.key)
     else:
         return ex.extract_group_products(pages).select("run_id", *spec.key, *spec.attributes)
-    # A key repeated in a run's staging keeps its last (page_no, pos).
-    return ex.dedupe_ordered(rows, ["run_id", *spec.key], ["page_no", "pos"], list(spec.attributes))
+    # A key repeated in a run's staging keeps its last (page_no, pos); the gate counts all of them.
+    return ex.dedupe_ordered(
+        rows, ["run_id", *spec.key], ["page_no", "pos"], list(spec.attributes), count_as="occurrences"
+    )
 
 
 def _no_pages(spark: SparkSession) -> DataFrame:
@@ -74,18 +74,24 @@ def _no_pages(spark: SparkSession) -> DataFrame:
 
 @dataclass
 class CatalogRun:
-    """Locations written by one execution of the catalog job, read with their known schemas."""
+    """What one execution of the catalog job left in its state folder, read with known schemas.
+
+    ``new`` lists the runs that this execution applied to each table; None takes
+    every run as new.
+    """
 
     spark: SparkSession
     job_dir: str
     runs: list[int]
     tables: tuple[str, ...]
+    new: dict[str, list[int]] | None = None
 
     def state(self, table: str, run_id: int | None = None) -> DataFrame:
         """The serving table after ``run_id`` (default: the last run), without labels."""
         return self.labelled(table, run_id).drop("change")
 
     def labelled(self, table: str, run_id: int | None = None) -> DataFrame:
+        """The serving table after ``run_id`` with what this execution did to each row."""
         run_id = self.runs[-1] if run_id is None else run_id
         spec = SPECS[table]
         staged = staging_of(table, _no_pages(self.spark)).schema
@@ -95,20 +101,36 @@ class CatalogRun:
                StructField("run_id", LongType())]
         )
         serving = read_written(self.spark, f"{self.job_dir}/serving/{table}", schema, ["run_id"])
-        return serving.where(F.col("run_id") == run_id).drop("run_id")
+        rows = serving.where(F.col("run_id") == run_id).drop("run_id")
+        if self.new is not None and run_id not in self.new.get(table, []):
+            rows = rows.withColumn("change", F.lit("unchanged"))
+        return rows
 
     def report(self) -> DataFrame:
+        """The merge report of every stored run and table."""
         schema = ", ".join(f"{c} bigint" if c != "table_name" else f"{c} string" for c in REPORT_COLUMNS)
         df = self.spark.createDataFrame([], schema)
-        return read_written(self.spark, f"{self.job_dir}/report", df.schema, ["run_id"]).select(*REPORT_COLUMNS)
+        parts = ["table_name", "run_id"]
+        return read_written(self.spark, f"{self.job_dir}/report", df.schema, parts).select(*REPORT_COLUMNS)
+
+    def new_report(self) -> DataFrame:
+        """The merge report of what this execution applied."""
+        new = [(table, run) for table, runs in (self.new or {}).items() for run in runs]
+        listed = self.spark.createDataFrame(new, "table_name string, run_id bigint")
+        return self.report().join(F.broadcast(listed), ["table_name", "run_id"], "left_semi")  # a row for each run
 
     def staging(self, table: str) -> DataFrame:
         schema = staging_of(table, _no_pages(self.spark)).schema
         return read_written(self.spark, f"{self.job_dir}/staging/{table}", schema, ["run_id"])
 
-    def applied(self) -> DataFrame:
-        schema = self.spark.createDataFrame([], "workstation_ak string, run_id bigint").schema
-        return read_written(self.spark, f"{self.job_dir}/applied", schema, ["run_id"])
+    def gate(self) -> DataFrame:
+        schema = "workstation_ak string, check string, observed bigint, passed boolean, complete boolean, run_id bigint"
+        df = self.spark.createDataFrame([], schema)
+        return read_written(self.spark, f"{self.job_dir}/gate", df.schema, ["run_id"])
+
+    def applied(self, table: str) -> DataFrame:
+        """(run_id, workstation_ak) whose snapshot was merged into ``table``."""
+        return qa.applied_tenants(self.gate(), all_checks=table == "products")
 
     def quarantine(self, table: str) -> DataFrame:
         rejects = {"products": ex.product_rejects, "events": ex.event_rejects, "events_by_day": ex.day_event_rejects}
@@ -120,19 +142,28 @@ class CatalogRun:
         schema = ex.decode_event_images(ex.extract_events(pages), pages).schema
         return read_written(self.spark, f"{self.job_dir}/images", schema, ["run_id", "lang"])
 
-    def gate(self) -> DataFrame:
-        pages = _no_pages(self.spark)
-        counts = _gate_counts(self.spark, self.job_dir, pages, {})
-        schema = qa.snapshot_gate(pages, feeds.unusable_pages(pages), counts).schema
-        return read_written(self.spark, f"{self.job_dir}/gate", schema, ["run_id"])
+
+def applied_runs(spark: SparkSession, job_dir: str) -> dict[str, set[int]]:
+    """For each table (and ``gate``, ``images``), the runs that the ledger of ``job_dir`` records as done."""
+    ledger = read_if_written(spark, f"{job_dir}/ledger", "table_name string, run_id bigint")
+    done: dict[str, set[int]] = defaultdict(set)
+    # A row for each run and table.
+    for r in ledger.distinct().collect() if ledger is not None else []:
+        done[r.table_name].add(r.run_id)
+    return done
+
+
+def committed_runs(spark: SparkSession, job_dir: str, tables: Sequence[str] = TABLES) -> set[int]:
+    """Runs that every one of ``tables`` has had."""
+    done = applied_runs(spark, job_dir)
+    return set.intersection(*[done[t] for t in tables])
 
 
-def committed_runs(spark: SparkSession, job_dir: str) -> set[int]:
-    """Runs the ledger of ``job_dir`` records as fully applied."""
-    ledger = read_if_written(spark, f"{job_dir}/ledger", "run_id bigint")
-    if ledger is None:
-        return set()
-    return {r.run_id for r in ledger.select("run_id").distinct().collect()}
+def _commit(spark: SparkSession, job_dir: str, runs_of: dict[str, Sequence[int]]) -> None:
+    """Record finished runs in one file, so that all of them count or none."""
+    rows = [(table, run) for table, runs in runs_of.items() for run in runs]
+    ledger = spark.createDataFrame(rows, "table_name string, run_id bigint").coalesce(1)
+    write_parquet(ledger, f"{job_dir}/ledger", mode="append")
 
 
 def run_catalog_sync(
@@ -142,7 +173,7 @@ def run_catalog_sync(
     tenants: Sequence[str] = CATALOG_TENANTS,
     job_dir: str | None = None,
     with_images: bool = True,
-    with_gate: bool = True,
+    with_rejects: bool = True,
     last_run: int | None = None,
     pages: DataFrame | None = None,
     runs: Sequence[int] | None = None,
@@ -152,80 +183,79 @@ def run_catalog_sync(
     Pages come from the ``feed_payloads`` table of ``base_dir`` unless
     ``pages`` is given (for instance one completed run of a landing folder).
     ``runs`` limits the runs applied (default: every run of the pages) and
-    ``last_run`` stops after that run. ``job_dir`` names the state folder;
-    pass the folder of an earlier execution to continue it: runs its ledger
-    holds are skipped, so applying a run twice changes nothing.
+    ``last_run`` stops after that run. ``job_dir`` names the state folder; jobs
+    for different ``tables`` may share one. Each table gets the runs that it has
+    not had yet, so applying a run twice changes nothing, and a run's pages are
+    parsed and gated by the first job that needs them.
     """
     job_dir = job_dir or new_job_dir(spark, "catalog_sync")
-    if pages is None:
-        pages = catalog_pages(spark, base_dir)
-        all_runs = read_table(spark, base_dir, "feed_payloads", ["run_id"]).distinct()
-    else:
-        pages = pages.where(F.col("operation").isin(*GATED_OPERATIONS, "ReadImageByAK")).distinct()
-        all_runs = pages.select("run_id").distinct()
-    wanted = sorted(r.run_id for r in all_runs.collect()) if runs is None else sorted(runs)
+    landed = read_table(spark, base_dir, "feed_payloads") if pages is None else pages
+    wanted = (
+        sorted(r.run_id for r in landed.select("run_id").distinct().collect()) if runs is None else sorted(runs)
+    )
     if last_run is not None:
         wanted = [r for r in wanted if r <= last_run]
-    done = committed_runs(spark, job_dir)
-    todo = [r for r in wanted if r not in done]
-    result = CatalogRun(spark, job_dir, sorted(set(wanted) | done), tuple(tables))
-    if not todo:
+    done = applied_runs(spark, job_dir)
+    new = {table: [r for r in wanted if r not in done[table]] for table in tables}
+    result = CatalogRun(spark, job_dir, sorted(set(wanted).union(*[done[t] for t in tables])), tuple(tables), new)
+    todo = sorted(set().union(*new.values()))
+    images = [r for r in wanted if r not in done["images"]] if with_images else []
+    needed = sorted({*todo, *images})
+    if not needed:
         return result
-    # The pending runs' distinct pages are written once, by run and operation:
-    # every staging, quarantine, gate and image step then reads its own
-    # operation's files instead of re-scanning and re-deduplicating the feed.
-    if not with_images:
-        pages = pages.where(F.col("operation") != "ReadImageByAK")
-    pages = write_parquet(
-        pages.where(F.col("run_id").isin(*todo)),
-        f"{job_dir}/pages",
-        partition_by=["run_id", "operation"],
-        mode="overwrite",
-    )
-    unusable = feeds.unusable_pages(pages)
-    applied = write_parquet(
-        qa.applied_tenants(pages, unusable, tenants), f"{job_dir}/applied", partition_by=["run_id"], mode="overwrite"
-    )
-    staged: dict[str, DataFrame] = {}
-    for table in tables:
-        staged[table] = write_parquet(
-            staging_of(table, pages), f"{job_dir}/staging/{table}", partition_by=["run_id"], mode="overwrite"
-        )
-    if with_gate:
-        write_quarantine(pages, job_dir)
-        counts = _gate_counts(spark, job_dir, pages, staged)
+    kept = f"{job_dir}/pages"
+    fresh = [r for r in needed if r not in done["gate"]]
+    if fresh:
+        # Every later step, also of other jobs, reads typed records from here.
+        own = landed.where(F.col("run_id").isin(*fresh) & F.col("operation").isin(*GATED_OPERATIONS))
+        feeds.store_pages(own, kept, GATED_OPERATIONS, ["run_id", "operation"])
+    opened = feeds.read_stored(spark, kept, GATED_OPERATIONS, ["run_id", "operation"])
+    opened = feeds.each_once(opened.where(F.col("run_id").isin(*needed)))
+
+    staged = {
+        table: write_parquet(
+            staging_of(table, opened.where(F.col("run_id").isin(*new[table]))),
+            f"{job_dir}/staging/{table}", partition_by=["run_id"], mode="overwrite",
+        ).where(F.col("run_id").isin(*new[table]))
+        for table in tables if new[table]
+    }
+    if fresh:
+        first = opened.where(F.col("run_id").isin(*fresh))
+        counts = gate_counts(first, {t: rows for t, rows in staged.items() if set(fresh) <= set(new[t])})
         write_parquet(
-            qa.snapshot_gate(pages, unusable, counts, tenants), f"{job_dir}/gate", partition_by=["run_id"], mode="overwrite"
+            qa.snapshot_gate(first, counts, tenants), f"{job_dir}/gate", partition_by=["run_id"], mode="overwrite"
         )
+        if with_rejects:
+            write_quarantine(first, job_dir)
+        _commit(spark, job_dir, {"gate": fresh})
 
-    # All pending runs of a table are replayed in one pass from the last
+    # All pending runs of a table are replayed in one pass from its last
     # committed state; the ledger rows, written last, commit them.
-    previous: int | None = max((r for r in done if r < todo[0]), default=None)
-    reports = None
-    for table in tables:
-        spec = SPECS[table]
+    for table in staged:
+        previous = max((r for r in done[table] if r < new[table][0]), default=None)
         base = result.state(table, previous) if previous is not None else None
         labelled = write_parquet(
-            mg.replay_snapshots(staged[table], applied, spec, todo, base=base, base_run=previous),
+            mg.replay_snapshots(staged[table], result.applied(table), SPECS[table], new[table], base=base, base_run=previous),
             f"{job_dir}/serving/{table}",
             partition_by=["run_id"],
             mode="overwrite",
         )
-        part = mg.replay_reports(labelled, table, todo)
-        reports = part if reports is None else reports.unionByName(part)
-    write_parquet(reports.select(*REPORT_COLUMNS), f"{job_dir}/report", partition_by=["run_id"], mode="overwrite")
-    if with_images:
-        events = ex.extract_events(pages)
+        report = mg.replay_reports(labelled.where(F.col("run_id").isin(*new[table])), table, new[table])
         write_parquet(
-            ex.decode_event_images(events, pages, tenants),
+            report.select(*REPORT_COLUMNS), f"{job_dir}/report", partition_by=["table_name", "run_id"], mode="overwrite"
+        )
+    if images:
+        raw = landed.where(F.col("run_id").isin(*images) & (F.col("operation") == "ReadImageByAK"))
+        shown = feeds.store_pages(raw, f"{new_job_dir(spark, 'pages')}/images", ["ReadImageByAK"])
+        events = ex.extract_events(opened.where(F.col("run_id").isin(*images)))
+        write_parquet(
+            ex.decode_event_images(events, shown, tenants),
             f"{job_dir}/images",
             partition_by=["run_id", "lang"],
             mode="overwrite",
         )
     # Last of all: what is committed is complete, images included.
-    write_parquet(
-        spark.createDataFrame([(r,) for r in todo], "run_id bigint"), f"{job_dir}/ledger", mode="append"
-    )
+    _commit(spark, job_dir, {**{t: new[t] for t in staged}, "images": images})
     return result
 
 
@@ -238,21 +268,23 @@ def write_quarantine(pages: DataFrame, job_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def _gate_counts(spark, job_dir, pages, staged) -> dict[str, DataFrame]:
-    products = ex.extract_products(pages).select("run_id", "workstation_ak")
-    events = ex.extract_events(pages).select("run_id", "workstation_ak")
-    groups = ex.extract_group_codes(pages)
+def gate_counts(pages: DataFrame, staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Rows per run and tenant for each check of the gate, taken from staging where that is written."""
+    tenant = ["run_id", "workstation_ak"]
 
-    def staged_or(table, fallback):
-        return staged[table] if table in staged else fallback
+    def counted(table: str, rows: Callable[[DataFrame], DataFrame], repeats: bool = False) -> DataFrame:
+        if table in staged:
+            n = F.sum("occurrences") if repeats else F.count(F.lit(1))
+            return staged[table].groupBy(*tenant).agg(n.alias("observed"))
+        return rows(pages).groupBy(*tenant).agg(F.count(F.lit(1)).alias("observed"))
 
     return {
-        "products": products,
-        "groups": groups,
-        "group_events": staged_or("stat_groups", ex.extract_group_events(pages)),
-        "group_products": staged_or("stat_group_products", ex.extract_group_products(pages)),
-        "events": events,
-        "days": staged_or("events_by_day", ex.extract_day_events(pages)),
+        "products": counted("products", ex.extract_products, repeats=True),
+        "groups": counted("groups", ex.extract_group_codes),
+        "group_events": counted("stat_groups", ex.extract_group_events),
+        "group_products": counted("stat_group_products", ex.group_members),
+        "events": counted("events", ex.extract_events, repeats=True),
+        "days": counted("events_by_day", ex.extract_day_events),
     }
 
 
@@ -260,7 +292,7 @@ def _gate_counts(spark, job_dir, pages, staged) -> dict[str, DataFrame]:
 
 
 def _final_state(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    run = run_catalog_sync(spark, base_dir, tables=[table], with_images=False, with_gate=False)
+    run = run_catalog_sync(spark, base_dir, tables=[table], with_images=False, with_rejects=False)
     return run.state(table).select(*SPECS[table].columns)
 
 
@@ -296,12 +328,12 @@ def catalog_sync(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sync_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run and serving table: changes by kind, affected rows and totals."""
-    return run_catalog_sync(spark, base_dir, with_images=False, with_gate=False).report()
+    return run_catalog_sync(spark, base_dir, with_images=False, with_rejects=False).report()
 
 
 def sync_change_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """What the last run's merge did to every serving row, across the five tables."""
-    run = run_catalog_sync(spark, base_dir, with_images=False, with_gate=False)
+    run = run_catalog_sync(spark, base_dir, with_images=False, with_rejects=False)
     out = None
     for table in TABLES:
         part = mg.change_labels(run.labelled(table), SPECS[table])
@@ -311,36 +343,39 @@ def sync_change_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def deactivate_missing_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """For the last run: products each soft-delete rule would deactivate."""
-    last = read_table(spark, base_dir, "feed_payloads", ["run_id"]).agg(F.max("run_id")).first()[0]
-    run = run_catalog_sync(
-        spark, base_dir, tables=["products"], with_images=False, with_gate=False, last_run=last - 1
+    run = run_catalog_sync(spark, base_dir, tables=["products"], with_images=False, with_rejects=False)
+    last = run.runs[-1]
+    staging = run.staging("products").where(F.col("run_id") == last).drop("run_id")
+    applied = run.applied("products").where(F.col("run_id") == last)
+    before = (
+        run.state("products", run.runs[-2]) if len(run.runs) > 1
+        else mg.empty_state(spark, SPECS["products"], staging.schema)
     )
-    pages = catalog_pages(spark, base_dir).where(F.col("run_id") == last)
-    applied = qa.applied_tenants(pages, feeds.unusable_pages(pages))
-    staging = staging_of("products", pages).drop("run_id")
-    before = run.state("products") if run.runs else mg.empty_state(spark, SPECS["products"], staging.schema)
     return mg.deactivation_candidates(before, staging, SPECS["products"], applied)
 
 
+def split_catalog_sync(spark: SparkSession, base_dir: str, jobs: Sequence[Sequence[str]] = SPLIT_JOBS) -> DataFrame:
+    """The catalog sync as several jobs over one state: which job applied each run to each table, and its figures."""
+    job_dir = new_job_dir(spark, "catalog_sync")
+    parts = [
+        run_catalog_sync(spark, base_dir, tables, job_dir=job_dir, with_images=False, with_rejects=False)
+        .new_report().select(F.lit(number).alias("job"), *REPORT_COLUMNS)
+        for number, tables in enumerate(jobs, start=1)
+    ]
+    return reduce(DataFrame.unionByName, parts).drop("insert_update", "status_not_null_count")
+
+
 def snapshot_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run, tenant and check: staged row counts and whether the snapshot may merge."""
-    pages = catalog_pages(spark, base_dir)
-    counts = {
-        "products": ex.extract_products(pages),
-        "groups": ex.extract_group_codes(pages),
-        "group_events": ex.extract_group_events(pages),
-        "group_products": ex.extract_group_products(pages),
-        "events": ex.extract_events(pages),
-        "days": ex.extract_day_events(pages),
-    }
-    return qa.snapshot_gate(pages, feeds.unusable_pages(pages), counts)
+    pages = feeds.landed_pages(spark, base_dir, GATED_OPERATIONS)
+    return qa.snapshot_gate(pages, gate_counts(pages, {}))
 
 
 def tenant_calendar_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run, tenant and horizon day: answered, failed or missing day searches."""
-    pages = feeds.landed_pages(spark, base_dir)
-    day_pages = feeds.parsed_pages(pages, "SearchEvent")
-    return qa.tenant_calendar_gaps(pages, day_pages, ex.extract_day_events(pages))
+    landed = read_table(spark, base_dir, "feed_payloads")
+    searches = feeds.landed_pages(spark, base_dir, ["SearchEvent"])
+    return qa.tenant_calendar_gaps(landed, feeds.parsed_pages(searches, "SearchEvent"), ex.extract_day_events(searches))
 
 
 def unusable_pages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -177,6 +177,46 @@ def apply_category_runs(state: DataFrame, pages: DataFrame, job_dir: str) -> Dat
     return written
 
 
+def apply_event_runs(state: DataFrame, arrivals: DataFrame, scope: hy.Scope, job_dir: str) -> DataFrame:
+    """Apply the event runs among ``arrivals`` that ``job_dir`` has not had yet; return the stored master.
+
+    ``state`` is the master before the first run and is read only then. In each
+    run, a tenant without detail pages, or with an unusable one, stays as it was.
+    The next state goes to a new folder and the ledger row that makes it current
+    comes last, so a failure leaves the previous state in place. A run older than
+    the last one applied has been overtaken and changes nothing.
+    """
+    spark = state.sparkSession
+    ledger = read_if_written(spark, f"{job_dir}/ledger", "run_id bigint, folder string")
+    # One row per run.
+    rows = ledger.collect() if ledger is not None else []
+    newest = max(rows, key=lambda r: r.run_id, default=None)
+    details = arrivals.where(F.col("operation") == "ReadEventDetail")
+    if newest:
+        state = read_written(spark, f"{job_dir}/events/{newest.folder}", state.schema)
+        details = details.where(F.col("run_id") > newest.run_id)
+    else:
+        # Of rows that share a key, the highest id counts.
+        rest = [c for c in state.columns if c not in ("workstation_ak", "event_ak")]
+        best = state.groupBy("workstation_ak", "event_ak").agg(F.max_by(F.struct(*rest), "event_id").alias("_r"))
+        state = best.select("workstation_ak", "event_ak", "_r.*").select(*state.columns)
+    folder = uuid.uuid4().hex
+    opened = feeds.open_pages(details, ["ReadEventDetail"], keep=["arrival_id", "landed_at"])
+    pages = feeds.last_opened(write_parquet(opened, f"{job_dir}/pages/{folder}"))
+    runs = [r.run_id for r in pages.select("run_id").distinct().collect()]
+    if not runs:
+        return state
+    usable = (
+        pages.groupBy("run_id", "workstation_ak").agg(F.count("kind").alias("unusable")).where("unusable = 0")
+        .join(F.broadcast(scope.tenants.select(F.col("key").alias("workstation_ak"))), "workstation_ak", "left_semi")
+    )
+    source = ex.flatten_event_details(ex.event_detail_records(pages))
+    written = write_parquet(hy.refresh_stored(state, source, usable, scope).select(*state.columns), f"{job_dir}/events/{folder}")
+    entries = spark.createDataFrame([(run, folder) for run in runs], "run_id bigint, folder string").coalesce(1)
+    write_parquet(entries, f"{job_dir}/ledger", mode="append")
+    return written
+
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -284,6 +324,15 @@ def refresh_stored_categories(spark: SparkSession, base_dir: str, job_dir: str |
     )
 
 
+def refresh_stored_events(
+    spark: SparkSession, base_dir: str, tenants: str = "all", events: str = "all", job_dir: str | None = None
+) -> DataFrame:
+    """The stored event master after every newly arrived run of the detailed event feed."""
+    t = Tables(spark, base_dir)
+    scope = hy.resolve_scope(t.channels, tenants, events)
+    return apply_event_runs(t.event_master, t.arriving_pages, scope, job_dir or new_job_dir(spark, "event_master"))
+
+
 def category_masks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The masks of every account category, from the last run that sent it."""
     return run_category_sync(spark, base_dir).masks.select("category_ak", "mask_pos", "mask", "run_id")

@@ -20,7 +20,7 @@ LINKS = {
 
 def broken_catalog_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active calendar and group entries whose event or product the tenant no longer has."""
-    run = run_catalog_sync(spark, base_dir, with_images=False, with_gate=False)
+    run = run_catalog_sync(spark, base_dir, with_images=False, with_rejects=False)
     return reduce(
         DataFrame.unionByName,
         [
@@ -32,11 +32,11 @@ def broken_catalog_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def catalog_image_assets(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored event images with the run and tenant that supplied them and their size."""
-    run = run_catalog_sync(spark, base_dir, tables=["events"], with_gate=False)
+    run = run_catalog_sync(spark, base_dir, tables=["events"], with_rejects=False)
     return sf.stored_images(run.images())
 
 
 def published_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     """What the ticket site shows per tenant and day after the last run."""
-    run = run_catalog_sync(spark, base_dir, tables=["events", "events_by_day"], with_gate=False)
+    run = run_catalog_sync(spark, base_dir, tables=["events", "events_by_day"], with_rejects=False)
     return sf.published_calendar(run.state("events_by_day"), run.state("events"), run.images())

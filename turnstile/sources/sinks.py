@@ -13,8 +13,11 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+BROADCAST_ROWS = 500_000
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints and job state."""
@@ -73,5 +76,6 @@ def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame |
         raise
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def short_list(narrow: DataFrame) -> DataFrame:
+    """``narrow`` (a few short columns), marked for broadcasting only if it has at most ``BROADCAST_ROWS`` rows."""
+    return F.broadcast(narrow) if narrow.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else narrow

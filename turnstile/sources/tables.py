@@ -62,6 +62,15 @@ TABLE_SCHEMAS: dict[str, str] = {
         "run_id bigint, workstation_ak string, operation string, request_key string, page_no bigint, "
         "ok boolean, fetched_at timestamp_ntz, payload string"
     ),
+    "arriving_pages": (
+        "arrival_id bigint, run_id bigint, workstation_ak string, operation string, request_key string, "
+        "page_no bigint, ok boolean, fetched_at timestamp_ntz, landed_at timestamp_ntz, payload string"
+    ),
+    "run_notices": "notice_id bigint, run_id bigint, pages bigint, noticed_at timestamp_ntz",
+    "event_master": (
+        "event_id bigint, workstation_ak string, event_ak string, code string, status int, location_ak string, "
+        "location_code string, start_ts timestamp_ntz, end_ts timestamp_ntz, first_sellable_ts timestamp_ntz"
+    ),
 }
 
 
