@@ -41,7 +41,7 @@ GROUP_TOKENS = 16  # of a document's tokens, so many of the highest weight choos
 TIE_BITS = 14  # and documents with the same leaders are split at random
 DEALT = 100  # documents sampled for each shard to place its borders
 K1, B = 1.2, 0.75  # BM25: saturation of repeated tokens, and weight of the length
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000  # encoded words that a task keeps, about 60 MB
 TEXTS_AT_ONCE = 500
 WORDS_AT_ONCE = 500
 BORDER = "|"  # one token of its own, which no other text gives
@@ -49,10 +49,6 @@ ID_TYPE = "<u4"
 
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to tokenizers
 
-# Encoded words of one tokenizer, kept while the Python worker lives: its next tasks start with them.
-_known: dict[str, bytes] = {}
-_encoders: dict[int, Callable[[list[str]], list[np.ndarray]]] = {}
-
 
 def ascii_encoder(tokenizer: Tokenizer) -> Callable[[str], np.ndarray] | None:
     """A faster way to the same ids for printable ASCII text, or None if the tokenizer has none.
@@ -85,12 +81,10 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.ndarray]]
 
     The tokenizer must treat white space only as a border between words (it
     drops it and never merges across it) and ignore the case of A-Z. Then a
-    text's ids are those of its words in turn, and each word is encoded once.
+    text's ids are those of its words in turn, and each word is encoded once while
+    the function lives.
     """
-    if (kept := _encoders.get(hash(tokenizer_json))) is not None:
-        return kept
-    _encoders.clear()
-    _known.clear()
+    known: dict[str, bytes] = {}
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     tokenizer = Tokenizer.from_str(tokenizer_json)
     end = np.array([END_OF_DOCUMENT], ID_TYPE).tobytes()
@@ -112,26 +106,25 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.ndarray]]
             ends = (4 * np.flatnonzero(ids == border)).tolist()
             held = ids.tobytes()
             begins = [0, *(at + 4 for at in ends[:-1])]
-            _known.update((word, held[a:b]) for word, a, b in zip(part, begins, ends, strict=True))
+            known.update((word, held[a:b]) for word, a, b in zip(part, begins, ends, strict=True))
 
     def encode(texts: list[str]) -> list[np.ndarray]:
         out = []
         for start in range(0, len(texts), TEXTS_AT_ONCE):
             held = [words_of(text) for text in texts[start : start + TEXTS_AT_ONCE]]
-            if len(_known) > CACHED_WORDS:
-                _known.clear()
+            if len(known) > CACHED_WORDS:
+                known.clear()
             plain, other = [], []
-            for word in set().union(*held).difference(_known):
+            for word in set().union(*held).difference(known):
                 if BORDER in word or not word:
-                    _known[word] = ids_of(word).tobytes()
+                    known[word] = ids_of(word).tobytes()
                 else:
                     (plain if word.isascii() and word.isprintable() else other).append(word)
             learn(plain, ascii_ids_of)
             learn(other, ids_of)
-            out += [np.frombuffer(b"".join(map(_known.__getitem__, words)) + end, ID_TYPE) for words in held]
+            out += [np.frombuffer(b"".join(map(known.__getitem__, words)) + end, ID_TYPE) for words in held]
         return out
 
-    _encoders[hash(tokenizer_json)] = encode
     return encode
 
 
