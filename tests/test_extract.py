@@ -1,9 +1,11 @@
 import os
+import re
 
 import pytest
 
 from turnstile.operators import extract as ex
 from turnstile.plans import catalog
+from turnstile.settings import CATALOG_TENANTS
 from turnstile.sources import feeds
 
 from . import feed_reference as ref
@@ -108,10 +110,26 @@ def test_group_positions_continue_across_pages(spark):
     assert got == {"A": 2, "B": 1}
 
 
-def test_images_skip_bad_hex_and_latest_tenant_wins(spark, sf001):
-    images = catalog.decode_event_images(spark, sf001).collect()
-    assert images and all(len(r.content) > 0 for r in images)
-    assert len({(r.run_id, r.path) for r in images}) == len(images)
+def test_images_skip_bad_hex_and_latest_tenant_wins(feed):
+    _, pages, raw = feed
+    found = {}
+    for p, pos, rec in ref.records(raw, "ReadImageByAK", "image"):
+        value = ref.text(rec, "value") or ""
+        if value and len(value) % 2 == 0 and re.fullmatch("[0-9A-Fa-f]+", value):
+            found.setdefault((p["run_id"], p["workstation_ak"], p["request_key"]), []).append(
+                ((p["page_no"], p["fetched_at"], pos), bytes.fromhex(value))
+            )
+    best = {}
+    for run, tenant, page_no, pos, event, _, _, *photos in ref.events(raw):
+        for lang, photo in zip(("en", "fr"), photos):
+            for order, content in found.get((run, tenant, photo), []):
+                place = CATALOG_TENANTS.index(tenant) if tenant in CATALOG_TENANTS else -1
+                row = ((place, page_no, pos, *order), tenant, content)
+                best[run, lang, event] = max(best.get((run, lang, event), row), row)
+    got = {(r.run_id, r.lang, r.event_ak): (r.workstation_ak, bytes(r.content))
+           for r in ex.decode_event_images(ex.extract_events(pages), pages).collect()}
+    assert got == {k: v[1:] for k, v in best.items()}
+    assert got
 
 
 def _last_products(raw):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from turnstile.operators import outbox as ob
 from turnstile.plans import visits
+from turnstile.sources.tables import TABLE_SCHEMAS
 
 from .helpers import assert_same_rows, spark_rows
 
@@ -163,3 +164,32 @@ def test_dispatch_holds_each_message_once_with_its_own_slot_and_a_lasting_key(sp
     assert sorted(r.send_at for r in first) == [start + dt.timedelta(seconds=3 * k) for k in range(len(first))]
     assert len({r.message_key for r in first}) == len(first)
     assert {r.message_key for r in first} == {r.message_key for r in again}
+
+
+def test_jobs_leave_the_files_of_other_days_alone(spark, sf001, tmp_path):
+    def files():
+        return {p: p.stat().st_mtime_ns for p in tmp_path.rglob("part-*.parquet") if "processing_date=" in str(p)}
+
+    t = visits.Tables(spark, sf001)
+    stored = visits.DailyTable(t.visit_outbox.select(*ob.OUTBOX_COLUMNS), str(tmp_path))
+    before = spark_rows(stored.read())
+    visits.run_prepare(spark, sf001, "2024-02-01", outbox=stored)
+    first = files()
+    assert first and all("processing_date=2024-02-01" in str(p) for p in first)
+    visits.run_prepare(spark, sf001, D_AS_OF, outbox=stored)
+    visits.run_execute(spark, sf001, D_AS_OF, outbox=stored)
+    later = files()
+    assert first.items() <= later.items()
+    assert all(f"processing_date={D_AS_OF}" in str(p) for p in later.keys() - first.keys())
+    ours = F.col("processing_date").isin(dt.date(2024, 2, 1), D_AS_OF)
+    assert spark_rows(stored.read().where(~ours)) == [r for r in before if r[3] not in (dt.date(2024, 2, 1), D_AS_OF)]
+
+    # A report on one row rewrites the day of that row.
+    row = stored.read().where(F.col("processing_date") == D_AS_OF).first()
+    report = spark.createDataFrame(
+        [(1, [row.outbox_id, -5], 1, True, None, dt.datetime(2024, 2, 15, 12))], TABLE_SCHEMAS["send_results"]
+    )
+    after = visits.run_outcomes(stored, report)
+    assert spark_rows(after) == spark_rows(ob.apply_outcomes(after, report))
+    assert after.where(F.col("outbox_id") == row.outbox_id).first().email_sent == 1
+    assert all(f"processing_date={D_AS_OF}" in str(p) for p in files().keys() - later.keys())

@@ -50,7 +50,7 @@ def test_calendar_places_events_of_a_day_and_leaves_out_switched_off_ones(spark)
 
 
 def test_jobs_agree_with_the_serving_tables(spark, sf001):
-    run = catalog.run_catalog_sync(spark, sf001, with_gate=False)
+    run = catalog.run_catalog_sync(spark, sf001, with_rejects=False)
     state = {t: [r.asDict() for r in run.state(t).collect()] for t in catalog.TABLES}
     expected = {}
     for table, (target, key) in storefront.LINKS.items():

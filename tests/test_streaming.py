@@ -1,6 +1,7 @@
 import datetime as dt
 
-from turnstile.streaming import usage
+from turnstile.plans.catalog import applied_runs
+from turnstile.streaming import snapshots, usage
 from turnstile.streaming.state import ChangeLog
 
 from .helpers import spark_rows
@@ -73,3 +74,13 @@ def test_outcome_stream_equals_batch_fold(spark, tmp_path):
     sent = {r.outbox_id: (r.email_sent, r.email_error) for r in outcomes.outbox_state(
         spark, str(tmp_path / "state"), outbox).collect()}
     assert sent == {2: (0, "bounce"), 3: (1, ""), 4: (0, None), 9: (1, "")}
+
+
+def test_an_overtaken_run_is_refused_once_and_later_ones_go_on(spark, sf001, tmp_path):
+    pages_dir, job_dir = str(tmp_path / "pages"), str(tmp_path / "catalog")
+    pages = spark.read.parquet(f"{sf001}/feed_payloads.parquet")
+    pages.write.partitionBy("run_id").parquet(pages_dir)
+    for runs in ([2], [1, 3], [1]):
+        snapshots.apply_completed_runs(spark, runs, pages_dir, job_dir, ["stat_groups"])
+    done = applied_runs(spark, job_dir)
+    assert (done["stat_groups"], done["refused"]) == ({2, 3}, {1})

@@ -38,6 +38,7 @@ from ..settings import (
     OBJTYPE_PRODUCT_NAME,
 )
 from ..sources.feeds import page_records, parsed_pages
+from ..sources.sinks import short_list
 
 RECORD_KEY = ("run_id", "workstation_ak", "page_no", "pos")
 
@@ -232,6 +233,9 @@ def event_rejects(pages: DataFrame) -> DataFrame:
     return rejected(classify_events(pages), "event_ak")
 
 
+IMAGE_COLUMNS = ("run_id", "path", "lang", "event_ak", "workstation_ak", "content")
+
+
 def decode_event_images(
     events: DataFrame, pages: DataFrame, tenants: Sequence[str] = CATALOG_TENANTS
 ) -> DataFrame:
@@ -240,7 +244,8 @@ def decode_event_images(
     Each language's photo key is joined to the image pages of the same run and
     tenant. A value that is not even-length hex yields no image but does not
     reject the event. Where several tenants supply one path, the tenant latest
-    in ``tenants`` wins.
+    in ``tenants`` wins. Winners are chosen by their keys; only then are bytes
+    looked up, for the winners alone.
     """
     lang_keys = F.array(
         *[F.struct(F.lit(lang).alias("lang"), F.col(f"photo_{lang}").alias("photo_key")) for lang, _ in IMAGE_LANGUAGES]
@@ -248,31 +253,33 @@ def decode_event_images(
     wanted = events.select(
         "run_id", "workstation_ak", "event_ak", "page_no", "pos", F.explode(lang_keys).alias("k")
     ).select("run_id", "workstation_ak", "event_ak", "page_no", "pos", "k.lang", "k.photo_key")
-    images = page_records(pages, "ReadImageByAK").select(
+    record = ["page_id", "page_id2", "image_pos"]
+    images = page_records(pages, "ReadImageByAK", keep=record[:2]).select(
         "run_id",
         "workstation_ak",
         F.col("request_key").alias("photo_key"),
         F.col("page_no").alias("image_page_no"),
         F.col("fetched_at").alias("image_fetched_at"),
         F.col("pos").alias("image_pos"),
+        *record[:2],
         decode_hex(first_text(_rec()["value"])).alias("content"),
     ).where(F.col("content").isNotNull())
-    candidates = wanted.join(images, ["run_id", "workstation_ak", "photo_key"]).select(
+    candidates = wanted.join(images.drop("content"), ["run_id", "workstation_ak", "photo_key"]).select(
         "run_id",
         F.concat_ws("/", "lang", F.concat("event_ak", F.lit(".jpg"))).alias("path"),
         "lang",
         "event_ak",
         "workstation_ak",
-        "content",
         tenant_position(tenants).alias("tenant_pos"),
-        "page_no", "pos", "image_page_no", "image_fetched_at", "image_pos",
+        "page_no", "pos", "image_page_no", "image_fetched_at", *record,
     )
-    return dedupe_ordered(
+    winners = dedupe_ordered(
         candidates,
         ["run_id", "path"],
-        ["tenant_pos", "page_no", "pos", "image_page_no", "image_fetched_at", "image_pos"],
-        ["lang", "event_ak", "workstation_ak", "content"],
-    ).select("run_id", "path", "lang", "event_ak", "workstation_ak", "content")
+        ["tenant_pos", "page_no", "pos", "image_page_no", "image_fetched_at", "image_pos", "page_id", "page_id2"],
+        ["lang", "event_ak", "workstation_ak", *record],
+    )
+    return images.select(*record, "content").join(short_list(winners), record).select(*IMAGE_COLUMNS)
 
 
 # -------------------------------------------------------- day event search

@@ -40,9 +40,11 @@ def _null_safe_join(left: DataFrame, right: DataFrame, key, how: str) -> DataFra
     return left.join(right, cond, how)
 
 
-def enqueue_audience(outbox: DataFrame, audience: DataFrame) -> DataFrame:
+def enqueue_audience(outbox: DataFrame, audience: DataFrame, queued: DataFrame | None = None) -> DataFrame:
     """New outbox rows for audience keys not yet queued, one per key (lowest rule, then earliest usage day, wins).
 
+    ``queued`` holds the outbox rows of the audience's processing day, where the
+    caller has them apart; of all others only the largest id is read then.
     Ids continue after the largest existing id, so they collide with none;
     numbering runs in hash buckets, so no single task sees all new rows.
     """
@@ -51,7 +53,7 @@ def enqueue_audience(outbox: DataFrame, audience: DataFrame) -> DataFrame:
         F.min_by(F.struct(*[F.col(c) for c in cols if c not in OUTBOX_KEY]), F.struct("rule_pos", "usage_date")).alias("_r")
     )
     first = first.select(*OUTBOX_KEY, "_r.*")
-    new = _null_safe_join(first, outbox.select(*OUTBOX_KEY), OUTBOX_KEY, "left_anti")
+    new = _null_safe_join(first, (outbox if queued is None else queued).select(*OUTBOX_KEY), OUTBOX_KEY, "left_anti")
     # One aggregate value reaches the driver: the largest id in use.
     base = outbox.agg(F.max("outbox_id")).first()[0] or 0
     numbered = number_rows(new, [F.col(k) for k in OUTBOX_KEY], "_n", start=base + 1, ordered=False)

@@ -5,7 +5,7 @@ replayed in one pass from its last committed state and written partitioned
 by run; the ledger, which lists the runs of each table, is appended last, so a
 failure part-way through raises and leaves the committed state intact. Jobs for
 different tables share the state folder: none misses or repeats a run. A run's
-pages are parsed once and stored as typed records by run and operation; staging,
+pages are parsed once and stored as typed records by run; staging,
 gate, rejects and merges read those.
 """
 
@@ -138,9 +138,10 @@ class CatalogRun:
         return read_written(self.spark, f"{self.job_dir}/quarantine/{table}", schema, ["run_id"])
 
     def images(self) -> DataFrame:
-        pages = _no_pages(self.spark)
-        schema = ex.decode_event_images(ex.extract_events(pages), pages).schema
-        return read_written(self.spark, f"{self.job_dir}/images", schema, ["run_id", "lang"])
+        types = {"run_id": "bigint", "content": "binary"}
+        schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in ex.IMAGE_COLUMNS)
+        none = self.spark.createDataFrame([], schema)
+        return read_written(self.spark, f"{self.job_dir}/images", none.schema, ["run_id", "lang"])
 
 
 def applied_runs(spark: SparkSession, job_dir: str) -> dict[str, set[int]]:
@@ -159,7 +160,7 @@ def committed_runs(spark: SparkSession, job_dir: str, tables: Sequence[str] = TA
     return set.intersection(*[done[t] for t in tables])
 
 
-def _commit(spark: SparkSession, job_dir: str, runs_of: dict[str, Sequence[int]]) -> None:
+def commit(spark: SparkSession, job_dir: str, runs_of: dict[str, Sequence[int]]) -> None:
     """Record finished runs in one file, so that all of them count or none."""
     rows = [(table, run) for table, runs in runs_of.items() for run in runs]
     ledger = spark.createDataFrame(rows, "table_name string, run_id bigint").coalesce(1)
@@ -208,9 +209,10 @@ def run_catalog_sync(
     if fresh:
         # Every later step, also of other jobs, reads typed records from here.
         own = landed.where(F.col("run_id").isin(*fresh) & F.col("operation").isin(*GATED_OPERATIONS))
-        feeds.store_pages(own, kept, GATED_OPERATIONS, ["run_id", "operation"])
-    opened = feeds.read_stored(spark, kept, GATED_OPERATIONS, ["run_id", "operation"])
-    opened = feeds.each_once(opened.where(F.col("run_id").isin(*needed)))
+        opened = feeds.store_pages(own, kept, GATED_OPERATIONS, ["run_id"])
+    if fresh != needed:
+        opened = feeds.read_stored(spark, kept, GATED_OPERATIONS, ["run_id"])
+        opened = feeds.each_once(opened.where(F.col("run_id").isin(*needed)))
 
     staged = {
         table: write_parquet(
@@ -227,10 +229,11 @@ def run_catalog_sync(
         )
         if with_rejects:
             write_quarantine(first, job_dir)
-        _commit(spark, job_dir, {"gate": fresh})
+        commit(spark, job_dir, {"gate": fresh})
 
     # All pending runs of a table are replayed in one pass from its last
     # committed state; the ledger rows, written last, commit them.
+    reports = []
     for table in staged:
         previous = max((r for r in done[table] if r < new[table][0]), default=None)
         base = result.state(table, previous) if previous is not None else None
@@ -240,10 +243,10 @@ def run_catalog_sync(
             partition_by=["run_id"],
             mode="overwrite",
         )
-        report = mg.replay_reports(labelled.where(F.col("run_id").isin(*new[table])), table, new[table])
-        write_parquet(
-            report.select(*REPORT_COLUMNS), f"{job_dir}/report", partition_by=["table_name", "run_id"], mode="overwrite"
-        )
+        reports.append(mg.replay_reports(labelled.where(F.col("run_id").isin(*new[table])), table, new[table]))
+    if reports:
+        report = reduce(DataFrame.unionByName, reports).select(*REPORT_COLUMNS)
+        write_parquet(report, f"{job_dir}/report", partition_by=["table_name", "run_id"], mode="overwrite")
     if images:
         raw = landed.where(F.col("run_id").isin(*images) & (F.col("operation") == "ReadImageByAK"))
         shown = feeds.store_pages(raw, f"{new_job_dir(spark, 'pages')}/images", ["ReadImageByAK"])
@@ -255,7 +258,7 @@ def run_catalog_sync(
             mode="overwrite",
         )
     # Last of all: what is committed is complete, images included.
-    _commit(spark, job_dir, {**{t: new[t] for t in staged}, "images": images})
+    commit(spark, job_dir, {**{t: new[t] for t in staged}, "images": images})
     return result
 
 

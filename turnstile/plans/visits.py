@@ -5,8 +5,8 @@ overrides addresses from closed web carts and suppresses sales with an event
 cart, for all of the day's rows. ``execute`` repeats the corrections, collapses
 pending rows into messages, schedules them and writes the dispatch table a
 sender consumes; sender outcomes come back through :func:`apply_outcomes` (or
-its streaming form). Every job writes the next outbox state to a new folder
-under the session's checkpoint directory and never rewrites its input.
+its streaming form). The outbox is kept by processing day: a job reads and writes
+its own day and leaves the files of all others alone.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import as_date
+from ..functions.text import as_date, date_lit
 from ..operators import outbox as ob
 from ..settings import DEFAULT_AS_OF
+from ..sources.daily import DailyTable
 from ..sources.sinks import new_job_dir, write_parquet
 from ..sources.tables import Tables
 from .audience import campaign_audience
@@ -37,9 +38,11 @@ class OutboxRun:
 
     spark: SparkSession
     job_dir: str
+    stored: DailyTable
 
     def outbox(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.job_dir}/outbox")
+        """The outbox of all days after this run."""
+        return self.stored.read()
 
     def corrections(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.job_dir}/corrections")
@@ -54,36 +57,44 @@ class OutboxRun:
         return self.spark.read.parquet(f"{self.job_dir}/reports/{name}")
 
 
+def _stored_outbox(outbox: DataFrame | DailyTable | None, tables: Tables, job_dir: str) -> DailyTable:
+    """The outbox as kept by day; a plain table is the state before the first job."""
+    if isinstance(outbox, DailyTable):
+        return outbox
+    return DailyTable((tables.visit_outbox if outbox is None else outbox).select(*ob.OUTBOX_COLUMNS), f"{job_dir}/outbox")
+
+
 def run_prepare(
     spark: SparkSession,
     base_dir: str,
     as_of: dt.date | str = DEFAULT_AS_OF,
-    outbox: DataFrame | None = None,
+    outbox: DataFrame | DailyTable | None = None,
     job_dir: str | None = None,
 ) -> OutboxRun:
-    """Enqueue the day's audience, then correct the day's addresses; write the next outbox.
+    """Enqueue the day's audience, then correct the day's addresses; write the day's part of the outbox.
 
     ``outbox`` is the current outbox state (default: the ``visit_outbox``
-    table of ``base_dir``). Rows of other processing days are copied unchanged.
+    table of ``base_dir``); pass the ``stored`` one of an earlier run to continue it.
     """
     as_of = as_date(as_of)
     t = Tables(spark, base_dir)
-    current = (outbox if outbox is not None else t.visit_outbox).select(*ob.OUTBOX_COLUMNS)
     job_dir = job_dir or new_job_dir(spark, "prepare_visit_messages")
+    stored = _stored_outbox(outbox, t, job_dir)
+    current = stored.read()
+    today = current.where(F.col("processing_date") == date_lit(as_of))
     audience = campaign_audience(spark, base_dir, as_of)
-    new_rows = write_parquet(ob.enqueue_audience(current, audience), f"{job_dir}/enqueued")
-    appended = current.unionByName(new_rows)
-    corrected, counts = ob.correct_addresses(appended, t.web_carts, as_of)
-    write_parquet(corrected, f"{job_dir}/outbox")
+    new_rows = write_parquet(ob.enqueue_audience(current, audience, queued=today), f"{job_dir}/enqueued")
+    corrected, counts = ob.correct_addresses(today.unionByName(new_rows), t.web_carts, as_of)
     write_parquet(counts, f"{job_dir}/corrections")
-    return OutboxRun(spark, job_dir)
+    stored.replace(corrected, [as_of])
+    return OutboxRun(spark, job_dir, stored)
 
 
 def run_execute(
     spark: SparkSession,
     base_dir: str,
     as_of: dt.date | str = DEFAULT_AS_OF,
-    outbox: DataFrame | None = None,
+    outbox: DataFrame | DailyTable | None = None,
     job_dir: str | None = None,
     send_start: dt.time = dt.time(9, 0),
     content: DataFrame | None = None,
@@ -96,22 +107,35 @@ def run_execute(
     """
     as_of = as_date(as_of)
     t = Tables(spark, base_dir)
-    current = (outbox if outbox is not None else t.visit_outbox).select(*ob.OUTBOX_COLUMNS)
     job_dir = job_dir or new_job_dir(spark, "execute_visit_messages")
-    corrected, counts = ob.correct_addresses(current, t.web_carts, as_of)
-    corrected = write_parquet(corrected, f"{job_dir}/{'outbox' if content is None else 'corrected'}")
+    stored = _stored_outbox(outbox, t, job_dir)
+    today = stored.read().where(F.col("processing_date") == date_lit(as_of))
+    corrected, counts = ob.correct_addresses(today, t.web_carts, as_of)
+    corrected = stored.replace(corrected, [as_of])
     write_parquet(counts, f"{job_dir}/corrections")
     messages = ob.collapse_messages(ob.pending_outbox(corrected, as_of))
     if content is not None:
         bodies = write_parquet(ob.attach_bodies(messages, content, as_of), f"{job_dir}/bodies")
-        corrected = write_parquet(ob.fail_without_body(corrected, bodies), f"{job_dir}/outbox")
+        corrected = stored.replace(ob.fail_without_body(corrected, bodies), [as_of])
         messages = bodies.where(F.col("state") == "ready").drop("state")
     write_parquet(
         ob.build_dispatch(messages, dt.datetime.combine(as_of, send_start)), f"{job_dir}/dispatch"
     )
     write_parquet(ob.error_histogram(corrected, as_of), f"{job_dir}/reports/error_histogram")
     write_parquet(ob.delivery_by_content(corrected, as_of), f"{job_dir}/reports/delivery_by_content")
-    return OutboxRun(spark, job_dir)
+    return OutboxRun(spark, job_dir, stored)
+
+
+def run_outcomes(stored: DailyTable, send_results: DataFrame) -> DataFrame:
+    """Fold sender reports into the outbox, rewriting only the days whose messages they name."""
+    outbox = stored.read()
+    named = send_results.select(F.explode("outbox_ids").alias("outbox_id"))
+    days = outbox.select("outbox_id", "processing_date").join(named, "outbox_id", "left_semi")
+    # One value for each day.
+    touched = [r.processing_date for r in days.select("processing_date").distinct().collect()]
+    if touched:
+        stored.replace(ob.apply_outcomes(outbox.where(F.col("processing_date").isin(*touched)), send_results), touched)
+    return stored.read()
 
 
 # ------------------------------------------------------------------ jobs
@@ -197,9 +221,8 @@ def assign_send_slots(spark: SparkSession, base_dir: str, as_of: dt.date | str =
 def apply_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The outbox's delivery state after folding in every sender report."""
     t = Tables(spark, base_dir)
-    job_dir = new_job_dir(spark, "apply_outcomes")
-    nxt = write_parquet(ob.apply_outcomes(t.visit_outbox, t.send_results), f"{job_dir}/outbox")
-    return nxt.select("outbox_id", "email_sent", "email_error", "ids_sent_with_csv")
+    stored = _stored_outbox(None, t, new_job_dir(spark, "apply_outcomes"))
+    return run_outcomes(stored, t.send_results).select("outbox_id", "email_sent", "email_error", "ids_sent_with_csv")
 
 
 def error_histogram(spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:

@@ -174,19 +174,22 @@ def open_pages(
 
 
 def store_pages(
-    pages: DataFrame, path: str, operations: Sequence[str] = tuple(RECORD_LAYOUT), partition_by: Sequence[str] = ("operation",)
+    pages: DataFrame, path: str, operations: Sequence[str] = tuple(RECORD_LAYOUT), partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Open landed pages, write them to ``path`` and return them, each repeated landing once.
 
-    This is the only place where a job parses its pages.
+    This is the only place where a job parses its pages. XML packs well, so a few
+    small files may hold pages for many tasks: these are dealt out first.
     """
+    spark = pages.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < tasks:
+        pages = pages.repartition(tasks)
     opened = open_pages(pages, operations).withColumn("landing", F.monotonically_increasing_id())
     return each_once(write_parquet(opened, path, partition_by=partition_by, mode="overwrite"))
 
 
-def read_stored(
-    spark: SparkSession, path: str, operations: Sequence[str], partition_by: Sequence[str] = ("operation",)
-) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, operations: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
     """Pages that :func:`store_pages` wrote to ``path``, with the copies of repeated landings."""
     none = open_pages(spark.createDataFrame([], TABLE_SCHEMAS["feed_payloads"]), operations)
     return read_written(spark, path, none.withColumn("landing", F.lit(0).cast("bigint")).schema, partition_by)
@@ -195,8 +198,9 @@ def read_stored(
 def each_once(stored: DataFrame) -> DataFrame:
     """Stored pages without the later copies of a row that landed several times."""
     page = ["page_id", "page_id2"]
-    copies = stored.groupBy(*page).agg(F.min("landing").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = stored.select("landing", *page).join(copies, page).where("landing > first").select("landing", *page)
+    copies = Window.partitionBy(*page).orderBy("landing")
+    later = stored.select("landing", *page).withColumn("n", F.row_number().over(copies)).where("n > 1").drop("n")
+    later = write_parquet(later, f"{new_job_dir(stored.sparkSession, 'pages')}/repeated")
     return stored.join(short_list(later), ["landing", *page], "left_anti")
 
 
@@ -226,10 +230,13 @@ def parsed_pages(pages: DataFrame, operation: str) -> DataFrame:
     return own.where(F.col("kind").isNull()).select(*PAGE_COLUMNS, F.col(operation).alias("records"))
 
 
-def page_records(pages: DataFrame, operation: str) -> DataFrame:
-    """One row per record of the usable pages of ``operation``: page columns, ``pos``, ``rec``."""
+def page_records(pages: DataFrame, operation: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per record of the usable pages of ``operation``: page columns, ``pos``, ``rec``.
+
+    ``keep`` names further columns of opened pages to keep.
+    """
     own = open_pages(pages.where(F.col("operation") == operation), [operation])
-    return own.select(*PAGE_COLUMNS, F.posexplode(operation).alias("pos", "rec"))
+    return own.select(*PAGE_COLUMNS, *keep, F.posexplode(operation).alias("pos", "rec"))
 
 
 def unusable_pages(pages: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.catalog import TABLES, committed_runs, run_catalog_sync
+from ..plans.catalog import TABLES, applied_runs, commit, committed_runs, run_catalog_sync
 from ..settings import CATALOG_TENANTS
 
 COMPLETION_SCHEMA = "run_id bigint, completed_at timestamp_ntz"
@@ -36,13 +36,19 @@ def apply_completed_runs(
     tables: Sequence[str] = TABLES,
     tenants: Sequence[str] = CATALOG_TENANTS,
 ) -> None:
-    """Apply completed runs in order; a run older than one already applied is refused."""
-    done = committed_runs(spark, job_dir)
+    """Apply completed runs in order.
+
+    A run older than one already applied is recorded as refused, and changes
+    nothing: an old snapshot must not undo a newer one.
+    """
+    done = committed_runs(spark, job_dir, tables)
+    refused = applied_runs(spark, job_dir)["refused"]
     for run_id in sorted(set(run_ids)):
-        if run_id in done:
+        if run_id in done or run_id in refused:
             continue
         if done and run_id < max(done):
-            raise ValueError(f"run {run_id} completed after run {max(done)} was applied")
+            commit(spark, job_dir, {"refused": [run_id]})
+            continue
         # Pages land in one folder per run (run_id=<n>), so this reads only the run's files.
         pages = spark.read.schema(PAGE_SCHEMA).parquet(pages_dir).where(F.col("run_id") == run_id)
         run_catalog_sync(spark, None, tables=tables, tenants=tenants, job_dir=job_dir, pages=pages, runs=[run_id])
