@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 SHINGLE_WORDS = 5
-TEXT_BYTES = 8 << 20  # text hashed in one step; a longer text is a step of its own
+TEXT_BYTES = 1 << 20  # text hashed in one step, which takes some 50 times as much memory; a longer text is a step of its own
 
 _rng = np.random.default_rng(20240501)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
