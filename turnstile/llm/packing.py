@@ -41,7 +41,7 @@ GROUP_TOKENS = 16  # of a document's tokens, so many of the highest weight choos
 TIE_BITS = 14  # and documents with the same leaders are split at random
 DEALT = 100  # documents sampled for each shard to place its borders
 K1, B = 1.2, 0.75  # BM25: saturation of repeated tokens, and weight of the length
-CACHED_WORDS = 400_000  # encoded words that a task keeps, about 60 MB
+CACHED_WORDS = 150_000  # encoded words that a task keeps, about 20 MB
 TEXTS_AT_ONCE = 500
 WORDS_AT_ONCE = 500
 BORDER = "|"  # one token of its own, which no other text gives
@@ -140,7 +140,9 @@ def _cut(tokenizer_json):
         encode = word_encoder(tokenizer_json.value)
         counts = np.zeros(0, np.int64)
         docs = tokens = 0
-        for batch in batches:
+        # In small parts, as the ids and their copies take several times the memory of the texts.
+        parts = (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
+        for batch in parts:
             rows, start, length, crc, total, held, bags = [], [], [], [], [], [], []
             for i, ids in enumerate(encode([text or "" for text in batch.column(1).to_pylist()])):
                 present, times = np.unique(ids, return_counts=True)
