@@ -60,6 +60,14 @@ def test_exact_duplicates(docs, texts):
     assert sorted(r.doc_id for r in left.collect()) == sorted(max(ids) for ids in groups.values())
 
 
+def test_exact_duplicates_are_found_by_a_crowded_filter(docs, monkeypatch):
+    """With far too few slots every row may be repeated, and the result is the same."""
+    want = {tuple(r) for r in exact_dedup.mark_exact_duplicates(docs).collect()}
+    monkeypatch.setattr(exact_dedup, "MOST_BITS", 3)
+    assert {tuple(r) for r in exact_dedup.mark_exact_duplicates(docs).collect()} == want
+    assert exact_dedup.filter_bits(10**12) == 3
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     sets = []
     for text in texts:
@@ -188,6 +196,29 @@ def test_field_finds_what_patterns_miss():
     assert [text[a:b] for a, b in more["phone"]] == ["(212) 555-0188"]
 
 
+def test_field_reads_words_of_any_length_and_checks_cards():
+    """Made-up numbers: behind run-together letters, with unusual separators, with a wrong check digit."""
+    field = personal_data.fit_field()
+    texts = {
+        "x" * 1_000_000 + "(212) 555-0188 now": {"phone": ["(212) 555-0188"]},
+        "\u65e5" * 300_000: {},
+        "card 4111.1111.1111.1111 was used": {"card": ["4111.1111.1111.1111"]},
+        "parcel 4111111111111112 and 4111.1111.1111.1112 left": {},
+        "line +1 (212) 555-0188 4111111111111111 only": {"phone": ["+1 (212) 555-0188"], "card": ["4111111111111111"]},
+    }
+    for text, (_, more) in zip(texts, personal_data.find_spans(list(texts), field)):
+        assert {kind: [text[a:b] for a, b in spans] for kind, spans in more.items() if spans} == texts[text]
+
+
+def test_personal_data_columns(spark):
+    """Made-up rows: one of each kind, repeated, and texts without anything."""
+    text = "\u00e9 a.b@c.org 10.0.0.1 or 4111 1111 1111 1111, +1 212 555 0188."
+    rows = [(1, text), (1, text), (2, None), (3, "")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spans = "email:2:11,ip:12:20,card:24:43,phone:45:60"
+    assert sorted(tuple(r) for r in found) == [(1, 1, 1, 1, 1, spans, spans)] * 2 + [(i, 0, 0, 0, 0, "", "") for i in (2, 3)]
+
+
 @pytest.mark.parametrize(
     ("roles", "plan"),
     [("sua", "snunan"), ("uua", "unuman"), ("asu", None), ("xa", "unan"), ("a", "ai"), ("", "")],

@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 
 from turnstile.sources.sinks import new_job_dir, write_parquet
 
-# The filter has 2**FILTER_BITS slots. It is broadcast as one (index, word)
-# row for each 64 slots that hold a repeated one, so at most 2**19 rows, about
-# 16 MB, whatever the size of the corpus. Beyond some tens of millions of
-# rows the filter fills up: more rows shuffle, the result stays the same.
-FILTER_BITS = 25
+# The filter has at least SLOTS_PER_ROW slots for each row, so that about one row
+# in sixty without a copy is taken for repeated. It is broadcast as one
+# (index, word) row for each 64 slots that hold a repeated one: MOST_BITS bounds
+# that to 2**22 rows, some 130 MB, enough for thirty million rows. Beyond, more
+# and more rows shuffle their digests; the result stays the same.
+SLOTS_PER_ROW = 8
+MOST_BITS = 28
 FILTER_HASHES = 2
+# The copies of one text are spread over this many tasks.
+SALTS = 64
 
 
 def ascii_lower(text: Column) -> Column:
@@ -38,30 +42,34 @@ def text_digest(text: Column) -> Column:
     return F.sha2(ascii_lower(F.coalesce(text, F.lit(""))).cast("binary"), 256)
 
 
-def _slots(digest: Column) -> list[Column]:
+def filter_bits(rows: int) -> int:
+    """The logarithm of the filter's slots for a table of ``rows`` rows."""
+    return min(MOST_BITS, max(10, (SLOTS_PER_ROW * rows - 1).bit_length()))
+
+
+def _slots(digest: Column, bits: int) -> list[Column]:
     """The filter slots of a digest, one per hash function."""
-    slots = 1 << FILTER_BITS
-    return [F.pmod(F.xxhash64(digest, F.lit(i)), F.lit(slots)) for i in range(FILTER_HASHES)]
+    return [F.pmod(F.xxhash64(digest, F.lit(i)), F.lit(1 << bits)) for i in range(FILTER_HASHES)]
 
 
-def repeated_slots(digests: DataFrame) -> DataFrame:
+def repeated_slots(digests: DataFrame, bits: int) -> DataFrame:
     """Pass one: 64-slot words of the filter with a bit set where a slot was hit twice or more.
 
     The counts combine before the shuffle, so a digest that a third of all rows
     share arrives as one row per task.
     """
-    hits = digests.select(F.explode(F.array(*_slots(F.col("text_sha256")))).alias("slot"))
+    hits = digests.select(F.explode(F.array(*_slots(F.col("text_sha256"), bits))).alias("slot"))
     often = hits.groupBy("slot").agg(F.count(F.lit(1)).alias("hits")).where("hits > 1")
     return often.groupBy(F.shiftright("slot", 6).alias("word_index")).agg(
         F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("word")
     )
 
 
-def maybe_repeated(digests: DataFrame, words: DataFrame) -> DataFrame:
+def maybe_repeated(digests: DataFrame, words: DataFrame, bits: int) -> DataFrame:
     """Pass two: add ``maybe``, true where every slot of the row was hit repeatedly."""
     out = digests.withColumn("maybe", F.lit(True))
-    for slot in _slots(F.col("text_sha256")):
-        # At most 2**(FILTER_BITS - 6) rows: see FILTER_BITS.
+    for slot in _slots(F.col("text_sha256"), bits):
+        # At most 2**(MOST_BITS - 6) rows: see MOST_BITS.
         out = (
             out.withColumn("slot", slot)
             .withColumn("word_index", F.shiftright("slot", 6))
@@ -93,7 +101,8 @@ def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # The digests are read by both passes and by the grouping: written once, the
     # texts are hashed once and a lost executor costs only a read.
     digests = write_parquet(narrow, f"{new_job_dir(spark, 'exact_dedup')}/digests")
-    split = maybe_repeated(digests, repeated_slots(digests))
+    bits = filter_bits(digests.count())
+    split = maybe_repeated(digests, repeated_slots(digests, bits), bits)
     alone = split.where("not maybe").select(
         "doc_id",
         F.col("doc_id").alias("keep_id"),
@@ -101,11 +110,12 @@ def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.lit(True).alias("kept"),
         "text_sha256",
     )
-    repeated = split.where("maybe").drop("maybe")
-    groups = repeated.groupBy("text_sha256").agg(
-        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
-    )
-    grouped = repeated.join(groups, "text_sha256").select(
+    repeated = split.where("maybe").drop("maybe").withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
+    # A text's copies are summed up by salt and then by text, and get the sum back the same way.
+    parts = repeated.groupBy("text_sha256", "salt").agg(F.max("doc_id").alias("most"), F.count(F.lit(1)).alias("n"))
+    groups = parts.groupBy("text_sha256").agg(F.max("most").alias("keep_id"), F.sum("n").alias("group_size"))
+    known = parts.select("text_sha256", "salt").join(groups, "text_sha256")
+    grouped = repeated.join(known, ["text_sha256", "salt"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
     return alone.unionByName(grouped).withColumnRenamed("doc_id", id_col)
@@ -124,10 +134,11 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         text_digest(docs[text_col]).alias("text_sha256"),
     )
     digests = write_parquet(packed.drop("row"), f"{new_job_dir(spark, 'exact_dedup')}/digests")
-    words = repeated_slots(digests)
-    split = maybe_repeated(packed, words)
+    bits = filter_bits(digests.count())
+    words = repeated_slots(digests, bits)
+    split = maybe_repeated(packed, words, bits)
     stays = (
-        maybe_repeated(digests, words)
+        maybe_repeated(digests, words, bits)
         .where("maybe")
         .groupBy("text_sha256")
         .agg(F.max("doc_id").alias("keep_id"))
