@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.tables import join_listed, materialised
+from turnstile.llm.tables import join_listed, materialised, releasing
 
 # A text longer than this is scored like any other, but not learnt from.
 MAX_FIT_CHARS = 30_000
@@ -61,7 +61,7 @@ def score_texts(
 
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = narrow.schema["id"].dataType.simpleString()
-    return narrow.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
+    return narrow.mapInArrow(releasing(run), f"id {kind}, score double").withColumnRenamed("id", id_col)
 
 
 def keep_texts(
@@ -76,4 +76,4 @@ def keep_texts(
             texts = [text or "" for text in batch.column(place).to_pylist()]
             yield batch.filter(pa.array(score(texts) < below))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(releasing(run), docs.schema)

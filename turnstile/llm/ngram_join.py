@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.components import connected_components
 from turnstile.llm.shingles import shingle_sets
-from turnstile.llm.tables import join_listed, materialised
+from turnstile.llm.tables import join_listed, materialised, releasing
 
 PERCENT = 75  # two documents link when 100 * |intersection| >= PERCENT * |union|
 # Shingles found in several documents of one batch come last in the common
@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
     frequent = (
         texts.select("text")
-        .mapInArrow(_frequent, "shingle bigint, documents bigint")
+        .mapInArrow(releasing(_frequent), "shingle bigint, documents bigint")
         .groupBy("shingle")
         .agg(F.sum("documents").alias("documents"))
         .orderBy(F.desc("documents"), "shingle")
@@ -192,7 +192,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
     )
     ordered = frequent.select("shingle").toArrow().column(0).to_numpy().view(np.uint64)
     kind = "doc bigint, size bigint, digest binary, first array<bigint>, bits binary"
-    begun = materialised(texts.mapInArrow(_beginnings(ordered, percent), kind), "ngram_join")
+    begun = materialised(texts.mapInArrow(releasing(_beginnings(ordered, percent)), kind), "ngram_join")
 
     # One representative for equal sets; their beginnings are equal too.
     classes = materialised(
@@ -221,7 +221,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
     sets = materialised(
         join_listed(texts, near, F.col("doc") == F.col("node"))
         .select("node", "text")
-        .mapInArrow(_whole_sets, "node bigint, payload binary"),
+        .mapInArrow(releasing(_whole_sets), "node bigint, payload binary"),
         "ngram_join",
     )
     links = _links_in(near, sets, percent, exact=True)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from turnstile.llm.tables import materialised
+from turnstile.llm.tables import materialised, releasing
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
@@ -297,14 +297,14 @@ def _in_shards(rests: DataFrame, weight: np.ndarray, mean_length: float) -> Data
     leaders = context.broadcast(Leaders([_counted(*row) for row in sample], weight, mean_length))
     # Two numbers for each sampled document.
     some = rests.select("length", "ids", "bag").sample(min(1.0, DEALT * shards / count), seed=2)
-    keys = some.mapInArrow(_keyed(leaders), "key bigint, size bigint").toPandas()
+    keys = some.mapInArrow(releasing(_keyed(leaders)), "key bigint, size bigint").toPandas()
     keys["key"] += np.random.default_rng(0).integers(1 << TIE_BITS, size=len(keys))
     keys = keys.sort_values("key")
     total = keys["size"].cumsum().to_numpy()
     cuts = np.searchsorted(total, total[-1] * np.arange(1, shards) / shards)
     borders = context.broadcast(keys["key"].to_numpy()[cuts])
     fields = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in rests.schema)
-    dealt = rests.mapInArrow(_dealt(leaders, borders), f"{fields}, shard int")
+    dealt = rests.mapInArrow(releasing(_dealt(leaders, borders)), f"{fields}, shard int")
     return dealt.repartitionById(shards, "shard").drop("shard")
 
 
@@ -383,7 +383,7 @@ def pack_documents(
     # Encoding is the dear part, so its result is kept; what follows reads it twice.
     cut = materialised(
         texts.mapInArrow(
-            _cut(tokenizer),
+            releasing(_cut(tokenizer)),
             "doc bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids binary, bag binary",
         ),
         "packing",
@@ -392,7 +392,7 @@ def pack_documents(
     counts = (
         cut.where("start < 0")
         .select("length", "doc_tokens", "ids")
-        .mapInArrow(_token_counts, "token bigint, total bigint")
+        .mapInArrow(releasing(_token_counts), "token bigint, total bigint")
         .groupBy("token")
         .agg(F.sum("total").alias("total"))
         .toPandas()
@@ -407,14 +407,14 @@ def pack_documents(
     piece = "doc bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
     rests = cut.where((F.col("start") >= 0) & (F.col("length") < WINDOW))
     packed = _in_shards(rests, weight.value, mean_length).mapInPandas(
-        _pack(weight, mean_length), f"{piece}, sequence_id bigint, offset bigint, ids array<int>"
+        releasing(_pack(weight, mean_length)), f"{piece}, sequence_id bigint, offset bigint, ids array<int>"
     )
     # Numbers below zero, as the shards' windows count from zero.
     whole = (
         cut.where((F.col("start") >= 0) & (F.col("length") == WINDOW))
         .drop("bag")
         .withColumn("sequence_id", -1 - F.monotonically_increasing_id())
-        .mapInPandas(_whole, f"{piece}, sequence_id bigint, offset bigint, ids array<int>")
+        .mapInPandas(releasing(_whole), f"{piece}, sequence_id bigint, offset bigint, ids array<int>")
     )
     return packed.unionByName(whole).withColumnRenamed("doc", id_col)
 

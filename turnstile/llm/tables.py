@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +27,19 @@ def join_listed(rows: DataFrame, listed: DataFrame, on: Column, how: str = "inne
     if listed.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         listed = F.broadcast(listed)
     return rows.join(listed, on, how)
+
+
+def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``task`` over batches, handing the memory that it freed back to the system when it ends.
+
+    Python workers outlive their tasks. The C library keeps freed memory for
+    them, some hundred megabytes each, which other stages of the job then lack.
+    """
+
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+            library.malloc_trim(0)
+
+    return run

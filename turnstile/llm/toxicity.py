@@ -31,7 +31,7 @@ LEVEL = 12  # the lowest level whose search covers both dictionaries for inputs
 FRAME = "<window>"
 SHORTEST_PIECE = 4  # characters of a word that can tell toxic from ordinary text
 CACHED_WORDS = 500_000
-TEXTS_AT_ONCE = 2_000
+TEXTS_AT_ONCE = 250
 
 
 def words_of(text: str) -> set[str]:
