@@ -23,12 +23,17 @@ from ..settings import HOME_REGION_POSTAL_CLASS, SEGMENTS
 SALE_FLAGS = ("status_code", "approved", "validated", "completed", "operation")
 
 
-def valid_sales(bookings: DataFrame) -> DataFrame:
-    """Sales whose five status flags all equal 1 (a NULL flag fails)."""
+def is_valid_sale() -> Column:
+    """All five status flags equal 1 (a NULL flag fails)."""
     cond = F.lit(True)
     for flag in SALE_FLAGS:
         cond = cond & F.coalesce(F.col(flag) == 1, F.lit(False))
-    return bookings.where(cond).select(
+    return cond
+
+
+def valid_sales(bookings: DataFrame) -> DataFrame:
+    """Sales whose five status flags all equal 1."""
+    return bookings.where(is_valid_sale()).select(
         "sale_id", "sale_ak", "workstation_id", "reservation_ak", "account_id"
     )
 
