@@ -174,13 +174,16 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
 
     A document's set holds its distinct runs of five words, A-Z counting as a-z;
     a text of fewer words is one run. Two documents link when their sets'
-    intersection is at least ``percent`` of their union. ``component_id`` is the
-    smallest id reachable by links, the document itself included.
+    intersection is at least ``percent`` (25 to 100) of their union.
+    ``component_id`` is the smallest id reachable by links, the document itself
+    included.
 
     Null and empty texts and those without words have no set and link with
     nothing. Repeated rows link like copies. Ids must be whole numbers and not
     null. An empty table gives an empty result. Other columns are not read.
     """
+    if not 25 <= percent <= 100:
+        raise ValueError(f"percent must lie between 25 and 100, not {percent}: bitmaps of very unlike sizes are not compared")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
     frequent = (
         texts.select("text")

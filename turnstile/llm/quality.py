@@ -122,7 +122,7 @@ def _gradients(model: QualityModel, chunks: np.ndarray, ends: np.ndarray, low: n
 def fit_quality(sample: pd.DataFrame, seed: int = 0) -> QualityModel:
     """Train on ``sample`` (``text``, ``label`` 1 for good), by Adam with a falling rate.
 
-    An empty sample gives an untrained network, whose scores mean nothing.
+    An empty sample gives a network that scores every text 0.5.
     """
     rng = np.random.default_rng(seed)
     reach = CHANNELS * STEP
@@ -135,6 +135,9 @@ def fit_quality(sample: pd.DataFrame, seed: int = 0) -> QualityModel:
         "base": (1, 0.0),
     }
     model = QualityModel({name: rng.normal(0, scale, shape).astype(np.float32) for name, (shape, scale) in shapes.items()})
+    if sample.empty:
+        model.weights["out"][...] = 0
+        return model
     moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in model.weights.items()}
     texts = [chunks_of(text) for text in sample["text"]]
     low = 1 - sample["label"].to_numpy()
