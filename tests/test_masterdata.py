@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from turnstile.operators import hierarchy as hy
 from turnstile.plans import masterdata as md
 from turnstile.settings import CATALOG_TENANTS
 from turnstile.sources import feeds
+from turnstile.sources.tables import read_table
 
 from . import feed_reference as ref
 from .helpers import norm_rows, spark_rows
@@ -76,6 +78,40 @@ def test_counts_matrix_and_universe(refreshed, spark):
     assert universe == list(enumerate(first_seen, start=1))
 
 
+def test_matrix_cells_match_brute_force(refreshed, spark):
+    base, run, raw = refreshed
+    events, children = replay_events(raw)
+    events = [dict(zip(hy.EVENT_STATE_COLUMNS, row, strict=True)) for row in events]
+    children = [dict(zip(hy.CHILD_STATE_COLUMNS, row, strict=True)) for row in children]
+    active = {(e["workstation_ak"], e["event_ak"]) for e in events if e["status"] == 1}
+    held = Counter((c["workstation_ak"], c["event_ak"], c["kind"]) for c in children)
+    want = {
+        event: [held[t, event, kind] * ((t, event) in active) for t in CATALOG_TENANTS for kind in ("performance", "product")]
+        for _, event in active
+    }
+    names = [f"{k}_{i}" for i in range(1, len(CATALOG_TENANTS) + 1) for k in ("p", "q")]
+    matrix = hy.tenant_matrix(hy.child_counts(run.events(), run.children()))
+    assert {m.event_ak: [m[n] for n in names] for m in matrix.collect()} == want
+    assert spark_rows(md.pull_events_job(spark, base)) == spark_rows(matrix)
+
+
+def test_referenced_categories_match_brute_force(refreshed, spark):
+    base, run, raw = refreshed
+    kinds = defaultdict(set)
+    for row in replay_events(raw)[1]:
+        child = dict(zip(hy.CHILD_STATE_COLUMNS, row, strict=True))
+        if child["kind"] == "product" and child["detail_kind"] in ("account", "extinfo"):
+            kinds[child["detail_ak"]].add(child["detail_kind"])
+    known = read_table(spark, base, "account_categories")
+    want = [
+        (c.category_ak, c.category_id, c.code, c.type, sorted(kinds[c.category_ak]))
+        for c in known.collect()
+        if c.category_ak is not None and c.category_ak in kinds
+    ]
+    assert want
+    assert spark_rows(hy.referenced_categories(run.children(), known)) == norm_rows(want)
+
+
 CHANNELS = "channel_id bigint, channel_ak string, username string, op_area_id bigint, op_area_name string, is_online boolean"
 
 
