@@ -1,5 +1,6 @@
 """Text operators against brute force, round trips and held-out labels, on small rows with odd ones among them."""
 
+import hashlib
 import os
 import random
 import re
@@ -219,6 +220,18 @@ def test_personal_data_columns(spark):
     assert sorted(tuple(r) for r in found) == [(1, 1, 1, 1, 1, spans, spans)] * 2 + [(i, 0, 0, 0, 0, "", "") for i in (2, 3)]
 
 
+def test_personal_data_counts_what_the_patterns_find(spark, tmp_path):
+    """Made-up numbers: the second one only the field finds; it stands among the spans, not in the counts."""
+    text = "mail a.b@c.org or +1 212 555 0188. please call (212) 555-0188 before noon"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in queries.personal_data(spark, str(tmp_path)).collect()}
+    base = "email:5:14,phone:18:33"
+    assert found[1].spans == f"{base},phone:47:61"
+    assert found[1].base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+    assert [found[1][f"n_{kind}"] for kind in personal_data.KINDS] == [1, 0, 0, 1]
+    assert [found[2][f"n_{kind}"] for kind in personal_data.KINDS] == [0, 0, 0, 0]
+
+
 @pytest.mark.parametrize(
     ("roles", "plan"),
     [("sua", "snunan"), ("uua", "unuman"), ("asu", None), ("xa", "unan"), ("a", "ai"), ("", "")],

@@ -81,9 +81,10 @@ def formatted_chats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's personal data, with a digest of what the exact patterns find."""
+    """Every document's personal data, with the numbers and a digest of what the exact patterns find."""
     found = personal_data_spans.find_personal_data(read_table(spark, base_dir, "documents"))
-    return found.withColumn("base_sha256", F.sha2("patterns", 256)).drop("patterns")
+    counts = {f"n_{kind}": F.regexp_count("patterns", F.lit(f"{kind}:")).cast("bigint") for kind in personal_data_spans.KINDS}
+    return found.withColumns(counts | {"base_sha256": F.sha2("patterns", 256)}).drop("patterns")
 
 
 def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
