@@ -232,6 +232,14 @@ def test_personal_data_counts_what_the_patterns_find(spark, tmp_path):
     assert [found[2][f"n_{kind}"] for kind in personal_data.KINDS] == [0, 0, 0, 0]
 
 
+def test_neighbours_of_near_duplicates_share_as_much_as_a_link_takes(spark):
+    """Documents 1 and 2 share three rare shingles, 2 and 3 only one; six share a common one."""
+    rows = [(d, 60, s) for d, held in {1: (1, 2, 3), 2: (1, 2, 3, 4), 3: (4,)}.items() for s in held]
+    rows += [(d, 60 + d, 9) for d in range(11, 17)] + [(17, 200, 9)]
+    pairs = ngram_join._neighbours(spark.createDataFrame(rows, "rep long, size int, shingle long"), 75).collect()
+    assert sorted((r.rep, r.previous) for r in pairs) == [(2, 1), *[(d, d - 1) for d in range(12, 17)]]
+
+
 @pytest.mark.parametrize(
     ("roles", "plan"),
     [("sua", "snunan"), ("uua", "unuman"), ("asu", None), ("xa", "unan"), ("a", "ai"), ("", "")],

@@ -6,9 +6,11 @@ lose a link:
 
 1. Documents with equal shingle sets are one class, compared once.
 2. If two sets overlap by three quarters, their beginnings in any common order
-   share a shingle. Rare shingles come first in that order, so the beginnings of
-   unrelated documents seldom meet. Documents chained by shared beginnings form
-   a neighbourhood; links cross no neighbourhood's border.
+   share a shingle, and beginnings that reach a little further share several.
+   Rare shingles come first in that order, so the beginnings of unrelated
+   documents seldom meet. Two documents are neighbours if they share enough
+   shingles that few others have, or one that many have. Chains of neighbours
+   form a neighbourhood; links cross no neighbourhood's border.
 3. Inside a neighbourhood, documents are cut into tiles by size, and tiles whose
    sizes are too far apart are skipped. Every set has a bitmap of its hashed
    shingles; the number of differing bits bounds the overlap of two sets from
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.llm.components import connected_components
@@ -38,6 +40,11 @@ PERCENT = 75  # two documents link when 100 * |intersection| >= PERCENT * |union
 # it is enough to know the most frequent ones: at most this many (8 bytes each) are broadcast.
 FREQUENT = 250_000
 TILE_ROWS = 1_024
+# Beginnings reach one shingle further for every so many in the set, and two sets
+# that link share one more: a single shared shingle joins no long documents.
+FURTHER = 25
+# Up to so many documents with a common shingle are paired with each other; more are chained.
+FEW = 5
 
 
 def _arrays(hashes: list[np.ndarray]) -> pa.Array:
@@ -59,6 +66,21 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _digest(hashes: np.ndarray) -> bytes:
+    return hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
+
+
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size, digest and bitmap of each document's set."""
+    for batch in batches:
+        rows = [(len(s), _digest(s), bitmap(s).tobytes()) for s in shingle_sets(batch.column(1).to_pylist())]
+        sizes, digests, bits = zip(*rows) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bits, pa.binary())],
+            names=["doc", "size", "digest", "bits"],
+        )
+
+
 def _beginnings(frequent: np.ndarray, percent: int):
     """A task function: size, digest and first shingles (in the common order) of each document's set."""
     order = np.argsort(frequent)
@@ -66,16 +88,15 @@ def _beginnings(frequent: np.ndarray, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, first, bits = [], [], [], []
+            sizes, digests, first = [], [], []
             for hashes in shingle_sets(batch.column(1).to_pylist()):
                 n = len(hashes)
                 sizes.append(n)
-                digests.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest())
-                bits.append(bitmap(hashes).tobytes())
+                digests.append(_digest(hashes))
                 if not n:
                     first.append(hashes)
                     continue
-                length = n - -(-percent * n // 100) + 1
+                length = n - -(-percent * n // 100) + 1 + n // FURTHER
                 if len(known):
                     at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
                     rank = np.where(known[at] == hashes, ranks[at], 0)
@@ -88,9 +109,8 @@ def _beginnings(frequent: np.ndarray, percent: int):
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
                     _arrays(first),
-                    pa.array(bits, pa.binary()),
                 ],
-                names=["doc", "size", "digest", "first", "bits"],
+                names=["doc", "size", "digest", "first"],
             )
 
     return run
@@ -194,22 +214,29 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
         .limit(FREQUENT)
     )
     ordered = frequent.select("shingle").toArrow().column(0).to_numpy().view(np.uint64)
-    kind = "doc bigint, size bigint, digest binary, first array<bigint>, bits binary"
-    begun = materialised(texts.mapInArrow(releasing(_beginnings(ordered, percent)), kind), "ngram_join")
+    begun = materialised(
+        texts.mapInArrow(releasing(_summaries), "doc bigint, size bigint, digest binary, bits binary"), "ngram_join"
+    )
 
     # One representative for equal sets; their beginnings are equal too.
     classes = materialised(
+        begun.where("size > 0").groupBy("digest").agg(F.min("doc").alias("rep"), F.first("size").alias("size")),
+        "ngram_join",
+    )
+    copies = materialised(
         begun.where("size > 0")
-        .groupBy("digest")
-        .agg(F.min("doc").alias("rep"), F.min_by("first", "doc").alias("first"), F.first("size").alias("size")),
+        .join(classes.select("digest", "rep"), "digest")
+        .where("doc != rep")
+        .select(F.col("doc").alias("copy"), F.col("digest").alias("copied")),
         "ngram_join",
     )
-    neighbours = (
-        classes.select("rep", F.col("size").cast("int"), F.explode("first").alias("shingle"))
-        .selectExpr("rep", "size", "lag(struct(size, rep)) over (partition by shingle order by size, rep) as near")
-        # In order of size, a gap too wide for a link has none across it either.
-        .where(f"100 * near.size >= {percent} * size")
-        .select("rep", F.col("near.rep").alias("previous"))
+    # Beginnings go straight to the shuffle by shingle: written, they would take half the room of the texts.
+    first = texts.mapInArrow(
+        releasing(_beginnings(ordered, percent)), "doc bigint, size bigint, digest binary, first array<bigint>"
+    )
+    first = join_listed(first, copies, (F.col("doc") == F.col("copy")) & (F.col("digest") == F.col("copied")), "left_anti")
+    neighbours = _neighbours(
+        first.select(F.col("doc").alias("rep"), F.col("size").cast("int"), F.explode("first").alias("shingle")), percent
     )
     sizes = classes.select(F.col("rep").alias("node"), "size")
 
@@ -218,8 +245,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
         return materialised(found.select("node", F.col("component").alias("hood"), "size"), "ngram_join")
 
     near = neighbourhoods(neighbours, "previous")
-    bits = near.join(begun.select("doc", F.col("bits").alias("payload")).dropDuplicates(["doc"]), F.col("node") == F.col("doc"))
-    near = neighbourhoods(_links_in(near, bits.select("node", "payload"), percent, exact=False), "lowest")
+    bits = join_listed(begun.select("doc", F.col("bits").alias("payload")), near.select("node"), F.col("doc") == F.col("node"))
+    bits = bits.select("node", "payload").dropDuplicates(["node"])
+    near = neighbourhoods(_links_in(near, bits, percent, exact=False), "lowest")
     # Only documents that may have a link are read again; the others end here.
     sets = materialised(
         join_listed(texts, near, F.col("doc") == F.col("node"))
@@ -239,6 +267,29 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
     )
 
 
+def _neighbours(begun: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``rep``, ``previous`` that connect all documents with a link, from rows ``rep``, ``size``, ``shingle``.
+
+    Documents that share a shingle with few others are counted pair by pair, and
+    a pair with fewer common shingles than a link takes is left out. Where many
+    have a shingle, each is connected with the next smaller one.
+    """
+    by_size = Window.partitionBy("shingle").orderBy("size", "rep")
+    everyone = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = begun.withColumn("holders", F.count(F.lit(1)).over(everyone)).where("holders > 1")
+    smaller = [F.lag(F.struct("size", "rep"), k).over(by_size) for k in range(1, FEW)]
+    return (
+        shared.select("rep", "size", (F.col("holders") > FEW).alias("many"), F.array(*smaller).alias("smaller"))
+        .select("rep", "size", "many", F.explode(F.expr("if(many, slice(smaller, 1, 1), smaller)")).alias("near"))
+        # In order of size, a gap too wide for a link has none across it either.
+        .where(f"100 * near.size >= {percent} * size and near.rep != rep")
+        .groupBy(F.greatest("rep", "near.rep").alias("rep"), F.least("rep", "near.rep").alias("previous"))
+        .agg(F.max("many").alias("many"), F.count(F.lit(1)).alias("common"), F.min("near.size").alias("size"))
+        .where(f"many or common > size div {FURTHER}")
+        .select("rep", "previous")
+    )
+
+
 def _links_in(hoods: DataFrame, payloads: DataFrame, percent: int, exact: bool) -> DataFrame:
     """Connect the documents of each neighbourhood, comparing pairs of tiles of like size.
 
