@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 
 from turnstile.llm import chat, cover_tree, exact_dedup, mixing, ngram_join, packing, personal_data, quality, queries, toxicity, warc
+from turnstile.llm.components import connected_components
 
 # "row", "size" and "slice" are also names that operators use inside.
 SCHEMA = "doc_id bigint, text string, source string, row string, size string, slice string"
@@ -233,11 +234,29 @@ def test_personal_data_counts_what_the_patterns_find(spark, tmp_path):
 
 
 def test_neighbours_of_near_duplicates_share_as_much_as_a_link_takes(spark):
-    """Documents 1 and 2 share three rare shingles, 2 and 3 only one; six share a common one."""
+    """Documents 1 and 2 share three rare shingles, 2 and 3 only one; six share a common one, which is too few."""
     rows = [(d, 60, s) for d, held in {1: (1, 2, 3), 2: (1, 2, 3, 4), 3: (4,)}.items() for s in held]
     rows += [(d, 60 + d, 9) for d in range(11, 17)] + [(17, 200, 9)]
     pairs = ngram_join._neighbours(spark.createDataFrame(rows, "rep long, size int, shingle long"), 75).collect()
-    assert sorted((r.rep, r.previous) for r in pairs) == [(2, 1), *[(d, d - 1) for d in range(12, 17)]]
+    assert sorted((r.rep, r.previous) for r in pairs) == [(2, 1)]
+
+
+def test_common_shingles_connect_only_documents_with_enough_of_them(spark):
+    """Documents of 60 shingles must share three: 1 to 6 have three common ones, 11 to 16 one, 21 and 22 also two rare ones."""
+    rows = [(d, 60, s) for d in range(1, 7) for s in (1, 2, 3)] + [(d, 60, 9) for d in [*range(11, 17), 21, 22]]
+    rows += [(d, 60, s) for d in (21, 22) for s in (7, 8)]
+    pairs = ngram_join._neighbours(spark.createDataFrame(rows, "rep long, size int, shingle long"), 75).collect()
+    assert sorted((r.rep, r.previous) for r in pairs) == [*[(d, d - 1) for d in range(2, 7)], (22, 21)]
+
+
+def test_links_join_up_across_and_within_tasks(spark):
+    """A long chain in random order, a ring, a repeat, a link to oneself and one to null."""
+    chain = [(i, i + 1) for i in range(100, 400)]
+    random.Random(5).shuffle(chain)
+    links = [*chain, (7, 8), (9, 8), (9, 7), (9, 7), (5, 5), (6, None)]
+    for parts in (1, 13):
+        found = connected_components(spark.createDataFrame(links, "a long, b long").repartition(parts)).collect()
+        assert sorted(found) == [(7, 7), (8, 7), (9, 7), *[(i, 100) for i in range(100, 401)]]
 
 
 @pytest.mark.parametrize(

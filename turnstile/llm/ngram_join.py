@@ -8,9 +8,9 @@ lose a link:
 2. If two sets overlap by three quarters, their beginnings in any common order
    share a shingle, and beginnings that reach a little further share several.
    Rare shingles come first in that order, so the beginnings of unrelated
-   documents seldom meet. Two documents are neighbours if they share enough
-   shingles that few others have, or one that many have. Chains of neighbours
-   form a neighbourhood; links cross no neighbourhood's border.
+   documents seldom meet. Two documents are neighbours if they can share as many
+   shingles as a link takes. Chains of neighbours form a neighbourhood; links
+   cross no neighbourhood's border.
 3. Inside a neighbourhood, documents are cut into tiles by size, and tiles whose
    sizes are too far apart are skipped. Every set has a bitmap of its hashed
    shingles; the number of differing bits bounds the overlap of two sets from
@@ -270,24 +270,45 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
 def _neighbours(begun: DataFrame, percent: int) -> DataFrame:
     """Pairs ``rep``, ``previous`` that connect all documents with a link, from rows ``rep``, ``size``, ``shingle``.
 
-    Documents that share a shingle with few others are counted pair by pair, and
-    a pair with fewer common shingles than a link takes is left out. Where many
-    have a shingle, each is connected with the next smaller one.
+    Documents that share a shingle with few others are counted pair by pair.
+    Where many have a shingle, each is connected with the next smaller one, but
+    only documents with as many such common shingles as a link takes: the links
+    of all others show in a rare shingle too. A counted pair is left out if it
+    has too few shingles in common, even with all the common ones of the two.
     """
     by_size = Window.partitionBy("shingle").orderBy("size", "rep")
     everyone = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shared = begun.withColumn("holders", F.count(F.lit(1)).over(everyone)).where("holders > 1")
     smaller = [F.lag(F.struct("size", "rep"), k).over(by_size) for k in range(1, FEW)]
-    return (
-        shared.select("rep", "size", (F.col("holders") > FEW).alias("many"), F.array(*smaller).alias("smaller"))
-        .select("rep", "size", "many", F.explode(F.expr("if(many, slice(smaller, 1, 1), smaller)")).alias("near"))
+    # Rows with ``near`` are pairs at a rare shingle, rows with ``shingle`` are documents at a common one.
+    met = materialised(
+        begun.withColumn("holders", F.count(F.lit(1)).over(everyone))
+        .where("holders > 1")
+        .select("rep", "size", F.when(F.col("holders") > FEW, F.col("shingle")).alias("shingle"), F.array(*smaller).alias("smaller"))
+        .select("rep", "size", "shingle", F.explode(F.expr("if(shingle is null, smaller, slice(smaller, 1, 1))")).alias("near"))
+        .withColumn("near", F.expr("if(shingle is null, near, null)"))
         # In order of size, a gap too wide for a link has none across it either.
-        .where(f"100 * near.size >= {percent} * size and near.rep != rep")
+        .where(f"shingle is not null or 100 * near.size >= {percent} * size and near.rep != rep"),
+        "ngram_join",
+    )
+    at_common = met.where("shingle is not null").select("rep", "size", "shingle")
+    held = materialised(at_common.groupBy(F.col("rep").alias("holder")).agg(F.count(F.lit(1)).alias("held")), "ngram_join")
+    counted = (
+        met.where("shingle is null")
         .groupBy(F.greatest("rep", "near.rep").alias("rep"), F.least("rep", "near.rep").alias("previous"))
-        .agg(F.max("many").alias("many"), F.count(F.lit(1)).alias("common"), F.min("near.size").alias("size"))
-        .where(f"many or common > size div {FURTHER}")
+        .agg(F.count(F.lit(1)).alias("shared"), F.min("near.size").alias("size"))
+        .join(held.select(F.col("holder").alias("rep"), F.col("held").alias("more")), "rep", "left")
+        .join(held.select(F.col("holder").alias("previous"), F.col("held").alias("most")), "previous", "left")
+        .where(f"shared + least(coalesce(more, 0), coalesce(most, 0)) > size div {FURTHER}")
         .select("rep", "previous")
     )
+    chained = (
+        at_common.join(held, F.col("rep") == F.col("holder"))
+        .where(f"held > {percent} * size div {100 * FURTHER}")
+        .select("rep", "size", F.lag(F.struct("size", "rep")).over(by_size).alias("near"))
+        .where(f"100 * near.size >= {percent} * size and near.rep != rep")
+        .select(F.greatest("rep", "near.rep").alias("rep"), F.least("rep", "near.rep").alias("previous"))
+    )
+    return counted.unionByName(chained).distinct()
 
 
 def _links_in(hoods: DataFrame, payloads: DataFrame, percent: int, exact: bool) -> DataFrame:
