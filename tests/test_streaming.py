@@ -43,6 +43,37 @@ def test_usage_stream_counts_late_and_redelivered_scans_once(spark, tmp_path):
     assert got == [(100, dt.date(2024, 1, 1), 3), (101, dt.date(2024, 1, 8), 1)]
 
 
+def test_usage_stream_keeps_no_scans_in_memory_and_repeats_a_batch_without_counting_twice(spark, tmp_path):
+    t = dt.datetime
+    landing = tmp_path / "landing"
+    first = (1, 10, "A", t(2024, 1, 1, 9), t(2024, 1, 1, 9))
+    arrivals = [
+        [first],
+        [(2, 10, "A", t(2024, 3, 1, 9), t(2024, 3, 1, 9))],
+        # A scan of January that arrives in March, and another delivery of the first one.
+        [(3, 10, "B", t(2024, 1, 1, 10), t(2024, 3, 8, 9)), first],
+    ]
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, usage.SCAN_SCHEMA).coalesce(1).write.parquet(str(landing / f"b{i}"))
+
+    def run():
+        query = usage.start_usage_stream(
+            spark, f"{landing}/*", str(tmp_path / "state"), str(tmp_path / "ckpt"), max_files_per_trigger=1
+        )
+        query.awaitTermination()
+        return query.recentProgress
+
+    progress = run()
+    assert progress and not any(p.stateOperators for p in progress)
+    expected = [(10, dt.date(2024, 1, 1), 2), (10, dt.date(2024, 3, 1), 1)]
+    assert spark_rows(usage.ticket_usage(spark, str(tmp_path / "state"))) == expected
+    # As if the stream had stopped before it could note that the last batch was done.
+    for name in ("2", ".2.crc"):
+        (tmp_path / "ckpt" / "commits" / name).unlink()
+    assert [p.numInputRows for p in run() if p.numInputRows]
+    assert spark_rows(usage.ticket_usage(spark, str(tmp_path / "state"))) == expected
+
+
 def test_outcome_stream_equals_batch_fold(spark, tmp_path):
     from turnstile.operators import outbox as ob
     from turnstile.sources.tables import TABLE_SCHEMAS

@@ -41,23 +41,23 @@ class ChangeLog:
                 f"{self.path}/_ledger"
             )
 
+    def rows(self, before: int | None = None) -> DataFrame:
+        """The rows of every committed batch, or of batches before ``before``, with their ``batch_id``."""
+        committed = [b for b in self._committed() if before is None or b < before]
+        schema = StructType([*self.schema.fields, StructField("batch_id", LongType())])
+        if not committed:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path).where(F.col("batch_id").isin(*committed))
+
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Per key, the latest committed row: of every batch, or of batches before ``before``.
 
         ``keys`` (a frame of key columns) limits the read to those keys before
         the rows are grouped, so a batch touching few keys shuffles few rows.
         """
-        committed = [b for b in self._committed() if before is None or b < before]
-        if not committed:
-            return self.spark.createDataFrame([], self.schema)
-        rows = (
-            self.spark.read.schema(StructType([*self.schema.fields, StructField("batch_id", LongType())]))
-            .parquet(self.path)
-            .where(F.col("batch_id").isin(*committed))
-        )
+        rows = self.rows(before)
         if keys is not None:
             rows = rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
         values = [c for c in self.schema.names if c not in self.key]
         latest_row = F.max_by(F.struct(*values), "batch_id").alias("_v")
         return rows.groupBy(*self.key).agg(latest_row).select(*self.key, "_v.*")
-

@@ -1,14 +1,13 @@
 """Ticket usage per sale item and day, maintained as gate scans stream in.
 
 Scans may arrive days after they happened and may be delivered twice. The
-stream keeps a watermark on the scan's own time with an allowed lateness a
-little above the longest delay, drops redelivered scans within that
-watermark, and counts scans per ticket and day. Counting runs per daily
-event-time window, so Spark evicts the state of days older than the
-watermark. Each micro-batch appends only the counts it changed to a change
-log; the per-item view joins the log's latest counts with the booking lines
-when it is read, so no micro-batch shuffles the booking lines and none
-rewrites the whole table.
+stream keeps every scan that it has counted in files, parted by the week in
+which the ticket was used. A micro-batch compares its scans with the counted
+ones of the same weeks only, however late they arrive, and appends what it adds
+to the count of each ticket and day. Executors hold no scans between
+micro-batches, so their memory doesn't limit how many arrive in a week. The
+per-item view adds up the counts and joins the booking lines when it is read, so
+no micro-batch shuffles the booking lines and none rewrites the whole table.
 """
 
 from __future__ import annotations
@@ -17,38 +16,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..sources.sinks import read_if_written
 from .state import ChangeLog
 
 USAGE_SCHEMA = "sale_item_id bigint, usage_date date, scans bigint"
 TICKET_USAGE_SCHEMA = "ticket_id bigint, usage_date date, scans bigint"
 TICKET_USAGE_KEY = ("ticket_id", "usage_date")
 SCAN_SCHEMA = "scan_id bigint, ticket_id bigint, gate string, usage_ts timestamp_ntz, received_at timestamp_ntz"
-DEFAULT_LATENESS = "21 days"
+COUNTED_SCHEMA = "scan_id bigint, ticket_id bigint, usage_date date, batch_id bigint, usage_week date"
 
 
-def event_time(wallclock_col: str):
-    """A TIMESTAMP whose UTC reading equals the wall-clock value, for watermarks and windows."""
-    return F.to_utc_timestamp(F.col(wallclock_col).cast("timestamp"), F.current_timezone())
+def _count_new_scans(batch: DataFrame, batch_id: int, counted_dir: str) -> DataFrame:
+    """(ticket_id, usage_date, scans): the batch's scans that no earlier batch has counted.
 
-
-def usage_updates(scans: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming (ticket_id, usage_date, scans) counts of distinct scans, in update mode."""
-    deduped = (
-        scans.select("scan_id", "ticket_id", "usage_ts")
-        .withColumn("event_ts", event_time("usage_ts"))
-        .withWatermark("event_ts", lateness)
-        .dropDuplicatesWithinWatermark(["scan_id"])
-    )
-    return (
-        deduped.groupBy("ticket_id", F.to_date("usage_ts").alias("usage_date"), F.window("event_ts", "1 day"))
-        .agg(F.count(F.lit(1)).alias("scans"))
-        .select("ticket_id", "usage_date", "scans")
+    They are kept in ``counted_dir``, in the batch's own folder, which a replayed
+    batch overwrites. Earlier batches are complete, as each starts after the one before.
+    """
+    spark = batch.sparkSession
+    scans = batch.select(
+        "scan_id",
+        "ticket_id",
+        F.to_date("usage_ts").alias("usage_date"),
+        F.to_date(F.date_trunc("week", "usage_ts")).alias("usage_week"),
     )
+    new = scans.dropDuplicates(["scan_id"])
+    counted = read_if_written(spark, counted_dir, COUNTED_SCHEMA)
+    if counted is not None:
+        weeks = [r.usage_week for r in scans.select("usage_week").distinct().collect()]
+        earlier = counted.where((F.col("batch_id") < batch_id) & F.col("usage_week").isin(weeks))
+        new = new.join(earlier.select("scan_id"), "scan_id", "left_anti")
+    folder = f"{counted_dir}/batch_id={batch_id}"
+    new.write.mode("overwrite").partitionBy("usage_week").parquet(folder)
+    written = spark.read.schema(COUNTED_SCHEMA).parquet(folder)
+    return written.groupBy(*TICKET_USAGE_KEY).agg(F.count(F.lit(1)).alias("scans"))
 
 
 def _log(spark: SparkSession, state_dir: str) -> ChangeLog:
     schema = spark.createDataFrame([], TICKET_USAGE_SCHEMA).schema
-    return ChangeLog(spark, state_dir, schema, TICKET_USAGE_KEY)
+    return ChangeLog(spark, f"{state_dir}/counts", schema, TICKET_USAGE_KEY)
 
 
 def start_usage_stream(
@@ -57,7 +62,6 @@ def start_usage_stream(
     state_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    lateness: str = DEFAULT_LATENESS,
 ) -> StreamingQuery:
     """Start the usage stream over Parquet files landing in ``scans_dir``.
 
@@ -67,16 +71,14 @@ def start_usage_stream(
     reader = spark.readStream.schema(SCAN_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    scans = reader.parquet(scans_dir)
     log = _log(spark, state_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
+        log.append(_count_new_scans(batch, batch_id, f"{state_dir}/scans"), batch_id)
 
     return (
-        usage_updates(scans, lateness)
-        .writeStream.outputMode("update")
-        .foreachBatch(apply)
+        reader.parquet(scans_dir)
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -85,7 +87,7 @@ def start_usage_stream(
 
 def ticket_usage(spark: SparkSession, state_dir: str) -> DataFrame:
     """Distinct scans per ticket and day as of the last committed micro-batch."""
-    return _log(spark, state_dir).read()
+    return _log(spark, state_dir).rows().groupBy(*TICKET_USAGE_KEY).agg(F.sum("scans").alias("scans"))
 
 
 def usage_state(spark: SparkSession, state_dir: str, booking_lines: DataFrame) -> DataFrame:
