@@ -335,3 +335,17 @@ def test_words_encoded_apart_give_the_ids_of_the_whole_text():
     texts = ["".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(rng.randrange(12))) for _ in range(3000)]
     for text, ids in zip(texts, encode(texts), strict=True):
         assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_OF_DOCUMENT], text
+
+
+def test_latin_words_get_the_same_ids_in_the_faster_way():
+    tokenizer = packing.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encode = packing.latin_encoder(tokenizer)
+    rng = random.Random(5)
+    # Made-up words of all characters up to the end of Latin Extended-A, and of common French syllables.
+    letters = [chr(code) for code in range(0x21, 0x180)]
+    words = ["".join(rng.choices(letters, k=rng.randrange(1, 9))) for _ in range(3000)]
+    words += ["".join(rng.choices(["é", "elle", "ç", "que", "ÈRE", "ou", "ñ", "ß"], k=3)) for _ in range(1000)]
+    latin = [word for word in letters + words if packing.is_latin(word)]
+    assert sum(not word.isascii() for word in latin) > 2000
+    for word in latin:
+        assert encode(word).tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word

@@ -41,17 +41,23 @@ GROUP_TOKENS = 16  # of a document's tokens, so many of the highest weight choos
 TIE_BITS = 14  # and documents with the same leaders are split at random
 DEALT = 100  # documents sampled for each shard to place its borders
 K1, B = 1.2, 0.75  # BM25: saturation of repeated tokens, and weight of the length
-CACHED_WORDS = 150_000  # encoded words that a task keeps, about 20 MB
+CACHED_WORDS = 400_000  # encoded words that a task keeps, about 70 MB
 TEXTS_AT_ONCE = 500
 WORDS_AT_ONCE = 500
 BORDER = "|"  # one token of its own, which no other text gives
 ID_TYPE = "<u4"
+PLACED = ("doc", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to tokenizers
 
 
-def ascii_encoder(tokenizer: Tokenizer) -> Callable[[str], np.ndarray] | None:
-    """A faster way to the same ids for printable ASCII text, or None if the tokenizer has none.
+def is_latin(word: str) -> bool:
+    """Whether a word has only printable characters that normal forms leave alone and that have one lower case."""
+    return word.isprintable() and (word.isascii() or (max(word) < "\u0180" and "\u0130" not in word))
+
+
+def latin_encoder(tokenizer: Tokenizer) -> Callable[[str], np.ndarray] | None:
+    """A faster way to the same ids for Latin words, or None if the tokenizer has none.
 
     It exists for byte-pair vocabularies that mark the end of a word and number
     their tokens in merge order: merging the pair with the lowest id first is then
@@ -65,11 +71,16 @@ def ascii_encoder(tokenizer: Tokenizer) -> Callable[[str], np.ndarray] | None:
     merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
     if merged != sorted(merged) or not steps[0]["invert"] or "Regex" not in steps[0]["pattern"]:
         return None
+    # Vocabularies of bytes write a byte as its Latin-1 character, or as one from U+0100 on if that is not visible.
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = {chr(byte): byte for byte in visible}
+    byte_of |= {chr(0x100 + n): byte for n, byte in enumerate(sorted({*range(0x100)} - {*visible}))}
+    space = next(char for char, byte in byte_of.items() if byte == 0x20)
     added = {token["content"] for token in spec["added_tokens"]}
     ranks = {
-        (token.removesuffix(end) + " " * token.endswith(end)).encode(): number
+        bytes(map(byte_of.__getitem__, token.removesuffix(end))) + b" " * token.endswith(end): number
         for token, number in model["vocab"].items()
-        if token.isascii() and token not in added
+        if space not in token and token not in added
     }
     merges = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
     words = regex.compile(steps[0]["pattern"]["Regex"])
@@ -92,7 +103,7 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.ndarray]]
     def ids_of(text: str) -> np.ndarray:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
-    ascii_ids_of = ascii_encoder(tokenizer) or ids_of
+    latin_ids_of = latin_encoder(tokenizer) or ids_of
     border = ids_of(BORDER)[0]
 
     def words_of(text: str) -> list[str]:
@@ -114,13 +125,13 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.ndarray]]
             held = [words_of(text) for text in texts[start : start + TEXTS_AT_ONCE]]
             if len(known) > CACHED_WORDS:
                 known.clear()
-            plain, other = [], []
+            latin, other = [], []
             for word in set().union(*held).difference(known):
                 if BORDER in word or not word:
                     known[word] = ids_of(word).tobytes()
                 else:
-                    (plain if word.isascii() and word.isprintable() else other).append(word)
-            learn(plain, ascii_ids_of)
+                    (latin if is_latin(word) else other).append(word)
+            learn(latin, latin_ids_of)
             learn(other, ids_of)
             out += [np.frombuffer(b"".join(map(known.__getitem__, words)) + end, ID_TYPE) for words in held]
         return out
@@ -329,35 +340,45 @@ def fill_windows(lengths: np.ndarray, ranked: Callable[[int], np.ndarray]) -> It
             yield window
 
 
-def _whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _placed(pieces: pd.DataFrame, ids: list[np.ndarray]) -> pa.RecordBatch:
+    """Pieces with their places in windows, and their ids."""
+    ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+    lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids).astype(np.int32)))
+    return pa.RecordBatch.from_arrays([*[pa.array(pieces[name], pa.int64()) for name in PLACED], lists], names=[*PLACED, "ids"])
+
+
+def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pieces that fill a window alone."""
-    for whole in batches:
-        yield whole.assign(offset=0, ids=whole["ids"].map(lambda held: _loaded(held).astype(np.int32)))
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            whole = batch.slice(at, TEXTS_AT_ONCE).to_pandas()
+            yield _placed(whole.assign(offset=0), [_loaded(held) for held in whole["ids"]])
 
 
 def _pack(weight, mean_length: float):
     """A task function: the windows of one shard."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = [batch for batch in batches if len(batch)]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch.to_pandas() for batch in batches if batch.num_rows]
         if not held:
             return
         rest = pd.concat(held).sort_values(["doc", "start"], ignore_index=True)
         texts = [_loaded(ids) for ids in rest["ids"]]
         counted = [_counted(*held) for held in zip(rest["ids"], rest["bag"], strict=True)]
         index = Neighbours(counted, weight.value, mean_length)
-        pieces = []
+        pieces, ids = [], []
         first_window = TaskContext.get().partitionId() << 32
         for number, window in enumerate(fill_windows(rest["length"].to_numpy(), index.ranked), first_window):
             offset = 0
             for doc, first, size in window:
-                ids = texts[doc][first : first + size]
-                pieces.append((doc, first, size, zlib.crc32(ids), number, offset, ids.astype(np.int32)))
+                ids.append(texts[doc][first : first + size])
+                pieces.append((doc, first, size, zlib.crc32(ids[-1]), number, offset))
                 offset += size
-        cut = pd.DataFrame(pieces, columns=["row", "first", "length", "ids_crc32", "sequence_id", "offset", "ids"])
+        cut = pd.DataFrame(pieces, columns=["row", "first", "length", "ids_crc32", "sequence_id", "offset"])
         source = rest.loc[cut["row"]].reset_index(drop=True)
-        cut = cut.assign(doc=source["doc"], start=source["start"] + cut["first"], doc_tokens=source["doc_tokens"])
-        yield cut[["doc", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]]
+        yield _placed(
+            cut.assign(doc=source["doc"], start=source["start"] + cut["first"], doc_tokens=source["doc_tokens"]), ids
+        )
 
     return run
 
@@ -404,21 +425,22 @@ def pack_documents(
     in_docs[held.index] = held
     weight = context.broadcast(np.log(1 + (total - in_docs + 0.5) / (in_docs + 0.5)))
     mean_length = max(1.0, tokens / max(1, total))
-    piece = "doc bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
+    placed = ", ".join(f"{name} bigint" for name in PLACED) + ", ids array<int>"
     rests = cut.where((F.col("start") >= 0) & (F.col("length") < WINDOW))
-    packed = _in_shards(rests, weight.value, mean_length).mapInPandas(
-        releasing(_pack(weight, mean_length)), f"{piece}, sequence_id bigint, offset bigint, ids array<int>"
+    packed = _in_shards(rests, weight.value, mean_length).mapInArrow(
+        releasing(_pack(weight, mean_length)), placed
     )
     # Numbers below zero, as the shards' windows count from zero.
     whole = (
         cut.where((F.col("start") >= 0) & (F.col("length") == WINDOW))
         .drop("bag")
         .withColumn("sequence_id", -1 - F.monotonically_increasing_id())
-        .mapInPandas(releasing(_whole), f"{piece}, sequence_id bigint, offset bigint, ids array<int>")
+        .mapInArrow(releasing(_whole), placed)
     )
     return packed.unionByName(whole).withColumnRenamed("doc", id_col)
 
 
-def ids_digest(ids: pd.Series) -> pd.Series:
+def ids_digest(ids: pa.Array) -> pa.Array:
     """CRC-32 of each array of ids as little-endian unsigned 32-bit numbers."""
-    return ids.map(lambda held: zlib.crc32(held.astype(ID_TYPE).tobytes())).astype("int64")
+    held, ends = ids.values.to_numpy().astype(ID_TYPE, copy=False), ids.offsets.to_pylist()
+    return pa.array([zlib.crc32(held[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())

@@ -72,7 +72,7 @@ def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     packed = packing.pack_documents(read_table(spark, base_dir, "documents"), path)
-    return packed.withColumn("ids_crc32", F.pandas_udf(packing.ids_digest, "bigint")("ids")).drop("ids")
+    return packed.withColumn("ids_crc32", F.arrow_udf(packing.ids_digest, "bigint")("ids")).drop("ids")
 
 
 def formatted_chats(spark: SparkSession, base_dir: str) -> DataFrame:
