@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from turnstile.llm import chat, cover_tree, exact_dedup, mixing, ngram_join, packing, personal_data, quality, queries, toxicity, warc
@@ -337,6 +338,28 @@ def test_words_encoded_apart_give_the_ids_of_the_whole_text():
         assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_OF_DOCUMENT], text
 
 
+def test_a_word_is_encoded_once_whatever_its_case_and_punctuation(monkeypatch):
+    seen = []
+
+    class Recorder(packing.tiktoken.Encoding):
+        def encode_to_numpy(self, text, **options):
+            seen.extend(text.split())
+            return super().encode_to_numpy(text, **options)
+
+    monkeypatch.setattr(packing.tiktoken, "Encoding", Recorder)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        packing.word_encoder(file.read())(["Store, store; STORE! (stores)", "the Élan, élan."])
+    assert {"store", "stores", "élan"} <= set(seen) and len(seen) == len(set(seen))
+
+
+def test_texts_are_encoded_in_parts_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(packing, "BYTES_AT_ONCE", 10)
+    texts = ["a" * 25, None, "b" * 4, "", "c" * 4, "d" * 4, "e" * 9]
+    parts = [part.column("text").to_pylist() for part in packing._parts(pa.RecordBatch.from_pydict({"text": texts}))]
+    assert parts == [texts[:4], texts[4:6], texts[6:]]
+    assert not list(packing._parts(pa.RecordBatch.from_pydict({"text": pa.array([], pa.string())})))
+
+
 def test_latin_words_get_the_same_ids_in_the_faster_way():
     tokenizer = packing.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     encode = packing.latin_encoder(tokenizer)

@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -41,19 +42,30 @@ GROUP_TOKENS = 16  # of a document's tokens, so many of the highest weight choos
 TIE_BITS = 14  # and documents with the same leaders are split at random
 DEALT = 100  # documents sampled for each shard to place its borders
 K1, B = 1.2, 0.75  # BM25: saturation of repeated tokens, and weight of the length
-CACHED_WORDS = 400_000  # encoded words that a task keeps, about 70 MB
-TEXTS_AT_ONCE = 500
+BYTES_AT_ONCE = 16 << 20  # of texts whose words are encoded together
+PIECES_AT_ONCE = 500
 WORDS_AT_ONCE = 500
 BORDER = "|"  # one token of its own, which no other text gives
 ID_TYPE = "<u4"
 PLACED = ("doc", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
-
-SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to tokenizers
+LATIN = "[!-~\u00a1-\u00ac\u00ae-\u012f\u0131-\u017f]*"
 
 
 def is_latin(word: str) -> bool:
-    """Whether a word has only printable characters that normal forms leave alone and that have one lower case."""
-    return word.isprintable() and (word.isascii() or (max(word) < "\u0180" and "\u0130" not in word))
+    """Whether a word has only visible characters that normal forms leave alone and that have one lower case."""
+    return re.fullmatch(LATIN, word) is not None
+
+
+def _lists(ids: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Consecutive ids as lists of the given sizes."""
+    ends = np.append(0, np.cumsum(sizes, dtype=np.int64))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.uint32()))
+
+
+def _joined(words: pa.Array, border: str) -> str:
+    """The words in a text, each before a border."""
+    held = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
+    return pc.binary_join(held, border)[0].as_py() + border
 
 
 def latin_encoder(tokenizer: Tokenizer) -> Callable[[str], np.ndarray] | None:
@@ -69,7 +81,11 @@ def latin_encoder(tokenizer: Tokenizer) -> Callable[[str], np.ndarray] | None:
     if model["type"] != "BPE" or not end or [step["type"] for step in steps] != ["Split", "ByteLevel"]:
         return None
     merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
-    if merged != sorted(merged) or not steps[0]["invert"] or "Regex" not in steps[0]["pattern"]:
+    pattern = steps[0]["pattern"].get("Regex", "(?")
+    if merged != sorted(merged) or not steps[0]["invert"] or "(?" in pattern:  # Arrow's patterns cannot look around
+        return None
+    letters = pa.array([chr(code) for code in range(0x21, 0x180) if is_latin(chr(code))])
+    if not pc.all(pc.match_substring_regex(letters, f"^({pattern})$")).as_py():
         return None
     # Vocabularies of bytes write a byte as its Latin-1 character, or as one from U+0100 on if that is not visible.
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -83,62 +99,74 @@ def latin_encoder(tokenizer: Tokenizer) -> Callable[[str], np.ndarray] | None:
         if space not in token and token not in added
     }
     merges = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
-    words = regex.compile(steps[0]["pattern"]["Regex"])
-    return lambda text: merges.encode_to_numpy(" ".join([*words.findall(text.lower()), ""]), disallowed_special=())
+    closing = np.zeros(max(model["vocab"].values()) + 1, bool)
+    closing[[number for token, number in model["vocab"].items() if token.endswith(end)]] = True
+
+    def encode(text: str) -> np.ndarray:
+        # What the pattern finds, each before a space; each different piece is encoded once.
+        words = pc.ascii_split_whitespace(pa.array([text.lower()])).flatten()
+        pieces = pc.ascii_split_whitespace(pc.replace_substring_regex(words, pattern, r"\0 ")).flatten()
+        held = pieces.filter(pc.not_equal(pieces, "")).dictionary_encode()
+        ids = merges.encode_to_numpy(_joined(held.dictionary, " "), disallowed_special=())
+        return _lists(ids, np.diff(np.flatnonzero(closing[ids]), prepend=-1)).take(held.indices).flatten().to_numpy()
+
+    return encode
 
 
 def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.ndarray]]:
     """A function from texts to their token ids, each followed by the end of the document.
 
     The tokenizer must treat white space only as a border between words (it
-    drops it and never merges across it) and ignore the case of A-Z. Then a
-    text's ids are those of its words in turn, and each word is encoded once while
-    the function lives.
+    drops it and never merges across it). Then a text's ids are those of its words
+    in turn, and each different word of the texts is encoded once.
     """
-    known: dict[str, bytes] = {}
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    end = np.array([END_OF_DOCUMENT], ID_TYPE).tobytes()
 
     def ids_of(text: str) -> np.ndarray:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
-    latin_ids_of = latin_encoder(tokenizer) or ids_of
+    latin_ids_of = latin_encoder(tokenizer)
     border = ids_of(BORDER)[0]
 
-    def words_of(text: str) -> list[str]:
-        return text.split(" ") if any(mark in text for mark in SEPARATORS) else text.split()
-
-    def learn(words: list[str], ids_of: Callable[[str], np.ndarray]) -> None:
+    def each(words: pa.Array, ids_of: Callable[[str], np.ndarray], at_once: int) -> pa.ListArray:
         # Many words in one call, told apart by a mark that none of them contains.
-        for start in range(0, len(words), WORDS_AT_ONCE):
-            part = words[start : start + WORDS_AT_ONCE]
-            ids = ids_of(f" {BORDER} ".join([*part, ""])).astype(ID_TYPE, copy=False)
-            ends = (4 * np.flatnonzero(ids == border)).tolist()
-            held = ids.tobytes()
-            begins = [0, *(at + 4 for at in ends[:-1])]
-            known.update((word, held[a:b]) for word, a, b in zip(part, begins, ends, strict=True))
+        parts = [_joined(words[at : at + at_once], f" {BORDER} ") for at in range(0, len(words), at_once)]
+        ids = np.concatenate([np.zeros(0, ID_TYPE), *map(ids_of, parts)])
+        marks = np.flatnonzero(ids == border)
+        return _lists(np.delete(ids, marks), np.diff(marks, prepend=-1) - 1)
+
+    def each_alone(words: pa.Array) -> pa.ListArray:
+        found = [ids_of(word) for word in words.to_pylist()]
+        return _lists(np.concatenate([np.zeros(0, ID_TYPE), *found]), [len(ids) for ids in found])
+
+    def each_of_all(words: pa.Array) -> pa.ListArray:
+        latin = pc.match_substring_regex(words, f"^{LATIN}$").to_numpy(zero_copy_only=False)
+        marked = pc.match_substring(words, BORDER).to_numpy(zero_copy_only=False)
+        kind = np.where(marked, 2, latin & (latin_ids_of is not None))
+        other, latin, marked = [words.filter(pa.array(kind == n)) for n in range(3)]
+        found = [each(other, ids_of, WORDS_AT_ONCE), each(latin, latin_ids_of, len(words) or 1), each_alone(marked)]
+        return pa.concat_arrays(found).take(pa.array(np.argsort(np.argsort(kind, kind="stable"))))
 
     def encode(texts: list[str]) -> list[np.ndarray]:
-        out = []
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            held = [words_of(text) for text in texts[start : start + TEXTS_AT_ONCE]]
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            latin, other = [], []
-            for word in set().union(*held).difference(known):
-                if BORDER in word or not word:
-                    known[word] = ids_of(word).tobytes()
-                else:
-                    (latin if is_latin(word) else other).append(word)
-            learn(latin, latin_ids_of)
-            learn(other, ids_of)
-            out += [np.frombuffer(b"".join(map(known.__getitem__, words)) + end, ID_TYPE) for words in held]
-        return out
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        held = words.flatten().dictionary_encode()
+        found = each_of_all(held.dictionary).take(held.indices)
+        ids, ends = found.values.to_numpy(), found.offsets.take(words.offsets).to_pylist()
+        return [np.append(ids[a:b], np.array(END_OF_DOCUMENT, ID_TYPE)) for a, b in zip(ends, ends[1:])]
 
     return encode
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of bounded text, as the ids and their copies take several times its memory."""
+    size = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    borders = np.flatnonzero(np.diff(size // BYTES_AT_ONCE, prepend=0))
+    for start, end in zip([0, *borders], [*borders, batch.num_rows]):
+        if start < end:
+            yield batch.slice(start, end - start)
+
+
 def _cut(tokenizer_json):
     """A task function: whole windows of long documents as finished pieces, and each document's rest with its ids.
 
@@ -151,12 +179,10 @@ def _cut(tokenizer_json):
         encode = word_encoder(tokenizer_json.value)
         counts = np.zeros(0, np.int64)
         docs = tokens = 0
-        # In small parts, as the ids and their copies take several times the memory of the texts.
-        parts = (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
-        for batch in parts:
+        for batch in (part for batch in batches for part in _parts(batch)):
             rows, start, length, crc, total, held, bags = [], [], [], [], [], [], []
             for i, ids in enumerate(encode([text or "" for text in batch.column(1).to_pylist()])):
-                present, times = np.unique(ids, return_counts=True)
+                present, times = _distinct(ids)
                 if present[-1] >= len(counts):
                     counts = np.append(counts, np.zeros(int(present[-1]) + 1 - len(counts), np.int64))
                 counts[present] += 1
@@ -195,10 +221,17 @@ def _loaded(held: bytes) -> np.ndarray:
     return np.frombuffer(held, f"<u{held[:1].decode()}", offset=1).astype(ID_TYPE)
 
 
+def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ids in order, and how often each occurs."""
+    ids = np.sort(ids.astype("<u2") if ids.max() < 1 << 16 else ids, kind="stable")  # much faster for two bytes
+    borders = np.concatenate([[0], np.flatnonzero(ids[1:] != ids[:-1]) + 1, [len(ids)]])
+    return ids[borders[:-1]].astype(ID_TYPE), borders[1:] - borders[:-1]
+
+
 def _counted(ids: bytes, bag: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """The different tokens of a piece's whole document, and how often each occurs."""
     if bag is None:
-        return np.unique(_loaded(ids), return_counts=True)
+        return _distinct(_loaded(ids))
     token, times = np.frombuffer(bag, ID_TYPE).reshape(2, -1)
     return token, times.astype(np.int64)
 
@@ -350,8 +383,8 @@ def _placed(pieces: pd.DataFrame, ids: list[np.ndarray]) -> pa.RecordBatch:
 def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pieces that fill a window alone."""
     for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            whole = batch.slice(at, TEXTS_AT_ONCE).to_pandas()
+        for at in range(0, batch.num_rows, PIECES_AT_ONCE):
+            whole = batch.slice(at, PIECES_AT_ONCE).to_pandas()
             yield _placed(whole.assign(offset=0), [_loaded(held) for held in whole["ids"]])
 
 
