@@ -110,6 +110,53 @@ def test_campaign_rules_on_hand_built_rows(spark):
     ]
 
 
+def test_missed_post_visits_on_hand_built_rows(spark):
+    """Scans made up for the test: on time, late, redelivered and without an arrival."""
+    flags = (1, 1, 1, 1, 1)
+    bookings = spark.createDataFrame(
+        [(1, "S1", 1, *flags, "R1", 100), (2, "S2", 1, *flags, "R2", 100), (3, "S2", 1, *flags, "R3", 100),
+         (4, None, 1, *flags, "R4", 100), (5, None, 1, *flags, "R5", 100), (6, "S6", 1, *flags, "R6", 100)],
+        "sale_id bigint, sale_ak string, workstation_id bigint, status_code int, approved int, "
+        "validated int, completed int, operation int, reservation_ak string, account_id bigint",
+    )
+    lines = spark.createDataFrame(
+        # Ticket 1000 is on two lines of its sale.
+        [(10, 1, 7, 1000), (11, 1, 8, 1000), (12, 1, 8, 1001), (20, 2, 7, 2000), (30, 3, 7, 3000), (40, 4, 7, 4000),
+         (50, 5, 7, 5000), (60, 6, 7, 6000), (61, 6, 7, None)],
+        "sale_item_id bigint, sale_id bigint, performance_id bigint, ticket_id bigint",
+    )
+    used, late, on_time = dt.datetime(2024, 1, 14, 9), dt.datetime(2024, 1, 16), dt.datetime(2024, 1, 15, 23, 59, 59)
+    scans = spark.createDataFrame(
+        [(1, 1000, "N", used, late), (1, 1000, "N", used, late), (2, 1001, "N", used, late + dt.timedelta(days=1)),
+         (3, 1001, "N", used, None),
+         # Two sales of the same key: the one on time rules the other out, also for a key that is missing.
+         (4, 2000, "N", used, late), (5, 3000, "N", used, on_time),
+         (6, 4000, "N", used, late), (7, 5000, "N", used, on_time),
+         # Only the day that was late counts.
+         (8, 6000, "N", used, late), (9, 6000, "N", used + dt.timedelta(days=1), late), (10, 6000, "N", None, late)],
+        "scan_id bigint, ticket_id bigint, gate string, usage_ts timestamp_ntz, received_at timestamp_ntz",
+    )
+    _, _, showtimes, channels, patrons, cats, bridge, _ = _tiny_world(spark)
+
+    def missed(scans, rules=CAMPAIGN_RULES):
+        out = ops.missed_post_visits(bookings, lines, showtimes, channels, patrons, cats, bridge, scans, rules)
+        return sorted(tuple(r) for r in out.collect())
+
+    day = dt.date(2024, 1, 14)
+    assert missed(scans) == [(day, rule, sale, n, late) for rule in (2, 3) for sale, n in (("S1", 3), ("S6", 1))]
+    assert missed(scans.where("false")) == []
+    assert missed(scans, CAMPAIGN_RULES[:2]) == []
+    # A rule that runs a day later still reaches what arrived on the 16th.
+    later = (3, "usage", -2, *CAMPAIGN_RULES[3][3:])
+    assert missed(scans, [CAMPAIGN_RULES[2], later]) == [(day, 2, "S1", 3, late), (day, 2, "S6", 1, late)]
+
+
+def test_only_late_scans_are_told_from_their_copies(spark, sf01):
+    plan = plans.missed_post_visits(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    by_scan = plan[plan.index("Exchange hashpartitioning(scan_id") :]
+    assert "Filter NOT coalesce((received_at" in by_scan[: by_scan.index("FileScan")]
+
+
 def test_day_filters_reach_the_scan(spark, sf01):
     df = plans.campaign_audience(spark, sf01)
     plan = df._jdf.queryExecution().executedPlan().toString()

missed_post_visits: send scans that came in time through the joins as bare days

Symptom: the job shuffled three times the size of its tables, most of it for scans that arrived in time and only rule their sale out.
Evidence: all 1.9 million scans were dealt out by their id (51 MB) to drop copies; their counts and arrival times then went through six more exchanges.
Fix: scans are split by whether they arrived in time. Late ones are told from their copies and counted as before; the others are reduced to distinct tickets and days, and both meet in the last grouping. gate_scans is read twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 490 -> 490 s, shuffle 2.90 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 445 -> 282 MB; at 6 GB of input CPU 1603 -> 1614 s, shuffle 17.34 -> 7.89 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 6.28 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 856 -> 705 MB; with hot keys, at 1 GB of input CPU 470 -> 551 s, shuffle 2.86 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.05 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 1309 -> 403 MB.

@@ -206,31 +206,58 @@ def missed_post_visits(
 
     One row per usage day, rule and sale of which every scan came too late, with
     the number of scans and the first arrival. Scans are summed up per ticket
-    and day before any join.
+    and day before any join. A scan that came in time only rules its sale out, so
+    it goes through the joins as a bare ticket and day; only late scans are told
+    from their copies and counted.
     """
     spark = bookings.sparkSession
-    ticket_days = (
-        dedupe_scans(gate_scans.select("scan_id", "ticket_id", "usage_ts", "received_at"))
-        .groupBy("ticket_id", F.to_date("usage_ts").alias("usage_date"))
-        .agg(F.count(F.lit(1)).alias("scans"), F.min("received_at").alias("first_received_at"))
-    )
-    lines = booking_lines.select("sale_item_id", "sale_id", "performance_id", "ticket_id").join(ticket_days, "ticket_id")
-    visits = sale_visits(valid_sales(bookings), lines, showtimes, channels, patrons, account_categories)
     # The day after the processing day, in days from the usage day.
     late = [(rule[0], rule[3], 1 - rule[2]) for rule in rules if rule[1] == "usage"]
     late_from = spark.createDataFrame(late, "rule_pos int, segment string, late_after int")
+    segments = segment_categories(channels, category_channels, account_categories)
+    tickets = booking_lines.select("sale_item_id", "sale_id", "performance_id", "ticket_id")
+
+    def reached(ticket_days: DataFrame) -> DataFrame:
+        """The visits of ``ticket_days`` by addressable accounts, once for each rule of their segment."""
+        lines = tickets.join(ticket_days, "ticket_id")
+        visits = sale_visits(valid_sales(bookings), lines, showtimes, channels, patrons, account_categories)
+        return (
+            visits.where(_can_be_addressed())
+            .join(segments, "category_ak")
+            .join(F.broadcast(late_from), "segment")  # one row per campaign rule
+        )
+
+    scans = gate_scans.select("scan_id", "ticket_id", "usage_ts", "received_at")
+    usage_date = F.to_date("usage_ts").alias("usage_date")
+    first_late_day = F.date_add(F.to_date("usage_ts"), min((days for *_, days in late), default=0))
+    in_time = F.coalesce(F.col("received_at") < first_late_day.cast("timestamp_ntz"), F.lit(False))
+    days_in_time = scans.where(in_time).select("ticket_id", usage_date).distinct()
+    late_days = (
+        dedupe_scans(scans.where(~in_time))
+        .groupBy("ticket_id", usage_date)
+        .agg(F.count(F.lit(1)).alias("scans"), F.min("received_at").alias("first_received_at"))
+    )
+
     key = ["usage_date", "rule_pos", "sale_ak"]
-    return (
-        visits.where(_can_be_addressed())
-        .join(segment_categories(channels, category_channels, account_categories), "category_ak")
-        .join(F.broadcast(late_from), "segment")  # one row per campaign rule
+    late_from_day = F.date_add("usage_date", F.col("late_after")).cast("timestamp_ntz")
+    reached_late = (
+        reached(late_days)
         # A ticket on several lines of a sale counts once.
         .groupBy(*key, "late_after", "ticket_id")
         .agg(F.max("scans").alias("scans"), F.min("first_received_at").alias("first_received_at"))
-        .groupBy(*key, "late_after")
-        .agg(F.sum("scans").alias("scans"), F.min("first_received_at").alias("first_received_at"))
-        .where(F.col("first_received_at") >= F.date_add("usage_date", F.col("late_after")).cast("timestamp_ntz"))
-        .select(*key, "scans", "first_received_at")
+        .select(*key, "scans", "first_received_at", (F.col("first_received_at") >= late_from_day).alias("late"))
+    )
+    reached_in_time = reached(days_in_time).select(*key, F.lit(False).alias("late"))
+    return (
+        reached_late.unionByName(reached_in_time, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            F.sum("scans").alias("scans"),
+            F.min("first_received_at").alias("first_received_at"),
+            F.bool_and("late").alias("late"),
+        )
+        .where("late")
+        .drop("late")
     )
 
 
