@@ -89,6 +89,18 @@ def test_passages_of_empty_tables(spark):
     assert decontaminate.find_passages(docs.limit(0), some).count() == 0
 
 
+def test_benchmark_words_that_share_a_symbol_are_told_apart():
+    said = [f"w{i}" for i in range(3 * 64)]
+    shared = decontaminate.window_automaton([("1", " ".join(said).encode()), ("2", b"alone"), (None, b"w9 w9")])
+    assert len(set(shared[0].values())) == 64
+    # The same symbols as the item's first twelve words, but every other word is another one.
+    alike = [said[i + 64 * (i % 2)] for i in range(12)]
+    text = " ".join([*alike, "new", *said[3:15], "new", "w9", "W9", "Alone"]).encode()
+    found = decontaminate.search(text, *shared)
+    assert [(p["first_word"], p["words"]) for p in found["passages"]] == [(13, 12), (26, 3)]
+    assert (found["n_words"], found["items"]) == (29, ["1", "2"])
+
+
 # -------------------------------------------------------------- divergence
 
 

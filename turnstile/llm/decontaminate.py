op11_benchmark_decontamination: let benchmark words share a few symbols

Symptom: finding benchmark passages took 205 CPU seconds a GB of documents, nearly all of it in Python.
Evidence: stepping through the automaton took 3.4 of 5.7 CPU seconds over 8,000 documents. A step goes through the list of next symbols, and the first state had one for every different word of the benchmark, so the cost grew with the benchmark too.
Fix: benchmark words share 64 symbols, and a match of symbols counts only if its words are those of a benchmark window. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 443 -> 246 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3365 -> 890 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 83 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 287 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,8 +4,10 @@ A model that has seen a test question scores too well on it. Every run of
 ``WINDOW`` consecutive words of a benchmark item is a pattern. The automaton
 works on words instead of letters: each word of the benchmark is one symbol and
 all other words are a single one, so a document is read once, a step a word,
-however many patterns there are. What it finds is mapped back to places in the
-original text.
+however many patterns there are. A step takes longer the more symbols can come
+next, so the words of the benchmark share a few symbols, and what the automaton
+finds counts if its words are those of a window. That is mapped back to places
+in the original text.
 
 Words are runs of letters, digits and non-ASCII characters; A-Z count as lower
 case. Both texts are handled as UTF-8, where that is a matter of single bytes.
@@ -31,6 +33,7 @@ WINDOW = 10
 PART_LETTERS = 2_000_000
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 OTHER_WORD = "\x01"
+SYMBOLS = 64  # shared by the words of the benchmark
 FOUND = (
     "struct<n_words: bigint, items: array<string>, "
     "passages: array<struct<first_word: bigint, words: bigint, start: bigint, end: bigint>>>"
@@ -49,27 +52,24 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 def window_automaton(items: list[tuple[str | None, bytes]], window: int = WINDOW):
-    """The symbol of each benchmark word, and an automaton over all windows of ``items``.
+    """The symbol of each benchmark word, the items of each window, and an automaton over all windows.
 
-    An item of fewer words than a window is one pattern, and one without words is
-    none. A pattern's value is its number of words and the items that hold it.
+    An item of fewer words than a window is one window, and one without words has none.
     """
     symbols: dict[bytes, str] = {}
-    held: dict[str, set[str]] = {}
+    held: dict[bytes, set[str]] = {}
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for item, text in items:
         words = words_of(text)
         for word in words:
             if word not in symbols:
-                number = len(symbols) + 2
-                symbols[word] = chr(number if number < 0xD800 else number + 0x800)  # no surrogates
+                symbols[word] = chr(len(symbols) % SYMBOLS + 2)
         line = "".join(map(symbols.__getitem__, words))
         for start in range(max(1, len(line) - window + 1) if line else 0):
-            held.setdefault(line[start : start + window], set()).update([] if item is None else [item])
-    automaton = ahocorasick.Automaton()
-    for pattern, names in held.items():
-        automaton.add_word(pattern, (len(pattern), tuple(names)))
+            automaton.add_word(line[start : start + window])
+            held.setdefault(b" ".join(words[start : start + window]), set()).update([] if item is None else [item])
     automaton.make_automaton()
-    return symbols, automaton
+    return symbols, {said: tuple(names) for said, names in held.items()}, automaton
 
 
 def joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -83,14 +83,19 @@ def joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def search(text: bytes, symbols: dict[bytes, str], automaton, before: dict | None = None) -> dict:
+def search(
+    text: bytes, symbols: dict[bytes, str], windows: dict[bytes, tuple[str, ...]], automaton, before: dict | None = None
+) -> dict:
     """The passages and items in ``text``, added to what an earlier part of the benchmark found."""
     words = words_of(text)
     known, ranges, items = symbols.get, [], set()
     if len(automaton):
-        for last, (length, names) in automaton.iter("".join([known(word, OTHER_WORD) for word in words])):
-            ranges.append((last + 1 - length, last + 1))
-            items.update(names)
+        for last, length in automaton.iter("".join([known(word, OTHER_WORD) for word in words])):
+            first, end = last + 1 - length, last + 1
+            names = windows.get(b" ".join(words[first:end]))
+            if names is not None:
+                ranges.append((first, end))
+                items.update(names)
     if before:
         ranges += [(p["first_word"], p["first_word"] + p["words"]) for p in before["passages"]]
         items.update(before["items"])
@@ -108,9 +113,9 @@ def search(text: bytes, symbols: dict[bytes, str], automaton, before: dict | Non
 
 def _searcher(shared) -> Callable:
     def find(texts: pa.Array, before: pa.Array) -> pa.Array:
-        symbols, automaton = shared.value
+        symbols, windows, automaton = shared.value
         found = [
-            search(text.as_py() or b"", symbols, automaton, earlier.as_py())
+            search(text.as_py() or b"", symbols, windows, automaton, earlier.as_py())
             for text, earlier in zip(texts, before, strict=True)
         ]
         return pa.array(found, FOUND_TYPE)
