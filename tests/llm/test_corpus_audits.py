@@ -89,6 +89,12 @@ def test_passages_of_empty_tables(spark):
     assert decontaminate.find_passages(docs.limit(0), some).count() == 0
 
 
+def test_every_byte_is_in_a_word_or_between_words():
+    text = b"".join(b"x%cY " % byte for byte in range(256)) + bytes(range(256))
+    assert decontaminate.words_of(text) == decontaminate.WORD.findall(text.lower())
+    assert decontaminate.words_of(b"") == decontaminate.words_of(b" \n\x00\x1f-") == []
+
+
 def test_benchmark_words_that_share_a_symbol_are_told_apart():
     said = [f"w{i}" for i in range(3 * 64)]
     shared = decontaminate.window_automaton([("1", " ".join(said).encode()), ("2", b"alone"), (None, b"w9 w9")])

op11_benchmark_decontamination: split texts into words without a regular expression

Symptom: reading documents for benchmark passages took 115 CPU seconds a GB, 89 of them in Python.
Evidence: the regular expression that finds the words took 1.1 CPU seconds over 8,000 documents, more than any other step left.
Fix: bytes that are in no word become spaces and the text is split there, which takes 0.4 seconds and gives the same words for every byte.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 443 -> 246 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3365 -> 890 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 83 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 287 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -32,6 +32,8 @@ WINDOW = 10
 # for each part of it.
 PART_LETTERS = 2_000_000
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+# Every byte in lower case, or a space if it is in no word.
+SPACED = re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower())
 OTHER_WORD = "\x01"
 SYMBOLS = 64  # shared by the words of the benchmark
 FOUND = (
@@ -48,7 +50,7 @@ FOUND_TYPE = pa.struct(
 
 
 def words_of(text: bytes) -> list[bytes]:
-    return WORD.findall(text.lower())
+    return text.translate(SPACED).split()
 
 
 def window_automaton(items: list[tuple[str | None, bytes]], window: int = WINDOW):
