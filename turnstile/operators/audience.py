missed_post_visits: take out sales reached in time by an anti join

Symptom: on a tenfold copy of the tables, a task's execution memory peaked at 790 MB since scans in time and late ones meet in one grouping, and at 479 MB before that.
Evidence: the task that joins accounts also built a hash table of every sale scanned in time, though hardly two of its rows share a key.
Fix: late scans are grouped as before, and an anti join takes out the sales that also have a scan in time. A missing sale key still matches a missing one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 490 -> 490 s, shuffle 2.90 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 445 -> 282 MB; at 6 GB of input CPU 1603 -> 1614 s, shuffle 17.34 -> 7.89 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 6.28 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 856 -> 705 MB; with hot keys, at 1 GB of input CPU 470 -> 551 s, shuffle 2.86 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.05 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 1309 -> 403 MB.

@@ -239,26 +239,23 @@ def missed_post_visits(
     )
 
     key = ["usage_date", "rule_pos", "sale_ak"]
-    late_from_day = F.date_add("usage_date", F.col("late_after")).cast("timestamp_ntz")
-    reached_late = (
+    missed = (
         reached(late_days)
         # A ticket on several lines of a sale counts once.
         .groupBy(*key, "late_after", "ticket_id")
         .agg(F.max("scans").alias("scans"), F.min("first_received_at").alias("first_received_at"))
-        .select(*key, "scans", "first_received_at", (F.col("first_received_at") >= late_from_day).alias("late"))
+        .groupBy(*key, "late_after")
+        .agg(F.sum("scans").alias("scans"), F.min("first_received_at").alias("first_received_at"))
+        .where(F.col("first_received_at") >= F.date_add("usage_date", F.col("late_after")).cast("timestamp_ntz"))
+        .select(*key, "scans", "first_received_at")
     )
-    reached_in_time = reached(days_in_time).select(*key, F.lit(False).alias("late"))
-    return (
-        reached_late.unionByName(reached_in_time, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(
-            F.sum("scans").alias("scans"),
-            F.min("first_received_at").alias("first_received_at"),
-            F.bool_and("late").alias("late"),
-        )
-        .where("late")
-        .drop("late")
+    same_visit = (
+        (F.col("missed.usage_date") == F.col("in_time.usage_date"))
+        & (F.col("missed.rule_pos") == F.col("in_time.rule_pos"))
+        & F.col("missed.sale_ak").eqNullSafe(F.col("in_time.sale_ak"))
     )
+    in_time_visits = reached(days_in_time).select(*key)
+    return missed.alias("missed").join(in_time_visits.alias("in_time"), same_visit, "left_anti")
 
 
 def campaign_audience(
